@@ -140,5 +140,8 @@ def crawl_slices(slices: DataFrame, fetch: Fetch, limit: int = 1000,
             yield pd.DataFrame(out, columns=["slice_symbol", "slice_interval", "slice_no",
                                              "page_no", "start_time", "status", "body", "error"])
 
+    from candlewick.session import ship_package
+
+    ship_package(slices.sparkSession)
     spread = slices.repartition(max_parallel, "symbol", "slice_no")
     return spread.mapInPandas(run, PAGE_SCHEMA)

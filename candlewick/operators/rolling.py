@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import nan_to_null
 from candlewick.operators.sequence import (
     BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames, carry_last_non_null, dense_position,
     join_small)
@@ -24,20 +25,24 @@ def _day(col: str = "timestamp_ms"):
     return F.floor(F.col(col) / F.lit(DAY_MS))
 
 
-def rolling_indicators(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """returns, ma_5, ma_20 and volatility for every candle; warm-up rows keep nulls.
+def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbol",),
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Adds returns, ma_5, ma_20 and volatility to every row of ``df``, per key in ``order``
+    (which must be unique within a key and start with timestamp_ms); warm-up rows keep
+    nulls.
 
     returns = filled close / previous filled close - 1, where the filled close is the row's
-    close or else the last earlier non-null close; null on a symbol's first row or when the
+    close or else the last earlier non-null close; null on a key's first row or when the
     divisor is null or 0. ma_5 / ma_20 are trailing means of close over 5 / 20 rows, null
     unless all are non-null. volatility is the sample standard deviation of the last 10
-    returns, null unless all 10 are non-null. Input: one row per (symbol, timestamp_ms).
+    returns, null unless all 10 are non-null.
     """
-    pos = dense_position(candles, ["symbol"], ["timestamp_ms"], _day())
+    keys = list(keys)
+    pos = dense_position(df, keys, order, _day())
     framed = blocked_frames(pos, "pos", block_rows, before=_REACH)
-    carry = carry_last_non_null(pos, ["symbol"], "pos", "close", block_rows, _REACH, "_carry")
-    framed = join_small(framed, carry, ["symbol", BLOCK])
-    w = Window.partitionBy("symbol", BLOCK).orderBy("pos")
+    carry = carry_last_non_null(pos, keys, "pos", "close", block_rows, _REACH, "_carry")
+    framed = join_small(framed, carry, [*keys, BLOCK])
+    w = Window.partitionBy(*keys, BLOCK).orderBy("pos")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     filled = F.coalesce(F.last("close", ignorenulls=True).over(upto), F.col("_carry"))
     out = framed.withColumn("_filled", filled)
@@ -52,8 +57,23 @@ def rolling_indicators(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
     out = out.withColumn("ma_5", trailing_mean(5)).withColumn("ma_20", trailing_mean(20)) \
         .withColumn("volatility", F.when(F.count("returns").over(f10) == 10,
                                          F.stddev_samp("returns").over(f10)))
+    # A NaN feature (only possible from infinite prices) is missing, like NaN inputs.
     return out.where(~F.col(CONTEXT)).select(
-        "symbol", "timestamp_ms", "open", "high", "low", "close", "volume", *FEATURES)
+        *df.columns, *[nan_to_null(F.col(c)).alias(c) for c in FEATURES])
+
+
+def rolling_indicators(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Rolling features for every candle (one row per symbol and timestamp_ms)."""
+    return rolling_features(candles.select(
+        "symbol", "timestamp_ms", "open", "high", "low", "close", "volume"),
+        ["timestamp_ms"], block_rows=block_rows)
+
+
+def tick_order() -> list:
+    """Order of ticks within a symbol: candle time, then fetch time (nulls first), then the
+    message's place in the topic."""
+    return [F.col("timestamp_ms").asc(), F.col("ingest_ts").asc_nulls_first(),
+            F.col("partition").asc(), F.col("offset").asc()]
 
 
 def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -63,3 +63,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/candlewick/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (for pandas state functions
+    and ``mapInPandas``): zip it once per SparkContext and add it with ``addPyFile``."""
+    import os
+    import zipfile
+
+    import candlewick
+
+    sc = spark.sparkContext
+    if getattr(sc, "_candlewick_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(candlewick.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="candlewick-pkg-"), "candlewick.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    sc._candlewick_shipped = True

@@ -1,0 +1,157 @@
+"""Per-symbol state functions for ``applyInPandasWithState``.
+
+Each function receives one symbol's rows of one micro-batch (possibly in several chunks and
+in any order), combines and sorts them, continues from the symbol's stored state, emits its
+output rows and stores a bounded state (a few values per symbol). With input in order the
+results do not depend on where micro-batch boundaries fall; state versions are kept by
+Spark's checkpoint, so a retried batch starts again from the same state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# Rolling features: last 19 closes (20-row mean), last 9 returns (10-return deviation).
+CLOSE_MEMORY = 19
+RETURN_MEMORY = 9
+
+FEATURE_STATE = "closes array<double>, returns array<double>, last_filled double, seen bigint"
+GRADE_STATE = "closes array<double>, predictions array<string>"
+LATEST_STATE = ("rows bigint, doc_id string, ingest_us bigint, timestamp_ms bigint, "
+                "exchange string, open double, high double, low double, close double, "
+                "volume double, prediction string")
+
+
+def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [c for c in chunks if len(c)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+
+
+def _trailing(values: np.ndarray, n: int, reduce) -> np.ndarray:
+    """``reduce`` over each row's window of the last ``n`` values; NaN (missing) unless the
+    window is full and has no missing value."""
+    out = np.full(len(values), np.nan)
+    if len(values) >= n:
+        windows = np.lib.stride_tricks.sliding_window_view(values, n)
+        full = ~np.isnan(windows).any(axis=1)
+        with np.errstate(invalid="ignore"):
+            out[n - 1:] = np.where(full, reduce(windows), np.nan)
+    return out
+
+
+def _none_list(values) -> list:
+    return [None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)
+            for v in values]
+
+
+def tick_features(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Rolling returns, ma_5, ma_20 and volatility over one symbol's ticks."""
+    pdf = _concat(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.assign(_its=pdf["ingest_ts"].isna()) \
+        .sort_values(["timestamp_ms", "_its", "ingest_ts", "partition", "offset"],
+                     ascending=[True, False, True, True, True], na_position="first") \
+        .drop(columns="_its").reset_index(drop=True)
+    if state.exists:
+        closes, rets, last_filled, seen = state.get
+        closes, rets = list(closes or []), list(rets or [])
+    else:
+        closes, rets, last_filled, seen = [], [], None, 0
+    n_prev = len(closes)
+    new_close = _none_list(pdf["close"])
+    all_close = np.array(_none_list(closes) + new_close, dtype="float64")
+    filled_prev = last_filled
+    new_filled, new_ret = [], []
+    for c in new_close:
+        f = c if c is not None else filled_prev
+        if seen + len(new_filled) == 0 or filled_prev is None or f is None or filled_prev == 0:
+            r = None
+        else:
+            r = f / filled_prev - 1.0
+        new_filled.append(f)
+        new_ret.append(r)
+        filled_prev = f
+    all_ret = np.array(_none_list(rets) + _none_list(new_ret), dtype="float64")
+    ma5 = _trailing(all_close, 5, lambda w: w.mean(axis=1))[n_prev:]
+    ma20 = _trailing(all_close, 20, lambda w: w.mean(axis=1))[n_prev:]
+    vol = _trailing(all_ret, 10, lambda w: w.std(axis=1, ddof=1))[len(rets):]
+    out = pdf.assign(returns=pd.Series(new_ret, dtype="float64"), ma_5=ma5, ma_20=ma20,
+                     volatility=vol)
+    state.update(([None if np.isnan(x) else float(x) for x in all_close[-CLOSE_MEMORY:]],
+                  [None if np.isnan(x) else float(x) for x in all_ret[-RETURN_MEMORY:]],
+                  filled_prev, int(seen + len(pdf))))
+    yield out
+
+
+def make_grader(mode: str, horizon: int):
+    """A state function grading each evaluable prediction against the close ``horizon`` rows
+    earlier for its symbol (mode 'as_coded' tests the row's own prediction, 'next_candle'
+    the earlier row's)."""
+
+    def grade(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = _concat(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.assign(_its=pdf["ingest_ts"].isna()) \
+            .sort_values(["timestamp_ms", "_its", "ingest_ts", "doc_id"],
+                         ascending=[True, False, True, True], na_position="first") \
+            .drop(columns="_its").reset_index(drop=True)
+        if state.exists:
+            closes, preds = state.get
+            closes, preds = list(closes or []), list(preds or [])
+        else:
+            closes, preds = [], []
+        all_close = closes + [float(c) for c in pdf["close"]]
+        all_pred = preds + list(pdf["prediction"])
+        k = len(closes)
+        rows = []
+        for i, r in enumerate(pdf.itertuples(index=False)):
+            j = k + i - horizon
+            if j < 0:
+                continue
+            prev_close = all_close[j]
+            tested = r.prediction if mode == "as_coded" else all_pred[j]
+            correct = (tested == "UP" and r.close > prev_close) or \
+                (tested == "DOWN" and r.close < prev_close)
+            rows.append((r.doc_id, r.symbol, int(r.timestamp_ms), r.ingest_ts, float(r.close),
+                         float(prev_close), tested, bool(correct)))
+        state.update((all_close[-horizon:], all_pred[-horizon:]))
+        yield pd.DataFrame(rows, columns=["doc_id", "symbol", "timestamp_ms", "ingest_ts",
+                                          "close", "prev_close", "graded_prediction",
+                                          "correct"])
+
+    return grade
+
+
+def latest_quote(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Row count and newest row (greatest ingest time, then candle time, nulls lowest; then
+    smallest doc_id) of one symbol, carried across micro-batches."""
+    pdf = _concat(chunks)
+    if pdf.empty:
+        return
+    cols = ["rows", "doc_id", "ingest_us", "timestamp_ms", "exchange", "open", "high", "low",
+            "close", "volume", "prediction"]
+    cand = pdf[cols[1:]].copy()
+    rows = int(len(pdf))
+    if state.exists:
+        prev = dict(zip(cols, state.get))
+        rows += int(prev["rows"])
+        cand = pd.concat([cand, pd.DataFrame([{c: prev[c] for c in cols[1:]}])],
+                         ignore_index=True)
+    lowest = np.iinfo(np.int64).min
+    order = cand.assign(_i=cand["ingest_us"].fillna(lowest).astype("int64"),
+                        _t=cand["timestamp_ms"].fillna(lowest).astype("int64"))
+    best = order.sort_values(["_i", "_t", "doc_id"], ascending=[False, False, True]).iloc[0]
+
+    def clean(v):
+        return None if v is None or (isinstance(v, float) and np.isnan(v)) else v
+
+    record = [rows] + [clean(best[c]) for c in cols[1:]]
+    for i in (2, 3):
+        record[i] = None if record[i] is None else int(record[i])
+    state.update(tuple(record))
+    yield pd.DataFrame([[key[0], *record]], columns=["symbol", *cols])
