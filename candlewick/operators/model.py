@@ -25,6 +25,7 @@ OHLC_FEATURES = ["open", "high", "low", "close"]
 # Classifier settings the training job uses: 100 rounds of depth-4 trees, learning rate 0.05,
 # 80% row subsample.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8}
+ROWS_PER_TRAINING_TASK = 500_000
 MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
@@ -102,8 +103,14 @@ def train_classifier(train: DataFrame, stats: list[dict], label: str = "target",
                                 outputCol="_features", handleInvalid="keep")
     settings = {**GBT_PARAMS, **params}
     gbt = GBTClassifier(featuresCol="_features", labelCol=label, predictionCol="_class",
-                        seed=seed, cacheNodeIds=True, **settings)
-    prepared = assembler.transform(scaler.transform(train)).select("_features", label).persist()
+                        seed=seed, **settings)
+    # About half a million rows per task: enough work per task to amortize the per-round
+    # jobs of boosting, and still spread over the cluster when the table is large.
+    n = stats[0]["n"] if stats else 0
+    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_TASK))
+    prepared = assembler.transform(scaler.transform(train)).select("_features", label)
+    prepared = (prepared.coalesce(parts) if parts <= prepared.rdd.getNumPartitions()
+                else prepared.repartition(parts)).persist()
     try:
         trees = gbt.fit(prepared)
     finally:

@@ -26,12 +26,16 @@ def parsed_body(body: Column) -> Column:
 
 
 def with_usable(pages: DataFrame) -> DataFrame:
-    """Adds ``_elements`` (the parsed body) and ``usable``."""
-    parsed = parsed_body(F.col("body"))
-    usable = (F.col("status") == 200) & parsed.isNotNull() \
-        & F.forall(parsed, lambda e: e.isNotNull())
-    return pages.withColumn("_elements", parsed) \
-        .withColumn("usable", F.coalesce(usable, F.lit(False)))
+    """Adds ``_elements`` (the parsed body) and ``usable``.
+
+    The body is parsed inside a one-element ``inline``: later filters on ``usable`` then stay
+    above it instead of being pushed below with the (large) parse copied into them.
+    """
+    parsed = pages.select("*", F.inline(F.array(F.struct(parsed_body(F.col("body"))
+                                                          .alias("_elements")))))
+    els = F.col("_elements")
+    usable = (F.col("status") == 200) & els.isNotNull() & F.forall(els, lambda e: e.isNotNull())
+    return parsed.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def to_long(text: Column) -> Column:
