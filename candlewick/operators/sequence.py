@@ -72,26 +72,24 @@ def blocked_frames(df: DataFrame, pos_col: str, block_rows: int = DEFAULT_BLOCK_
                    before: int = 0, after: int = 0) -> DataFrame:
     """Assign each row to block ``pos // block_rows`` and add context copies.
 
-    Rows within ``before`` of the end of a block are copied into the next block, and rows
-    within ``after`` of the start of a block into the previous one, flagged ``_context``.
-    Window over ``partitionBy(*keys, BLOCK).orderBy(pos_col)`` and keep ``~_context`` rows.
+    Rows within ``before`` of the end of a block are also emitted into the next block, and
+    rows within ``after`` of the start of a block into the previous one, flagged ``_context``.
+    One pass: each row explodes into its own block plus at most one neighbour. Window over
+    ``partitionBy(*keys, BLOCK).orderBy(pos_col)`` and keep the ``~_context`` rows.
     """
     if block_rows <= max(before, after):
         raise ValueError("block_rows must exceed the window reach")
     pos = F.col(pos_col)
     blk = F.floor(pos / F.lit(block_rows)).cast("bigint")
     within = pos - blk * F.lit(block_rows)
-    parts = [df.withColumn(BLOCK, blk).withColumn(CONTEXT, F.lit(False))]
+    blocks = F.array(blk)
     if before:
-        parts.append(df.where(F.col(pos_col) % block_rows >= block_rows - before)
-                     .withColumn(BLOCK, blk + 1).withColumn(CONTEXT, F.lit(True)))
+        blocks = F.when(within >= block_rows - before, F.array(blk, blk + 1)).otherwise(blocks)
     if after:
-        parts.append(df.where((within < after) & (blk > 0))
-                     .withColumn(BLOCK, blk - 1).withColumn(CONTEXT, F.lit(True)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        blocks = F.when((within < after) & (blk > 0), F.concat(blocks, F.array(blk - 1))) \
+            .otherwise(blocks)
+    out = df.withColumn(BLOCK, F.explode(blocks))
+    return out.withColumn(CONTEXT, F.col(BLOCK) != blk)
 
 
 def carry_last_non_null(df: DataFrame, keys: Sequence[str], pos_col: str, value_col: str,
