@@ -69,3 +69,27 @@ def history_as_ticks(klines: DataFrame, exchange: str = "binance") -> DataFrame:
                       prices)
     return k.select(F.col("symbol").alias("key"), value.alias("value"), "symbol",
                     ts_ms.alias("timestamp_ms"), prices[3].alias("close"))
+
+
+def to_documents(scored: DataFrame) -> DataFrame:
+    """Scored ticks as stored prediction documents: ten fields, '@timestamp' restored from
+    the tick's text (empty text becomes null) and NaN numbers as null."""
+    return scored.select(
+        F.when(F.col("ts_iso") != "", F.col("ts_iso")).alias("@timestamp"), "timestamp_ms",
+        "symbol", "exchange", *[nan_to_null(F.col(c)).alias(c) for c in
+                                ["open", "high", "low", "close", "volume"]],
+        "prediction")
+
+
+def tick_candles(ticks: DataFrame) -> DataFrame:
+    """One-minute candles from live ticks. A tick is a partial view of a still-open candle, so
+    each (symbol, candle minute) takes its latest observation, by (ingest_ts nulls first,
+    partition, offset), for open, high, low, close and volume; n_ticks counts the
+    observations. One aggregation with a map-side combine."""
+    t = ticks.where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull())
+    last = F.max(F.struct("ingest_ts", "partition", "offset", "open", "high", "low", "close",
+                          "volume")).alias("_last")
+    g = t.groupBy("symbol", "timestamp_ms").agg(last, F.count(F.lit(1)).alias("n_ticks"))
+    return g.select("symbol", "timestamp_ms", *[F.col(f"_last.{c}").alias(c) for c in
+                                                ["open", "high", "low", "close", "volume"]],
+                    "n_ticks")

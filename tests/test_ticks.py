@@ -170,3 +170,25 @@ def test_produce_ticks_round_trip(spark, sf_mid):
         assert len(v) == 9 and v["symbol"] == t.symbol == t.key and v["@timestamp"] == t.ts_iso
         assert v["timestamp_ms"] == t.timestamp_ms and v["close"] == t.close
         assert t.ts_iso.endswith("Z")
+
+
+def test_tick_candles_match_python(spark, folder):
+    raw = spark.read.parquet(f"{folder}/tick_messages.parquet").collect()
+    best = {}
+    for r in raw:
+        p = py_parse(r.value)
+        sym, ingest, ts_ms = p[0], p[3], p[4]
+        if sym is None or ts_ms is None:
+            continue
+        key = (sym, ts_ms)
+        rank = (ingest is not None, ingest or 0, r.partition, r.offset)
+        n = best.get(key, (None, None, 0))[2] + 1
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, p[5:], n)
+        else:
+            best[key] = (best[key][0], best[key][1], n)
+    got = {(r.symbol, r.timestamp_ms): r for r in PT.tick_candles(spark, folder).collect()}
+    assert set(got) == set(best)
+    for k, (_, prices, n) in best.items():
+        g = got[k]
+        assert (g.open, g.high, g.low, g.close, g.volume) == tuple(prices) and g.n_ticks == n
