@@ -65,7 +65,7 @@ def grade(df: DataFrame, mode: str = "as_coded", horizon: int = 1,
     ev = evaluable(df).select("doc_id", "symbol", "timestamp_ms", "ingest_ts", "close",
                               "prediction")
     pos = dense_position(ev, ["symbol"], symbol_order(),
-                         F.floor(F.col("timestamp_ms") / F.lit(HOUR_MS)))
+                         F.floor(F.col("timestamp_ms") / F.lit(MINUTE_MS)))
     framed = blocked_frames(pos, "pos", max(block_rows, horizon + 1), before=horizon)
     w = Window.partitionBy("symbol", BLOCK).orderBy("pos")
     out = framed.withColumn("prev_close", F.lag("close", horizon).over(w)) \

@@ -26,7 +26,7 @@ def _day(col: str = "timestamp_ms"):
 
 
 def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbol",),
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                     block_rows: int = DEFAULT_BLOCK_ROWS, bucket_ms: int = DAY_MS) -> DataFrame:
     """Adds returns, ma_5, ma_20 and volatility to every row of ``df``, per key in ``order``
     (which must be unique within a key and start with timestamp_ms); warm-up rows keep
     nulls.
@@ -35,10 +35,12 @@ def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbo
     close or else the last earlier non-null close; null on a key's first row or when the
     divisor is null or 0. ma_5 / ma_20 are trailing means of close over 5 / 20 rows, null
     unless all are non-null. volatility is the sample standard deviation of the last 10
-    returns, null unless all 10 are non-null.
+    returns, null unless all 10 are non-null. ``bucket_ms`` is the width of the time buckets
+    rows are counted in: a day suits one-minute candles (at most 1,440 per symbol and day);
+    use a minute for ticks, whose count per minute grows with the data.
     """
     keys = list(keys)
-    pos = dense_position(df, keys, order, _day())
+    pos = dense_position(df, keys, order, F.floor(F.col("timestamp_ms") / F.lit(bucket_ms)))
     framed = blocked_frames(pos, "pos", block_rows, before=_REACH)
     carry = carry_last_non_null(pos, keys, "pos", "close", block_rows, _REACH, "_carry")
     framed = join_small(framed, carry, [*keys, BLOCK])

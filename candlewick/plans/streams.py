@@ -17,8 +17,13 @@ from candlewick.session import scratch_path, use_utc
 from candlewick.streaming import jobs as J
 
 
+# Files per micro-batch when a stored table is replayed: keeps each batch, and so each
+# symbol's group inside the per-symbol state functions, bounded however large the table is.
+REPLAY_FILES_PER_TRIGGER = 8
+
+
 def _stream_of(spark: SparkSession, data_dir: str, name: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     use_utc(spark)
     return J.read_folder(spark, data_dir, name, max_files_per_trigger)
 
@@ -43,7 +48,7 @@ def stream_score_ticks(spark: SparkSession, data_dir: str, model: PipelineModel
 
 
 def stream_tick_features(spark: SparkSession, data_dir: str, output: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Per-symbol rolling features over the tick topic, maintained in checkpointed state."""
     base = output or scratch_path(spark, "stream_tick_features")
     q = J.tick_feature_stream(_stream_of(spark, data_dir, "tick_messages", max_files_per_trigger),
@@ -54,7 +59,7 @@ def stream_tick_features(spark: SparkSession, data_dir: str, output: str | None
 
 def stream_grade_predictions(spark: SparkSession, data_dir: str, mode: str = "as_coded",
                              horizon: int = 1, output: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Grade stored predictions as they arrive; one accuracy snapshot per graded row with
     the running totals across all symbols."""
     base = output or scratch_path(spark, "stream_grade_predictions")
@@ -69,19 +74,18 @@ def stream_grade_predictions(spark: SparkSession, data_dir: str, mode: str = "as
 
 def stream_prediction_timeseries(spark: SparkSession, data_dir: str, width: str = "1 minute",
                                  output: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Per-minute label counts kept current as predictions stream in."""
     base = output or scratch_path(spark, "stream_prediction_timeseries")
     q = J.label_series_stream(_stream_of(spark, data_dir, "predictions", max_files_per_trigger),
                               f"{base}/serving", f"{base}/_checkpoint", width,
                               available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/serving").select(
-        "bucket_ms", "prediction", F.col("count").cast("bigint").alias("count"))
+    return J.read_label_series(spark, f"{base}/serving")
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, output: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
     """Newest prediction and row count per symbol, kept current as predictions stream in."""
     base = output or scratch_path(spark, "stream_latest_quotes")
     q = J.latest_quote_stream(_stream_of(spark, data_dir, "predictions", max_files_per_trigger),

@@ -139,8 +139,9 @@ def write_accuracy_batch(graded: DataFrame, batch_id: int, accuracy_path: str) -
     offset_n, offset_c = 0, 0
     try:
         prior = spark.read.parquet(f"{accuracy_path}/totals").where(F.col("batch_id") < batch_id)
-        row = prior.agg(F.sum("graded").alias("n"), F.sum("correct").alias("c")).first()
-        offset_n, offset_c = int(row["n"] or 0), int(row["c"] or 0)
+        row = prior.agg(F.max_by(F.struct("graded", "correct"), "batch_id").alias("t")).first()
+        if row["t"] is not None:
+            offset_n, offset_c = int(row["t"]["graded"]), int(row["t"]["correct"])
     except Exception as exc:  # no earlier batch has written totals yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -157,8 +158,9 @@ def write_accuracy_batch(graded: DataFrame, batch_id: int, accuracy_path: str) -
         snaps = snaps.withColumn("accuracy", F.col("correct_total") / F.col("total"))
         snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id").parquet(f"{accuracy_path}/snapshots")
-        totals = g.agg(F.count(F.lit(1)).alias("graded"),
-                       F.coalesce(F.sum(F.col("correct").cast("int")), F.lit(0))
+        # Cumulative totals up to and including this batch: the next batch needs one row.
+        totals = g.agg((F.count(F.lit(1)) + offset_n).alias("graded"),
+                       (F.coalesce(F.sum(F.col("correct").cast("int")), F.lit(0)) + offset_c)
                        .cast("bigint").alias("correct")) \
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -179,22 +181,33 @@ def grade_stream(predictions: DataFrame, accuracy_path: str, checkpoint: str,
 
 def label_series_stream(predictions: DataFrame, serving_path: str, checkpoint: str,
                         width: str = "1 minute", available_now: bool = False) -> StreamingQuery:
-    """Per-bucket label counts kept current in a serving table: a streaming aggregation
-    (complete mode, no watermark so nothing is dropped as late) whose small result replaces
-    the serving table after each micro-batch."""
+    """Per-bucket label counts kept current in a serving table.
+
+    A streaming aggregation in update mode (no watermark, so no row is discarded as late):
+    each micro-batch appends only the (bucket, label) counts it changed, under its batch id;
+    ``read_label_series`` takes the newest count per key.
+    """
     w = parse_duration_ms(width)
     counts = predictions.where(F.col("ingest_ts").isNotNull() & F.col("prediction").isNotNull()) \
         .groupBy(bucket_start_ms(epoch_ms(F.col("ingest_ts")), w).alias("bucket_ms"),
                  "prediction").agg(F.count(F.lit(1)).alias("count"))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(serving_path)
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
+            .parquet(serving_path)
 
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint) \
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
+def read_label_series(spark: SparkSession, serving_path: str) -> DataFrame:
+    log = spark.read.parquet(serving_path)
+    best = log.groupBy("bucket_ms", "prediction").agg(F.max_by("count", "batch_id").alias("count"))
+    return best.select("bucket_ms", "prediction", F.col("count").cast("bigint").alias("count"))
+
+
 _LATEST_SCHEMA = ("symbol string, rows bigint, doc_id string, ingest_us bigint, "
                   "timestamp_ms bigint, exchange string, open double, high double, low double, "
                   "close double, volume double, prediction string")

@@ -69,7 +69,7 @@ def test_tick_features_stream_equals_batch(spark, ticks_in_order, tmp_path):
     q.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out")).select(*J.FEATURE_COLUMNS).collect()
     parsed = TM.parse_ticks(raw).where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull())
-    want = R.rolling_features(parsed, R.tick_order()).select(*J.FEATURE_COLUMNS).collect()
+    want = R.rolling_features(parsed, R.tick_order(), bucket_ms=60_000).select(*J.FEATURE_COLUMNS).collect()
     approx_rows([tuple(r) for r in got], [tuple(r) for r in want])
 
 
@@ -108,7 +108,7 @@ def test_serving_streams_equal_batch(spark, preds_in_order, tmp_path):
     q = J.label_series_stream(J.read_folder(spark, folder, max_files_per_trigger=1),
                               str(tmp_path / "series"), str(tmp_path / "c1"), available_now=True)
     q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "series")).collect()
+    got = J.read_label_series(spark, str(tmp_path / "series")).collect()
     want = preds.where(F.col("ingest_ts").isNotNull() & F.col("prediction").isNotNull()) \
         .groupBy((F.floor(F.unix_millis("ingest_ts") / 60000) * 60000).cast("bigint").alias("b"),
                  "prediction").count().collect()
