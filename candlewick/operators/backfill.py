@@ -104,43 +104,58 @@ PAGE_SCHEMA = ("slice_symbol string, slice_interval string, slice_no int, page_n
 Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 
 
+def crawl_slice(fetch: Fetch, symbol: str, interval: str, slice_no: int, start: int, end: int,
+                limit: int = 1000, pause_seconds: float = 0.0,
+                max_pages: int = 10_000) -> Iterator[tuple]:
+    """Cursor paging over one slice: one output tuple per request (PAGE_SCHEMA order).
+
+    Pages from ``start`` until a short page, an empty page, a non-200 status or ``end``; the
+    next cursor is the last open time + 1. ``pause_seconds`` throttles requests. An exception
+    ends the slice with one row carrying ``error`` instead of failing the task.
+    """
+    import json
+    import time
+
+    cursor, page = int(start), 0
+    try:
+        while cursor < int(end) and page < max_pages:
+            if page and pause_seconds:
+                time.sleep(pause_seconds)
+            status, body = fetch(symbol, interval, cursor, int(end), limit)
+            yield (symbol, interval, slice_no, page, cursor, status, body, None)
+            if status != 200:
+                return
+            rows = json.loads(body) if body else []
+            if not rows or len(rows) < limit:
+                return
+            cursor = int(rows[-1][0]) + 1
+            page += 1
+    except Exception as exc:  # one failed slice is reported, the rest go on
+        yield (symbol, interval, slice_no, page, cursor, None, None,
+               f"{type(exc).__name__}: {exc}")
+
+
 def crawl_slices(slices: DataFrame, fetch: Fetch, limit: int = 1000,
-                 max_parallel: int = 8, max_pages_per_slice: int = 10_000) -> DataFrame:
-    """Run the cursor crawl for every slice on the executors.
+                 max_parallel: int = 8, pause_seconds: float = 0.0) -> DataFrame:
+    """Run the cursor crawl for every slice on the executors (``mapInPandas``).
 
     ``fetch(symbol, interval, start_ms, end_ms, limit) -> (status, body)`` performs one API
-    request (inject a throttled HTTP client, or a stand-in in tests). Each slice pages from
-    its start until a short page, an empty page, a non-200 status or its end; a failure of one
-    slice is returned as a row with ``error`` and does not stop the others. ``max_parallel``
-    bounds concurrent requests (the number of tasks). Output rows are raw pages, in the
-    layout of the stored API responses, ready for ``kline_pages.decode_pages``.
+    request (inject a throttled HTTP client, or a stand-in in tests). A failure of one slice
+    is returned as a row with ``error`` and does not stop the others. ``max_parallel`` bounds
+    concurrent requests (the number of tasks). Output rows are raw pages, in the layout of
+    the stored API responses, ready for ``kline_pages.decode_pages``.
     """
-    import json
+    from candlewick.session import ship_package
+
+    columns = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for s in pdf.itertuples(index=False):
-                cursor, page = int(s.slice_start), 0
-                try:
-                    while cursor < int(s.slice_end) and page < max_pages_per_slice:
-                        status, body = fetch(s.symbol, s.interval, cursor, int(s.slice_end), limit)
-                        out.append((s.symbol, s.interval, s.slice_no, page, cursor, status, body,
-                                    None))
-                        if status != 200:
-                            break
-                        rows = json.loads(body) if body else []
-                        if len(rows) < limit or not rows:
-                            break
-                        cursor = int(rows[-1][0]) + 1
-                        page += 1
-                except Exception as exc:  # one failed slice is reported, the rest go on
-                    out.append((s.symbol, s.interval, s.slice_no, page, cursor, None, None,
-                                f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["slice_symbol", "slice_interval", "slice_no",
-                                             "page_no", "start_time", "status", "body", "error"])
-
-    from candlewick.session import ship_package
+                out.extend(crawl_slice(fetch, s.symbol, s.interval, s.slice_no, s.slice_start,
+                                       s.slice_end, limit, pause_seconds))
+            yield pd.DataFrame(out, columns=columns)
 
     ship_package(slices.sparkSession)
     spread = slices.repartition(max_parallel, "symbol", "slice_no")

@@ -1,0 +1,71 @@
+"""The candle API as a Spark data source: one input partition per backfill slice.
+
+``register_kline_api(spark, fetch)`` registers a Python data source whose reader pages
+through each slice with the crawler's cursor rule (``operators.backfill.crawl_slice``);
+``read_kline_api`` reads a planned slice table through it. ``fetch`` performs one request
+(an HTTP client with its own throttling, or a stand-in in tests) and travels to the executors
+with the reader.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from candlewick.operators.backfill import PAGE_SCHEMA, Fetch, crawl_slice
+
+
+class SlicePartition(InputPartition):
+    def __init__(self, slice_row: dict):
+        super().__init__(slice_row)
+        self.slice_row = slice_row
+
+
+class KlineApiReader(DataSourceReader):
+    def __init__(self, options: dict, fetch: Fetch):
+        self.slices = json.loads(options.get("slices", "[]"))
+        self.limit = int(options.get("limit", "1000"))
+        self.pause = float(options.get("pause_seconds", "0"))
+        self.fetch = fetch
+
+    def partitions(self):
+        return [SlicePartition(s) for s in self.slices]
+
+    def read(self, partition):
+        s = partition.slice_row
+        yield from crawl_slice(self.fetch, s["symbol"], s["interval"], int(s["slice_no"]),
+                               int(s["slice_start"]), int(s["slice_end"]), self.limit,
+                               self.pause)
+
+
+def register_kline_api(spark: SparkSession, fetch: Fetch, name: str = "kline_api") -> str:
+    """Register the candle API source under ``name`` with ``fetch`` bound to it."""
+    from candlewick.session import ship_package
+
+    class _KlineApi(DataSource):
+        @classmethod
+        def name(cls):
+            return name
+
+        def schema(self):
+            return PAGE_SCHEMA
+
+        def reader(self, schema):
+            return KlineApiReader(self.options, fetch)
+
+    ship_package(spark)
+    spark.dataSource.register(_KlineApi)
+    return name
+
+
+def read_kline_api(spark: SparkSession, slices: DataFrame, fetch: Fetch, limit: int = 1000,
+                   pause_seconds: float = 0.0, name: str = "kline_api") -> DataFrame:
+    """Raw pages for every planned slice, fetched by executors, one partition per slice.
+    Only the slice plan (a few values per slice) goes through the driver."""
+    register_kline_api(spark, fetch, name)
+    plan = [r.asDict() for r in slices.select("symbol", "interval", "slice_no", "slice_start",
+                                              "slice_end").collect()]
+    return (spark.read.format(name).option("slices", json.dumps(plan))
+            .option("limit", str(limit)).option("pause_seconds", str(pause_seconds)).load())

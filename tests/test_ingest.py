@@ -198,3 +198,25 @@ def test_crawl_slices_with_stand_in_api(spark):
         [(i, p.slice_symbol, "1m", p.start_time, 3, None, p.status, p.body) for i, p in enumerate(pages) if p.status],
         "page_id bigint, symbol string, interval string, start_time bigint, page_limit int, fetched_at timestamp, status int, body string")
     assert decode_pages(as_pages).count() == 7
+
+
+def test_kline_api_source_pages_each_slice(spark):
+    """A made-up API serving 7 one-minute candles; symbol BAD always fails."""
+    import json
+
+    from candlewick.sources.kline_api import read_kline_api
+
+    def fetch(symbol, interval, start, end, limit):
+        if symbol == "BAD":
+            raise ConnectionError("refused")
+        times = [t for t in range(0, 7 * 60000, 60000) if start <= t < end][:limit]
+        return 200, json.dumps([[t, "1", "2", "0.5", "1.5", "3", t + 59999, "1", 1, "1", "1", "0"] for t in times])
+
+    slices = spark.createDataFrame(
+        [("OK", "1m", 0, 0, 4 * 60000), ("OK", "1m", 1, 4 * 60000, 10 ** 9), ("BAD", "1m", 0, 0, 10 ** 9)],
+        "symbol string, interval string, slice_no int, slice_start bigint, slice_end bigint")
+    pages = read_kline_api(spark, slices, fetch, limit=3).collect()
+    ok = sorted((p.slice_no, p.page_no, len(json.loads(p.body))) for p in pages if p.slice_symbol == "OK")
+    assert ok == [(0, 0, 3), (0, 1, 1), (1, 0, 3), (1, 1, 0)]  # a full last page is followed by an empty one
+    bad = [p for p in pages if p.slice_symbol == "BAD"]
+    assert len(bad) == 1 and bad[0].error.startswith("ConnectionError")
