@@ -80,7 +80,7 @@ def scaled_name(f: str) -> str:
 
 
 def scaler_transformer(stats: list[dict]) -> SQLTransformer:
-    """A pipeline stage adding ``<feature>__scaled`` = (x - mean) / scale for each feature."""
+    """A model stage adding ``<feature>__scaled`` = (x - mean) / scale for each feature."""
     def lit(x) -> str:
         return f"CAST('{float(0.0 if x is None else x)!r}' AS DOUBLE)"
 

@@ -36,7 +36,7 @@ def py_load(value):
 
 
 def py_parse(value):
-    """Reference decoding of one message with Python's json module."""
+    """Independent decoding of one message with the json module of Python."""
     obj = py_load(value) or {}
 
     def text(k):
