@@ -18,6 +18,8 @@ BASE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpointed intermediate tables once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state (per-symbol rows, per-bucket counts) kept in RocksDB on local disk and
     # checkpointed incrementally, rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -147,3 +147,18 @@ def test_unreadable_model_fails_at_start(spark, sf_mid, tmp_path):
     from candlewick.plans import streams
     with pytest.raises(Exception):
         streams.stream_score_ticks(spark, sf_mid, model=str(tmp_path / "missing"))
+
+
+def test_score_stream_with_rolling_feature_model(spark, ticks_in_order, sf_mid, tmp_path):
+    raw, folder = ticks_in_order
+    rows = R.direction_labels(R.candle_features(PF.candles_of(spark, sf_mid)))
+    model = M.train_classifier(rows, M.scaler_stats(rows, M.ROLLING_FEATURES), maxIter=3)
+    stream = J.read_folder(spark, folder, max_files_per_trigger=1).drop("timestamp_ms", "ingest_ts")
+    q = J.score_stream(stream, model, str(tmp_path / "p"), str(tmp_path / "c"), available_now=True)
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "p")).select(*J.SCORED_COLUMNS).collect()
+    parsed = TM.parse_ticks(raw).where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull())
+    feats = R.rolling_features(parsed, R.tick_order(), bucket_ms=60_000)
+    want = M.direction_label(feats, model).select(*J.SCORED_COLUMNS).collect()
+    approx_rows([tuple(r) for r in got], [tuple(r) for r in want])
+    assert {"UNKNOWN", "UP", "DOWN"} & {r.prediction for r in got} >= {"UNKNOWN"}
