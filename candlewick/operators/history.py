@@ -1,12 +1,14 @@
 """Maintaining the candle history: union of sources, merge (upsert), partition overwrite,
-quality rules and coverage."""
+quality rules, coverage and gaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import INTERVAL_MS, epoch_ms, interval_ms, missing, nan_to_null
+from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
+                                           dense_position)
 from candlewick.sources.history_files import interval_from_file_name
 from candlewick.sources.kline_pages import HISTORY_COLUMNS
 
@@ -114,3 +116,28 @@ def coverage(klines: DataFrame) -> DataFrame:
         (F.floor(span / interval_ms(F.col("interval"))) + 1 - F.col("distinct_times"))
         .cast("bigint").alias("missing"),
         "null_close_rows")
+
+
+def gaps(klines: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Every hole in each (symbol, interval) series of a known interval: consecutive distinct
+    open times more than one interval apart give one row with the first and last missing
+    open time and the number of missing candles (fractional steps rounded down).
+
+    Series are ordered with ``dense_position`` and blocked windows, so a long, busy series is
+    spread over many tasks.
+    """
+    k = klines.where(F.col("interval").isin(*INTERVAL_MS)) \
+        .select("symbol", "interval", epoch_ms(F.col("open_time")).alias("open_ms")).distinct()
+    pos = dense_position(k, ["symbol", "interval"], ["open_ms"],
+                         F.floor(F.col("open_ms") / F.lit(86_400_000)))
+    framed = blocked_frames(pos, "pos", block_rows or DEFAULT_BLOCK_ROWS, before=1)
+    w = Window.partitionBy("symbol", "interval", BLOCK).orderBy("pos")
+    iv = interval_ms(F.col("interval"))
+    g = framed.withColumn("_prev", F.lag("open_ms", 1).over(w)).where(~F.col(CONTEXT))
+    g = g.where(F.col("_prev").isNotNull() & (F.col("open_ms") - F.col("_prev") > iv))
+    return g.select(
+        "symbol", "interval",
+        F.timestamp_millis(F.col("_prev") + iv).alias("gap_start"),
+        F.timestamp_millis(F.col("open_ms") - iv).alias("gap_end"),
+        (F.floor((F.col("open_ms") - F.col("_prev")) / iv) - 1).cast("bigint")
+        .alias("missing_candles"))

@@ -84,3 +84,9 @@ def overwrite_history_partitions(spark: SparkSession, data_dir: str,
     write_history(klines, output, replace_all=True)
     write_history(new.select(*KP.HISTORY_COLUMNS), output)
     return spark.read.parquet(output)
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each history series has holes: first and last missing open time and the
+    number of missing candles of every gap."""
+    return H.gaps(table(spark, data_dir, "klines"))

@@ -220,3 +220,33 @@ def test_kline_api_source_pages_each_slice(spark):
     assert ok == [(0, 0, 3), (0, 1, 1), (1, 0, 3), (1, 1, 0)]  # a full last page is followed by an empty one
     bad = [p for p in pages if p.slice_symbol == "BAD"]
     assert len(bad) == 1 and bad[0].error.startswith("ConnectionError")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_gaps_brute_force(spark, data_root, folder):
+    from candlewick.functions.columns import INTERVAL_MS
+    from candlewick.operators import history as H
+    d = f"{data_root}/{folder}"
+    k = spark.read.parquet(f"{d}/klines.parquet")
+    series = {}
+    for r in k.where(F.col("interval").isin(*INTERVAL_MS)).select(
+            "symbol", "interval", F.unix_millis("open_time").alias("t")).distinct().collect():
+        series.setdefault((r.symbol, r.interval), []).append(r.t)
+    want = []
+    for (s, i), ts in series.items():
+        ts.sort()
+        step = INTERVAL_MS[i]
+        for a, b in zip(ts, ts[1:]):
+            if b - a > step:
+                want.append((s, i, a + step, b - step, (b - a) // step - 1))
+    got = [(r.symbol, r.interval, r.s, r.e, r.missing_candles) for r in
+           H.gaps(k, block_rows=37).select("symbol", "interval", F.unix_millis("gap_start").alias("s"),
+                                           F.unix_millis("gap_end").alias("e"), "missing_candles").collect()]
+    assert sorted(got) == sorted(want)
+    total = {(r.symbol, r.interval): r.missing for r in PI.history_coverage(spark, d).collect()}
+    per = {}
+    for s, i, _, _, n in want:
+        per[(s, i)] = per.get((s, i), 0) + n
+    aligned = all(t % INTERVAL_MS[i] == 0 for (s, i), ts in series.items() for t in ts)
+    if aligned:
+        assert all(per.get(key, 0) == total[key] for key in total)
