@@ -31,11 +31,14 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str,
 def stream_score_ticks(spark: SparkSession, data_dir: str, model: PipelineModel | str | None = None,
                        output: str | None = None, max_iter: int = 100) -> DataFrame:
     """Score the tick topic with the direction model and append every scored tick to the
-    predictions table (partitioned by ingest date). ``model`` is a PipelineModel or a saved
-    model folder (loaded once; an unreadable model fails before the stream starts); by
-    default the open/high/low/close model trained on this folder's history."""
+    predictions table (partitioned by ingest date). ``model`` is a PipelineModel, a saved
+    model folder, or a publish folder with a CURRENT pointer (loaded once; an unreadable model
+    fails before the stream starts); by default the open/high/low/close model trained on
+    this folder's history."""
     if isinstance(model, str):
-        model = PipelineModel.load(model)
+        from candlewick.sources.models import is_publish_dir, load_current_model
+        model = (load_current_model(spark, model) if is_publish_dir(spark, model)
+                 else PipelineModel.load(model))
     if model is None:
         from candlewick.plans.training import trained_model
         model = trained_model(spark, data_dir, features=tuple(M.OHLC_FEATURES), max_iter=max_iter)

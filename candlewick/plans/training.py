@@ -24,6 +24,7 @@ from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, b
 from candlewick.plans import features as PF
 from candlewick.plans.common import table
 from candlewick.session import checkpoint_root
+from candlewick.sources.models import publish_model
 
 _TRAINED: dict[tuple, tuple[PipelineModel, DataFrame, dict]] = {}
 
@@ -164,12 +165,13 @@ def backtest_accuracy_by_symbol(spark: SparkSession, data_dir: str,
 
 
 def nightly_retrain_and_backtest(spark: SparkSession, data_dir: str,
-                                 model_dir: str | None = None, shift: int = 5,
+                                 publish_dir: str | None = None, shift: int = 5,
                                  test_size: float = 0.2, max_iter: int = 100,
                                  seed: int = 42) -> DataFrame:
     """Rebuild the training table from every candle source (history table, crawled pages and
     landed files, one-minute candles merged per symbol and open time), retrain, back-test
-    and publish the model to ``model_dir`` (default: a new folder under the checkpoint root).
+    and publish the model under ``publish_dir`` (a new version folder, then the CURRENT
+    pointer the live scorer loads; default: a folder under the checkpoint root).
 
     One row: candles, n_train, n_test, holdout_accuracy, backtest_accuracy, model_dir.
     """
@@ -186,8 +188,8 @@ def nightly_retrain_and_backtest(spark: SparkSession, data_dir: str,
     train = rows.where(F.col("split") == "train")
     stats = M.scaler_stats(train, M.ROLLING_FEATURES)
     model = M.train_classifier(train, stats, seed=seed, maxIter=max_iter)
-    target = model_dir or f"{checkpoint_root(spark)}/candlewick/models/direction-{uuid.uuid4().hex[:8]}"
-    model.write().overwrite().save(target)
+    publish_dir = publish_dir or f"{checkpoint_root(spark)}/candlewick/models/direction-{uuid.uuid4().hex[:8]}"
+    target = publish_model(spark, model, publish_dir)
     test = M.predict_class(rows.where(F.col("split") == "test"), model)
     hold = test.agg(F.count(F.lit(1)).alias("n"), M.holdout_accuracy(test).alias("acc")).first()
     scored = M.direction_label(R.rolling_indicators(candles), model)

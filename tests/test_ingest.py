@@ -14,6 +14,7 @@ SQL_CHECKED = {
     "history_file_validation": PI.history_file_validation,
     "kline_quality_violations": PI.kline_quality_violations,
     "history_coverage": PI.history_coverage,
+    "history_gaps": PI.history_gaps,
     "merge_history_klines": PI.merge_history_klines,
     "overwrite_history_partitions": PI.overwrite_history_partitions,
     "crawl_history_backfill": PC.crawl_history_backfill,

@@ -67,3 +67,13 @@ def test_direction_labels_for_unusable_inputs(spark):
     assert got[1] in ("UP", "DOWN")
     kept = M.direction_label(df, model).where("id = 4").first()
     assert kept.returns == inf
+
+
+def test_publish_points_at_newest_complete_model(spark, tmp_path):
+    from candlewick.sources.models import current_model_path, load_current_model, publish_model
+    rows = M.ordered_split(planted(spark, 200))
+    model = M.train_classifier(rows, M.scaler_stats(rows, M.ROLLING_FEATURES), maxIter=2)
+    first = publish_model(spark, model, str(tmp_path / "pub"))
+    second = publish_model(spark, model, str(tmp_path / "pub"))
+    assert first != second and current_model_path(spark, str(tmp_path / "pub")) == second
+    assert M.model_features(load_current_model(spark, str(tmp_path / "pub"))) == M.ROLLING_FEATURES
