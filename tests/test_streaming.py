@@ -162,3 +162,38 @@ def test_score_stream_with_rolling_feature_model(spark, ticks_in_order, sf_mid,
     want = M.direction_label(feats, model).select(*J.SCORED_COLUMNS).collect()
     approx_rows([tuple(r) for r in got], [tuple(r) for r in want])
     assert {"UNKNOWN", "UP", "DOWN"} & {r.prediction for r in got} >= {"UNKNOWN"}
+
+
+def test_document_writer_is_idempotent(spark, sf_mid, tmp_path):
+    """Documents go to a made-up store: one JSON-lines file per bulk request."""
+    import glob
+    import json
+    import uuid
+
+    from candlewick.sources.sinks import document_batch_writer
+
+    store = tmp_path / "store"
+    store.mkdir()
+
+    def send(docs):
+        with open(store / f"{uuid.uuid4().hex}.jsonl", "w") as fh:
+            for doc_id, source in docs:
+                fh.write(json.dumps({"_id": doc_id, "_source": json.loads(source)}) + "\n")
+
+    raw = spark.read.parquet(f"{sf_mid}/tick_messages.parquet")
+    batch = TM.parse_ticks(raw).withColumn("prediction", F.lit("UP"))
+    write = document_batch_writer(send, ["topic", "partition", "offset"], bulk_size=1000)
+    write(batch, 0)
+    write(batch, 0)  # a retried batch
+    ids = [json.loads(line)["_id"] for f in glob.glob(str(store / "*.jsonl")) for line in open(f)]
+    assert len(ids) == 2 * raw.count() and len(set(ids)) == raw.count()
+
+
+def test_console_preview_runs(spark, sf_mid, tmp_path):
+    cand = PF.candles_of(spark, sf_mid)
+    rows = R.direction_labels(R.candle_features(cand))
+    model = M.train_classifier(rows, M.scaler_stats(rows, M.OHLC_FEATURES), maxIter=2)
+    q = J.score_stream(J.read_folder(spark, sf_mid, "tick_messages"), model, None,
+                       str(tmp_path / "ckpt"), available_now=True, console=True)
+    q.awaitTermination()
+    assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
