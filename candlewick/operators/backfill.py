@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import interval_ms
-from candlewick.functions.symbols import canonical_symbol
+from candlewick.functions.symbols import api_symbol, canonical_symbol, file_prefix, strip_blanks
 from candlewick.operators.sequence import dense_position
 
 DAY_MS = 86_400_000
@@ -29,15 +29,15 @@ def symbol_items(settings: DataFrame, markets: DataFrame) -> DataFrame:
     it is broadcast."""
     items = settings.select("settings_id", F.posexplode(F.split(F.col("symbols"), ",", -1))
                             .alias("_i", "raw"))
-    items = items.where(F.trim(F.regexp_replace("raw", "\t", " ")) != "")
+    items = items.where(strip_blanks(F.col("raw")) != "")
     canon = canonical_symbol(F.col("raw"))
     listed = markets.select(F.col("symbol").alias("_listed")).distinct()
     out = items.withColumn("canonical", canon).join(
         F.broadcast(listed), F.col("canonical") == F.col("_listed"), "left")
     return out.select(
         "settings_id", (F.col("_i") + 1).cast("int").alias("item_no"), "raw", "canonical",
-        F.regexp_replace("canonical", "/", "").alias("api_symbol"),
-        F.regexp_replace("canonical", "/", "_").alias("file_prefix"),
+        api_symbol(F.col("canonical")).alias("api_symbol"),
+        file_prefix(F.col("canonical")).alias("file_prefix"),
         F.col("_listed").isNotNull().alias("listed"))
 
 

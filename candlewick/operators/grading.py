@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.sequence import (
-    BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames, dense_position, join_small)
+    BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames, dense_position)
 
 MODES = ("as_coded", "next_candle")
 HOUR_MS = 3_600_000

@@ -12,8 +12,6 @@ from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, b
 from candlewick.sources.history_files import interval_from_file_name
 from candlewick.sources.kline_pages import HISTORY_COLUMNS
 
-UNION_COLUMNS = ["source", "symbol", "interval", "timestamp_ms", "open", "high", "low", "close",
-                 "volume"]
 _OHLCV = ["open", "high", "low", "close", "volume"]
 
 

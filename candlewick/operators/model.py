@@ -18,6 +18,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import is_infinite
 from candlewick.operators.sequence import dense_position
 
 ROLLING_FEATURES = ["returns", "ma_5", "ma_20", "volatility"]
@@ -132,7 +133,7 @@ def predict_class(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _unusable(c: Column) -> Column:
-    return c.isNull() | F.isnan(c) | c.isin(float("inf"), float("-inf"))
+    return c.isNull() | F.isnan(c) | is_infinite(c)
 
 
 def direction_label(df: DataFrame, model: PipelineModel, out_col: str = "prediction",
@@ -146,7 +147,7 @@ def direction_label(df: DataFrame, model: PipelineModel, out_col: str = "predict
     infinite = F.lit(False)
     for c in names:
         unknown = unknown | F.col(c).isNull() | F.isnan(c)
-        infinite = infinite | F.col(c).isin(float("inf"), float("-inf"))
+        infinite = infinite | is_infinite(F.col(c))
     flagged = df.withColumn("__unknown", F.coalesce(unknown, F.lit(True))) \
         .withColumn("__infinite", F.coalesce(infinite, F.lit(False)))
     originals = {f: f"__orig_{f}" for f in feats}

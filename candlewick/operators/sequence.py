@@ -34,14 +34,6 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column | None:
-    cond = None
-    for n in names:
-        c = left[n].eqNullSafe(right[n])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def dense_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    bucket: Column, pos_col: str = "pos") -> DataFrame:
     """Add ``pos_col``: 0-based position of each row within its key group in ``order``.
@@ -119,9 +111,3 @@ def join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFram
         c = df[k].eqNullSafe(renamed[f"_s_{k}"])
         cond = c if cond is None else cond & c
     return df.join(renamed, cond, "left").drop(*[f"_s_{k}" for k in keys])
-
-
-def global_position(df: DataFrame, order: Sequence[str | Column], bucket: Column,
-                    pos_col: str = "pos") -> DataFrame:
-    """0-based position of every row in one global ``order`` (see ``dense_position``)."""
-    return dense_position(df, [], order, bucket, pos_col)

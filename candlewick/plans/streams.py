@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.operators import model as M
 from candlewick.session import scratch_path, use_utc

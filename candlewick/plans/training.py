@@ -22,7 +22,6 @@ from candlewick.operators import rolling as R
 from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
                                            dense_position)
 from candlewick.plans import features as PF
-from candlewick.plans.common import table
 from candlewick.session import checkpoint_root
 from candlewick.sources.models import publish_model
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from candlewick.operators import dashboard as D
 from candlewick.operators import grading as G

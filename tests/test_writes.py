@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from candlewick.operators import history as H
 from candlewick.plans import crawl as PC
