@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import nan_to_null
 from candlewick.operators.sequence import (
-    BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames, carry_last_non_null, dense_position,
-    join_small)
+    BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames, dense_position)
 
 FEATURES = ["returns", "ma_5", "ma_20", "volatility"]
 DAY_MS = 86_400_000
@@ -25,11 +24,11 @@ def _day(col: str = "timestamp_ms"):
     return F.floor(F.col(col) / F.lit(DAY_MS))
 
 
-def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbol",),
+def rolling_features(df: DataFrame, order: list[str], keys: tuple[str, ...] = ("symbol",),
                      block_rows: int = DEFAULT_BLOCK_ROWS, bucket_ms: int = DAY_MS) -> DataFrame:
-    """Adds returns, ma_5, ma_20 and volatility to every row of ``df``, per key in ``order``
-    (which must be unique within a key and start with timestamp_ms); warm-up rows keep
-    nulls.
+    """Adds returns, ma_5, ma_20 and volatility to every row of ``df``, per key in ascending
+    ``order`` (column names, nulls first; unique within a key; the first is timestamp_ms);
+    warm-up rows keep nulls.
 
     returns = filled close / previous filled close - 1, where the filled close is the row's
     close or else the last earlier non-null close; null on a key's first row or when the
@@ -38,17 +37,38 @@ def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbo
     returns, null unless all 10 are non-null. ``bucket_ms`` is the width of the time buckets
     rows are counted in: a day suits one-minute candles (at most 1,440 per symbol and day);
     use a minute for ticks, whose count per minute grows with the data.
+
+    Two passes over the input: one aggregation per (key, bucket) gives both the row count
+    and the last non-null close of the bucket; a running sum and a running "last non-null"
+    over that small table give each bucket's first position and the close carried into it.
+    The window that numbers rows inside a bucket also forward-fills the close, and the
+    blocked windows then need only ``_REACH`` rows of context.
     """
     keys = list(keys)
-    pos = dense_position(df, keys, order, F.floor(F.col("timestamp_ms") / F.lit(bucket_ms)))
+    b = df.withColumn("_bucket", F.floor(F.col(order[0]) / F.lit(bucket_ms)))
+    per = b.groupBy(*keys, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(F.when(F.col("close").isNotNull(),
+                     F.struct(*[F.col(c) for c in order], F.col("close").alias("_c"))))
+        .alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    small = per.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_bucket").alias("_s_bucket"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.last(F.col("_last._c"), ignorenulls=True).over(before).alias("_carry"))
+    cond = b["_bucket"] == small["_s_bucket"]
+    for k in keys:
+        cond = cond & b[k].eqNullSafe(small[f"_s_{k}"])
+    joined = b.join(small, cond, "inner")
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    pos = joined.withColumn("pos", F.col("_offset") + F.row_number().over(inner) - 1) \
+        .withColumn("_filled", F.coalesce(
+            F.last("close", ignorenulls=True).over(
+                inner.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carry")))
     framed = blocked_frames(pos, "pos", block_rows, before=_REACH)
-    carry = carry_last_non_null(pos, keys, "pos", "close", block_rows, _REACH, "_carry")
-    framed = join_small(framed, carry, [*keys, BLOCK])
     w = Window.partitionBy(*keys, BLOCK).orderBy("pos")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.coalesce(F.last("close", ignorenulls=True).over(upto), F.col("_carry"))
-    out = framed.withColumn("_filled", filled)
-    out = out.withColumn(
+    out = framed.withColumn(
         "returns", F.try_divide(F.col("_filled"), F.lag("_filled", 1).over(w)) - F.lit(1.0))
 
     def trailing_mean(n: int):
@@ -56,9 +76,10 @@ def rolling_features(df: DataFrame, order: list, keys: tuple[str, ...] = ("symbo
         return F.when(F.count("close").over(f) == n, F.avg("close").over(f))
 
     f10 = w.rowsBetween(-9, 0)
-    out = out.withColumn("ma_5", trailing_mean(5)).withColumn("ma_20", trailing_mean(20)) \
-        .withColumn("volatility", F.when(F.count("returns").over(f10) == 10,
-                                         F.stddev_samp("returns").over(f10)))
+    out = out.withColumns({
+        "ma_5": trailing_mean(5), "ma_20": trailing_mean(20),
+        "volatility": F.when(F.count("returns").over(f10) == 10,
+                             F.stddev_samp("returns").over(f10))})
     # A NaN feature (only possible from infinite prices) is missing, like NaN inputs.
     return out.where(~F.col(CONTEXT)).select(
         *df.columns, *[nan_to_null(F.col(c)).alias(c) for c in FEATURES])
@@ -71,11 +92,10 @@ def rolling_indicators(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
         ["timestamp_ms"], block_rows=block_rows)
 
 
-def tick_order() -> list:
+def tick_order() -> list[str]:
     """Order of ticks within a symbol: candle time, then fetch time (nulls first), then the
     message's place in the topic."""
-    return [F.col("timestamp_ms").asc(), F.col("ingest_ts").asc_nulls_first(),
-            F.col("partition").asc(), F.col("offset").asc()]
+    return ["timestamp_ms", "ingest_ts", "partition", "offset"]
 
 
 def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
