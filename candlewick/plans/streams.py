@@ -31,7 +31,7 @@ def stream_score_ticks(spark: SparkSession, data_dir: str, model: PipelineModel
                        output: str | None = None, max_iter: int = 100) -> DataFrame:
     """Score the tick topic with the direction model and append every scored tick to the
     predictions table (partitioned by ingest date). ``model`` is a PipelineModel, a saved
-    model folder, or a publish folder with a CURRENT pointer (loaded once; an unreadable model
+    model folder, or a publish folder (its newest published version; loaded once; an unreadable model
     fails before the stream starts); by default the open/high/low/close model trained on
     this folder's history."""
     if isinstance(model, str):

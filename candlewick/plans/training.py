@@ -169,8 +169,8 @@ def nightly_retrain_and_backtest(spark: SparkSession, data_dir: str,
                                  seed: int = 42) -> DataFrame:
     """Rebuild the training table from every candle source (history table, crawled pages and
     landed files, one-minute candles merged per symbol and open time), retrain, back-test
-    and publish the model under ``publish_dir`` (a new version folder, then the CURRENT
-    pointer the live scorer loads; default: a folder under the checkpoint root).
+    and publish the model under ``publish_dir`` (a new version folder, then a marker that
+    makes it the version the live scorer loads; default: a folder under the checkpoint root).
 
     One row: candles, n_train, n_test, holdout_accuracy, backtest_accuracy, model_dir.
     """

@@ -1,7 +1,9 @@
-"""Publishing models for the live stream: versioned folders and a pointer to the current one.
+"""Publishing models for the live stream: versioned folders and markers of published ones.
 
-A new model is written in full to its own folder first; only then is the small pointer file
-replaced, so a scoring job that loads the current model never sees a half-written one.
+A new model is written in full to its own version folder first; only then is an empty
+marker named after the version added under ``_published/``. The current model is the newest
+marked version, so a scoring job never loads a half-written model, and nothing is ever
+deleted or replaced in place.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-POINTER = "CURRENT"
+MARKERS = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,41 +23,32 @@ def _fs(spark: SparkSession, path: str):
 
 
 def publish_model(spark: SparkSession, model: PipelineModel, publish_dir: str) -> str:
-    """Save ``model`` under a new version folder of ``publish_dir`` and point CURRENT at it."""
+    """Save ``model`` under a new version folder of ``publish_dir`` and mark it published."""
     version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%fZ")
-    target = f"{publish_dir.rstrip('/')}/{version}"
-    model.write().overwrite().save(target)
-    tmp, fs = _fs(spark, f"{publish_dir.rstrip('/')}/.{POINTER}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    final, _ = _fs(spark, f"{publish_dir.rstrip('/')}/{POINTER}")
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    root = publish_dir.rstrip("/")
+    target = f"{root}/{version}"
+    model.write().save(target)
+    marker, fs = _fs(spark, f"{root}/{MARKERS}/{version}")
+    fs.create(marker, False).close()
     return target
 
 
 def current_model_path(spark: SparkSession, publish_dir: str) -> str:
-    final, fs = _fs(spark, f"{publish_dir.rstrip('/')}/{POINTER}")
-    stream = fs.open(final)
-    try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        version = reader.readLine().strip()
-    finally:
-        stream.close()
-    return f"{publish_dir.rstrip('/')}/{version}"
+    """Folder of the newest published version (raises when nothing is published)."""
+    root = publish_dir.rstrip("/")
+    markers, fs = _fs(spark, f"{root}/{MARKERS}")
+    versions = sorted(s.getPath().getName() for s in fs.listStatus(markers))
+    if not versions:
+        raise FileNotFoundError(f"no model published in {publish_dir}")
+    return f"{root}/{versions[-1]}"
 
 
 def load_current_model(spark: SparkSession, publish_dir: str) -> PipelineModel:
-    """The model CURRENT points at (raises if there is none or it cannot be read)."""
+    """The newest published model (raises if there is none or it cannot be read)."""
     return PipelineModel.load(current_model_path(spark, publish_dir))
 
 
 def is_publish_dir(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a CURRENT pointer (a publish folder, not a model folder)."""
-    final, fs = _fs(spark, f"{path.rstrip('/')}/{POINTER}")
-    return bool(fs.exists(final))
+    """True when ``path`` holds published-version markers (not a single model folder)."""
+    markers, fs = _fs(spark, f"{path.rstrip('/')}/{MARKERS}")
+    return bool(fs.exists(markers))
