@@ -81,7 +81,7 @@ def _train(spark: SparkSession, data_dir: str, features: list[str], shift: int,
     return model, test, summary
 
 
-def _report(spark: SparkSession, test: DataFrame, n_train: int) -> DataFrame:
+def _report(test: DataFrame, n_train: int) -> DataFrame:
     agg = test.agg(F.count(F.lit(1)).alias("n_test"),
                    F.sum(F.col("target")).cast("bigint").alias("test_positives"),
                    M.holdout_accuracy(test).alias("holdout_accuracy"))
@@ -98,7 +98,7 @@ def train_direction_model(spark: SparkSession, data_dir: str, shift: int = 5,
     model (scaler and feature names included), overwriting the folder."""
     _, test, summary = _train(spark, data_dir, M.ROLLING_FEATURES, shift, test_size,
                               max_iter, seed, model_dir)
-    return _report(spark, test, summary["n_train"])
+    return _report(test, summary["n_train"])
 
 
 def train_ohlc_direction_model(spark: SparkSession, data_dir: str, shift: int = 5,
@@ -107,7 +107,7 @@ def train_ohlc_direction_model(spark: SparkSession, data_dir: str, shift: int =
     """Train the same classifier on raw open, high, low and close (the live stream's inputs)."""
     _, test, summary = _train(spark, data_dir, M.OHLC_FEATURES, shift, test_size, max_iter,
                               seed, model_dir)
-    return _report(spark, test, summary["n_train"])
+    return _report(test, summary["n_train"])
 
 
 def trained_model(spark: SparkSession, data_dir: str, features=tuple(M.ROLLING_FEATURES),
