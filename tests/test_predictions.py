@@ -109,3 +109,16 @@ def test_counts_minutes_bounds(spark):
         D.prediction_counts(df, 0, 0)
     with pytest.raises(ValueError):
         D.prediction_counts(df, 0, 1441)
+
+
+def test_dashboard_refresh_panels_match_single_queries(spark, sf_mid):
+    out = PD.dashboard_refresh(spark, sf_mid)
+    panels = {p: out.where(f"panel = '{p}'") for p in ["counts", "timeseries", "top_symbols", "latest"]}
+    counts = sorted((r.rank, r.label, r["count"]) for r in panels["counts"].collect())
+    assert counts == sorted((r.rank, r.prediction, r["count"]) for r in PD.dashboard_counts(spark, sf_mid).collect())
+    series = sorted((r.bucket_ms, r.label, r["count"]) for r in panels["timeseries"].collect())
+    assert series == sorted(tuple(r) for r in PD.dashboard_timeseries(spark, sf_mid).collect())
+    top = sorted((r.rank, r.symbol, r["count"]) for r in panels["top_symbols"].collect())
+    assert top == sorted(tuple(r) for r in PD.dashboard_top_symbols(spark, sf_mid).collect())
+    latest = sorted((r.rank, r.symbol) for r in panels["latest"].collect())
+    assert latest == sorted((r.pos, r.symbol) for r in PD.dashboard_latest(spark, sf_mid).collect())
