@@ -77,3 +77,15 @@ def test_publish_points_at_newest_complete_model(spark, tmp_path):
     second = publish_model(spark, model, str(tmp_path / "pub"))
     assert first != second and current_model_path(spark, str(tmp_path / "pub")) == second
     assert M.model_features(load_current_model(spark, str(tmp_path / "pub"))) == M.ROLLING_FEATURES
+
+
+def test_nightly_retrain_publishes_and_reports(spark, sf_mid, tmp_path):
+    from candlewick.sources.models import current_model_path, load_current_model
+    out = PT.nightly_retrain_and_backtest(spark, sf_mid, publish_dir=str(tmp_path / "pub"), max_iter=3)
+    row = out.collect()
+    assert len(row) == 1
+    r = row[0]
+    assert r.candles > 0 and r.n_train > r.n_test > 0
+    assert 0 <= r.holdout_accuracy <= 1 and 0 <= r.backtest_accuracy <= 1
+    assert r.model_dir == current_model_path(spark, str(tmp_path / "pub"))
+    assert M.model_features(load_current_model(spark, str(tmp_path / "pub"))) == M.ROLLING_FEATURES
