@@ -44,14 +44,25 @@ def read_topic(spark: SparkSession, bootstrap: str, topic: str,
 
 def read_folder(spark: SparkSession, folder: str, name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream (``name`` keeps only '<name>.parquet')."""
-    probe = f"{folder.rstrip('/')}/{name}.parquet" if name else folder
-    reader = spark.readStream.schema(spark.read.parquet(probe).schema)
+    """Parquet files as a stream: every file of ``folder``, or with ``name`` the table
+    '<name>.parquet' in it (a single file, or a folder of part files as Spark writes it)."""
+    source = folder.rstrip("/")
+    glob = None
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        table = f"{source}/{name}.parquet"
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getFileStatus(jpath).isDirectory():
+            source = table
+        else:
+            glob = f"{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(
+        f"{folder.rstrip('/')}/{name}.parquet" if name else source).schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def parsed_ticks(messages: DataFrame) -> DataFrame:

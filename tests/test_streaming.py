@@ -197,3 +197,14 @@ def test_console_preview_runs(spark, sf_mid, tmp_path):
                        str(tmp_path / "ckpt"), available_now=True, console=True)
     q.awaitTermination()
     assert q.lastProgress is not None and q.lastProgress["numInputRows"] > 0
+
+
+def test_read_folder_accepts_a_table_folder(spark, sf_mid, tmp_path):
+    spark.read.parquet(f"{sf_mid}/predictions.parquet").repartition(3) \
+        .write.parquet(str(tmp_path / "predictions.parquet"))
+    stream = J.read_folder(spark, str(tmp_path), "predictions", max_files_per_trigger=1)
+    q = stream.writeStream.format("parquet").option("path", str(tmp_path / "copy")) \
+        .option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == \
+        spark.read.parquet(f"{sf_mid}/predictions.parquet").count()
