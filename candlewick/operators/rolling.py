@@ -26,6 +26,12 @@ def _day(col: str = "timestamp_ms"):
 
 def rolling_features(df: DataFrame, order: list[str], keys: tuple[str, ...] = ("symbol",),
                      block_rows: int = DEFAULT_BLOCK_ROWS, bucket_ms: int = DAY_MS) -> DataFrame:
+    """``_rolling_blocked`` without its position and block columns (see there)."""
+    return _rolling_blocked(df, order, keys, block_rows, bucket_ms).drop("pos", BLOCK)
+
+
+def _rolling_blocked(df: DataFrame, order: list[str], keys: tuple[str, ...] = ("symbol",),
+                     block_rows: int = DEFAULT_BLOCK_ROWS, bucket_ms: int = DAY_MS) -> DataFrame:
     """Adds returns, ma_5, ma_20 and volatility to every row of ``df``, per key in ascending
     ``order`` (column names, nulls first; unique within a key; the first is timestamp_ms);
     warm-up rows keep nulls.
@@ -82,14 +88,49 @@ def rolling_features(df: DataFrame, order: list[str], keys: tuple[str, ...] = ("
                              F.stddev_samp("returns").over(f10))})
     # A NaN feature (only possible from infinite prices) is missing, like NaN inputs.
     return out.where(~F.col(CONTEXT)).select(
-        *df.columns, *[nan_to_null(F.col(c)).alias(c) for c in FEATURES])
+        *df.columns, "pos", BLOCK, *[nan_to_null(F.col(c)).alias(c) for c in FEATURES])
 
 
 def rolling_indicators(candles: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Rolling features for every candle (one row per symbol and timestamp_ms)."""
-    return rolling_features(candles.select(
-        "symbol", "timestamp_ms", "open", "high", "low", "close", "volume"),
-        ["timestamp_ms"], block_rows=block_rows)
+    return rolling_features(candles.select(*_CANDLE_COLUMNS), ["timestamp_ms"],
+                            block_rows=block_rows)
+
+
+_CANDLE_COLUMNS = ["symbol", "timestamp_ms", "open", "high", "low", "close", "volume"]
+_KEPT_COLUMNS = ["open", "high", "low", "close", "volume", *FEATURES]
+
+
+def labels_from_candles(candles: DataFrame, shift: int = 5,
+                        block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``direction_labels(candle_features(candles), shift)`` in fewer passes.
+
+    The kept feature rows are numbered inside the feature blocks: a count of kept rows per
+    (symbol, block) and a running sum over that small table give each block's first kept
+    position, and a ``row_number`` in the blocks' own partitioning adds the rest, so the
+    feature table is not shuffled again just to be numbered.
+    """
+    if shift < 1:
+        raise ValueError("shift must be positive")
+    rolled = _rolling_blocked(candles.select(*_CANDLE_COLUMNS), ["timestamp_ms"],
+                              block_rows=block_rows)
+    kept = rolled.dropna(how="any", subset=_KEPT_COLUMNS)
+    per = kept.groupBy("symbol", BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("symbol").orderBy(BLOCK) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(F.col("symbol").alias("_s_symbol"), F.col(BLOCK).alias("_s_block"),
+                         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_koff"))
+    joined = kept.join(offsets, (kept["symbol"] == offsets["_s_symbol"])
+                       & (kept[BLOCK] == offsets["_s_block"]), "inner")
+    within = Window.partitionBy("symbol", BLOCK).orderBy("pos")
+    numbered = joined.withColumn("_lpos", F.col("_koff") + F.row_number().over(within) - 1) \
+        .select(*_CANDLE_COLUMNS, *FEATURES, "_lpos")
+    framed = blocked_frames(numbered, "_lpos", max(block_rows, shift + 1), after=shift)
+    w = Window.partitionBy("symbol", BLOCK).orderBy("_lpos")
+    out = framed.withColumn("future_close", F.lead("close", shift).over(w))
+    out = out.where(~F.col(CONTEXT) & F.col("future_close").isNotNull())
+    return out.select(*_CANDLE_COLUMNS, *FEATURES, "future_close",
+                      (F.col("future_close") > F.col("close")).cast("int").alias("target"))
 
 
 def tick_order() -> list[str]:

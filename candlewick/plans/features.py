@@ -34,8 +34,8 @@ def direction_labels(spark: SparkSession, data_dir: str, shift: int = 5, interva
                      output: str | None = None,
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Feature rows labelled with whether the close is higher ``shift`` candles later."""
-    feats = R.candle_features(candles_of(spark, data_dir, interval), block_rows)
-    return write_or_return(R.direction_labels(feats, shift, block_rows), output)
+    labels = R.labels_from_candles(candles_of(spark, data_dir, interval), shift, block_rows)
+    return write_or_return(labels, output)
 
 
 def label_balance(spark: SparkSession, data_dir: str, shift: int = 5) -> DataFrame:

@@ -62,3 +62,11 @@ def test_null_close_forward_fill_across_blocks(spark):
 
 def test_rolling_matches_sql(spark, sf_mid):
     compare_with_sql(P.rolling_indicators(spark, sf_mid), sf_mid, "rolling_indicators", rel=1e-7)
+
+
+def test_fused_labels_equal_two_step_labels(spark, sf_mid):
+    cand = C.canonical_candles(spark.read.parquet(f"{sf_mid}/klines.parquet"))
+    two_step = R.direction_labels(R.candle_features(cand)).collect()
+    for block in (50_000, 23, 31):
+        fused = R.labels_from_candles(cand, block_rows=block).collect()
+        assert sorted(fused) == sorted(two_step)
