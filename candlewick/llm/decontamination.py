@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
-from candlewick.llm.common import by_batches, documents, text_key
+from candlewick.llm.common import by_batches, documents, drop_rows, text_key
 from candlewick.sources.tables import read_table
 
 Q = 8
@@ -252,6 +252,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
     return result
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage, all columns unchanged."""
+    return drop_rows(docs, find_benchmark_passages(docs, benchmark, **settings))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage in the documents."""
     return find_benchmark_passages(documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text_key")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
-from candlewick.llm.common import by_batches, documents, stored, text_key
+from candlewick.llm.common import by_batches, documents, drop_rows, stored, text_key
 from candlewick.llm.components import components
 
 FRAGMENTS = 4
@@ -273,7 +273,7 @@ def _compare(rule: Rule):
 def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 100_000) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text; other columns are ignored): doc_id, text_key,
     n_shingles, component_id (smallest doc_id reachable by links), n_links (different texts
-    linked with this one).
+    linked with this one), component (a number for the same group; null without words).
 
     Texts without words are linked with nothing. Words are lower-cased in A-Z only.
     ``most_frequent`` bounds the broadcast list of frequent shingles, which changes the order in
@@ -313,13 +313,24 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 1
     nodes = sets.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(joined, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     lowest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    nodes = nodes.join(lowest, "component").join(counts, "node", "left").select("node", "component_id", "n_links")
+    nodes = nodes.join(lowest, "component").join(counts, "node", "left").select("node", "component", "component_id", "n_links")
     return measured.where("kind = 0").join(nodes, "node", "left").select(
         "row.doc_id", "row.text_key", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("row.doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(F.col("size") > 0, F.col("component")).alias("component"))
+
+
+def without_near_duplicates(docs: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """``docs`` with one text of each group of near duplicates (the one with the smallest
+    doc_id, null last), all columns unchanged. Texts without words stay. Rows repeated with the
+    same id and text are one text here; ``exact_dedup`` removes those."""
+    groups = stored(near_duplicates(docs, rule).where("component IS NOT NULL"), "near-duplicates")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    best = groups.groupBy("component").agg(F.min(first).alias("best"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    dropped = groups.join(best, "component").where(F.col("best.text_key").eqNullSafe(F.col("text_key")) == F.lit(False))
+    return drop_rows(docs, dropped)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group: four-word shingles, similarity of 0.85 or more."""
-    return near_duplicates(documents(spark, data_dir), Rule(words=4, percent=85)).drop("text_key")
+    return near_duplicates(documents(spark, data_dir), Rule(words=4, percent=85)).drop("text_key", "component")

@@ -168,6 +168,12 @@ def with_quality(docs: DataFrame, model: dict | None) -> DataFrame:
     return by_batches(docs, score, schema)
 
 
+def of_good_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` without the documents scored below ``threshold``, all columns unchanged."""
+    scored = with_quality(docs, fit_quality(docs, labels))
+    return scored.where(F.col("quality_score") >= threshold).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Every document with its score; a fifth of the documents is held out of training."""
     docs = documents(spark, data_dir)

@@ -45,8 +45,10 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, UTF-8 bytes, offsets) for runs of rows; null texts count as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """(first row, bytes, offsets) for runs of rows of a text or binary column; null values
+    count as empty."""
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = column.cast(pa.large_binary() if binary else pa.large_string()).fill_null(b"" if binary else "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = (np.frombuffer(column.buffers()[2], np.uint8) if column.buffers()[2]
             else np.empty(0, np.uint8))
