@@ -39,11 +39,43 @@ def text_key(column: str | Column = "text") -> Column:
     return F.xxhash64(whole_text(column))
 
 
+#: Row keys are thrown into this many buckets, so a list of buckets has a bounded size.
+BUCKETS = 1 << 20
+
+
+def _bucket(doc_id: Column, key: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id, key), F.lit(BUCKETS))
+
+
+def _with_keys(docs: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """``docs`` with its bucket, the distinct keys of ``rows``, and the condition that joins them."""
+    keys = stored(rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "row-keys")
+    docs = docs.withColumn("_bucket", _bucket(docs["doc_id"], text_key(docs["text"])))
+    return docs, keys, docs["doc_id"].eqNullSafe(keys["_id"]) & (text_key(docs["text"]) == keys["_key"])
+
+
+def _buckets(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys.select(_bucket(F.col("_id"), F.col("_key")).alias("_bucket")).distinct())
+
+
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows listed in ``dropped`` by (doc_id, text_key)."""
-    gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone_id"])
-                     & (text_key(docs["text"]) == gone["_gone_key"]), "left_anti")
+    """``docs`` without the rows listed in ``dropped`` by (doc_id, text_key).
+
+    Rows whose bucket holds no listed key stay where they are; only the others are shuffled.
+    """
+    marked, keys, same = _with_keys(docs, dropped)
+    clear = marked.join(_buckets(keys), "_bucket", "left_anti")
+    rest = marked.join(_buckets(keys), "_bucket", "left_semi").join(keys, same, "left_anti")
+    return clear.unionByName(rest).select(*docs.columns)
+
+
+def pick_rows(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` listed in ``picked`` by (doc_id, text_key), with its other columns."""
+    marked, keys, _ = _with_keys(docs, picked)
+    maybe = marked.join(_buckets(keys), "_bucket", "left_semi").select(*docs.columns)
+    picked = picked.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    same = maybe["doc_id"].eqNullSafe(picked["_id"]) & (text_key(maybe["text"]) == picked["_key"])
+    return maybe.join(picked, same).drop("_id", "_key")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import documents, stored, whole_text
+from candlewick.llm.common import documents, drop_rows, pick_rows, stored, text_key, whole_text
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -23,14 +23,14 @@ def text_digest(column: str = "text"):
 
 def exact_copies(docs: DataFrame, frequent: int = 4096, tracked: int = 32_768) -> DataFrame:
     """One row per row of ``docs`` (columns doc_id and text; others are ignored): doc_id,
-    keep_id, group_size, kept, text_sha256, n_chars.
+    keep_id, group_size, kept, text_sha256, text_key.
 
     Of each group the longest original text stays, then the smallest doc_id (null last).
     Of fully repeated rows one is kept. Null and empty texts form one group. ``frequent``
     bounds the broadcast list of digests, ``tracked`` the sketch each task holds.
     """
     rows = stored(docs.select(
-        "doc_id", text_digest().alias("text_sha256"),
+        "doc_id", text_key().alias("text_key"), text_digest().alias("text_sha256"),
         F.char_length(whole_text()).cast("long").alias("n_chars"),
         F.monotonically_increasing_id().alias("row")), "text-digests")
     best = F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("no_id"),
@@ -45,22 +45,17 @@ def exact_copies(docs: DataFrame, frequent: int = 4096, tracked: int = 32_768) -
         .withColumns({"best": F.min(best).over(group), "group_size": F.count(F.lit(1)).over(group)})
     return settled.unionByName(others).select(
         "doc_id", F.col("best.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "n_chars")
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "text_key")
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of exact copies, all columns unchanged."""
-    marked = stored(exact_copies(docs), "exact-copies")
-    name = {"doc_id": "_id", "text_sha256": "_sha", "n_chars": "_n"}
-    same = ((F.col("doc_id").eqNullSafe(F.col("_id"))) & (text_digest() == F.col("_sha"))
-            & (F.char_length(whole_text()) == F.col("_n")))
-    rows = marked.groupBy(*name).agg(F.max("kept").alias("_stays"), F.count(F.lit(1)).alias("_times")) \
-        .withColumnsRenamed(name)
-    gone = docs.join(rows.where(~F.col("_stays") | (F.col("_times") > 1)), same, "left_anti")
-    # Rows repeated with the same id and text: one of each stays.
-    repeated = docs.join(rows.where(F.col("_stays") & (F.col("_times") > 1)), same) \
-        .dropDuplicates(["_sha"]).select(*docs.columns)
-    return gone.unionByName(repeated)
+    rows = stored(exact_copies(docs).groupBy("doc_id", "text_key")
+                  .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("times")), "exact-copies")
+    # Of rows repeated with the same id and text, one stays.
+    repeated = rows.where("stays AND times > 1").select("doc_id", "text_key")
+    once = pick_rows(docs, repeated).withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"])
+    return drop_rows(docs, rows.where("NOT stays OR times > 1")).unionByName(once.select(*docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
-from candlewick.llm.common import by_batches, documents, drop_rows, stored, text_key
+from candlewick.llm.common import by_batches, documents, drop_rows, pick_rows, stored, text_key
 from candlewick.llm.components import components
 
 FRAGMENTS = 4
@@ -295,10 +295,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 1
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     sets = measured.where("kind = 0 AND size > 0").select("row.doc_id", "row.text_key", "size", "node")
     one = sets.join(members, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key")).alias("r"))
-    one = one.select(F.col("r.doc_id").alias("_id"), F.col("r.text_key").alias("_key"), "node")
-    chosen = docs.select("doc_id", "text").join(
-        one, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))).select("text", "node")
-    parts = by_batches(chosen, _fragments(rule), "node bigint, size bigint, fragment int, shingles array<bigint>")
+    chosen = pick_rows(docs.select("doc_id", "text"), stored(one.select("r.doc_id", "r.text_key", "node"), "family-texts"))
+    parts = by_batches(chosen.select("text", "node"), _fragments(rule), "node bigint, size bigint, fragment int, shingles array<bigint>")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     tasks = parts.join(members.join(sizes, "component"), "node").withColumn("block", block) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
-from candlewick.llm.common import by_batches, documents, stored, text_key, whole_text
+from candlewick.llm.common import by_batches, documents, pick_rows, stored, text_key, whole_text
 
 PIECE = 128
 #: Stretches that one task may expect; anchors that occur more often are split by distance.
@@ -226,12 +226,11 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         .select("doc.row", "doc.doc_id", "doc.text_key", "copies", F.col("a.keys").alias("key"), F.col("a.places").alias("place"))
     places = places.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("times > 1")
     wanted = stored(places.groupBy("row").agg(
-        F.first("doc_id").alias("_id"), F.first("text_key").alias("_key"), F.first("copies").alias("copies"),
+        F.first("doc_id").alias("doc_id"), F.first("text_key").alias("text_key"), F.first("copies").alias("copies"),
         F.collect_list("place").alias("places"),
         F.collect_list("times").alias("times")), "repeated-anchors")
-    chosen = stored(docs.select("doc_id", "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")))
-        .select("row", "text", "places", "times", "copies"), "texts-with-repeats")
+    chosen = stored(pick_rows(docs.select("doc_id", "text"), wanted)
+                    .select("row", "text", "places", "times", "copies"), "texts-with-repeats")
     stretches = by_batches(chosen.drop("copies"), _stretches(length), "key bigint, row bigint, start int, stretch binary")
     total = wanted.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
