@@ -28,7 +28,7 @@ from candlewick.llm.common import by_batches, documents, drop_rows, pick_rows, s
 from candlewick.llm.components import components
 
 FRAGMENTS = 4
-BLOCK = 256
+BLOCK = 512
 _SECOND = np.uint64(0xA0761D6478BD642F)
 
 
@@ -71,7 +71,7 @@ def set_nodes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.nd
 class _Frequent:
     """Shingles seen in several texts of one task, counted over stretches of bounded length."""
 
-    def __init__(self, least: int = 3, stretch: int = 1 << 21):
+    def __init__(self, least: int = 2, stretch: int = 1 << 21):
         self.least, self.stretch, self.parts, self.size = least, stretch, [], 0
         self.found: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -270,7 +270,7 @@ def _compare(rule: Rule):
     return run
 
 
-def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 100_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 400_000) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text; other columns are ignored): doc_id, text_key,
     n_shingles, component_id (smallest doc_id reachable by links), n_links (different texts
     linked with this one), component (a number for the same group; null without words).
