@@ -10,6 +10,7 @@ is reported as a row instead of stopping the other symbols.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -105,20 +106,20 @@ Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 
 
 def crawl_slice(fetch: Fetch, symbol: str, interval: str, slice_no: int, start: int, end: int,
-                limit: int = 1000, pause_seconds: float = 0.0,
-                max_pages: int = 10_000) -> Iterator[tuple]:
+                limit: int = 1000, pause_seconds: float = 0.0) -> Iterator[tuple]:
     """Cursor paging over one slice: one output tuple per request (PAGE_SCHEMA order).
 
     Pages from ``start`` until a short page, an empty page, a non-200 status or ``end``; the
     next cursor is the last open time + 1. ``pause_seconds`` throttles requests. An exception
-    ends the slice with one row carrying ``error`` instead of failing the task.
+    ends the slice with one row carrying ``error`` instead of failing the task, and so does a
+    page that does not move the cursor forward.
     """
     import json
     import time
 
     cursor, page = int(start), 0
     try:
-        while cursor < int(end) and page < max_pages:
+        while cursor < int(end):
             if page and pause_seconds:
                 time.sleep(pause_seconds)
             status, body = fetch(symbol, interval, cursor, int(end), limit)
@@ -128,8 +129,10 @@ def crawl_slice(fetch: Fetch, symbol: str, interval: str, slice_no: int, start:
             rows = json.loads(body) if body else []
             if not rows or len(rows) < limit:
                 return
-            cursor = int(rows[-1][0]) + 1
             page += 1
+            if int(rows[-1][0]) < cursor:
+                raise ValueError(f"the page at {cursor} does not move the cursor")
+            cursor = int(rows[-1][0]) + 1
     except Exception as exc:  # one failed slice is reported, the rest go on
         yield (symbol, interval, slice_no, page, cursor, None, None,
                f"{type(exc).__name__}: {exc}")
@@ -151,11 +154,11 @@ def crawl_slices(slices: DataFrame, fetch: Fetch, limit: int = 1000,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for s in pdf.itertuples(index=False):
-                out.extend(crawl_slice(fetch, s.symbol, s.interval, s.slice_no, s.slice_start,
-                                       s.slice_end, limit, pause_seconds))
-            yield pd.DataFrame(out, columns=columns)
+                pages = crawl_slice(fetch, s.symbol, s.interval, s.slice_no, s.slice_start,
+                                    s.slice_end, limit, pause_seconds)
+                while some := list(islice(pages, 50)):     # page bodies are long
+                    yield pd.DataFrame(some, columns=columns)
 
     ship_package(slices.sparkSession)
     spread = slices.repartition(max_parallel, "symbol", "slice_no")

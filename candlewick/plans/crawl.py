@@ -9,7 +9,7 @@ from candlewick.functions.columns import epoch_ms
 from candlewick.operators import backfill as B
 from candlewick.plans.common import table, write_or_return
 from candlewick.sources import kline_pages as KP
-from candlewick.sources.sinks import write_history
+from candlewick.sources.sinks import read_history, write_history
 
 
 def crawl_history_backfill(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -24,7 +24,7 @@ def crawl_history_backfill(spark: SparkSession, data_dir: str, output: str | Non
     if output is None:
         return rows
     write_history(rows, output)
-    return spark.read.parquet(output)
+    return read_history(rows, output)
 
 
 def kline_page_quarantine(spark: SparkSession, data_dir: str,

@@ -9,7 +9,7 @@ from candlewick.operators import history as H
 from candlewick.plans.common import table, write_or_return
 from candlewick.sources import history_files as HF
 from candlewick.sources import kline_pages as KP
-from candlewick.sources.sinks import write_history
+from candlewick.sources.sinks import read_history, write_history
 
 
 def history_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def merge_history_klines(spark: SparkSession, data_dir: str,
     if output is None:
         return merged
     write_history(merged, output, replace_all=True)
-    return spark.read.parquet(output)
+    return read_history(merged, output)
 
 
 def overwrite_history_partitions(spark: SparkSession, data_dir: str,
@@ -83,7 +83,7 @@ def overwrite_history_partitions(spark: SparkSession, data_dir: str,
         return result
     write_history(klines, output, replace_all=True)
     write_history(new.select(*KP.HISTORY_COLUMNS), output)
-    return spark.read.parquet(output)
+    return read_history(klines, output)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

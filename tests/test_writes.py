@@ -42,3 +42,18 @@ def test_tables_written_and_rerun_unchanged(spark, sf_mid, tmp_path):
         a = norm(job(spark, sf_mid, output=out).collect())
         b = norm(job(spark, sf_mid, output=out).collect())
         assert a == b and len(a) == job(spark, sf_mid).count()
+
+
+def test_daily_history_keeps_its_interval(spark, tmp_path):
+    from candlewick.sources.sinks import read_history, write_history
+    rows = spark.createDataFrame([(1.5, "ARX/USDQ", "1d")], "close double, symbol string, interval string")
+    write_history(rows, str(tmp_path / "h"))
+    assert read_history(rows, str(tmp_path / "h")).collect() == rows.collect()
+
+
+def test_crawl_has_no_page_limit_and_reports_a_stuck_cursor():
+    from candlewick.operators.backfill import crawl_slice
+    pages = list(crawl_slice(lambda s, i, start, end, n: (200, f"[[{start}]]"), "A", "1m", 0, 0, 10_050, limit=1))
+    assert len(pages) == 10_050 and pages[-1][-1] is None
+    stuck = list(crawl_slice(lambda s, i, start, end, n: (200, "[[3]]"), "A", "1m", 0, 0, 99, limit=1))
+    assert len(stuck) == 3 and "cursor" in stuck[-1][-1]
