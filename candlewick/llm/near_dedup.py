@@ -8,9 +8,12 @@ global order of all shingles is cut into fragments:
    at least has the same content in both. Each set sends hashes of just enough fragments to be
    sure of a meeting. Shingles found to be frequent come last in the order, so passages that
    many texts share bring no strangers together. Sets that meet form families.
-3. Inside a family, overlaps are counted fragment by fragment and summed per pair. Families are
-   cut into blocks of bounded size, and every pair of blocks is a task of its own. Only the
-   links that hold a component together leave the task, never all pairs.
+3. Families are first split by outline: how many shingles fall into each of a few hundred cells.
+   Two sets differ in at least as many shingles as their outlines do, so a difference too large
+   for a link rules the pair out for certain, at a small part of the cost of its shingles.
+4. Inside what is left of a family, overlaps are counted fragment by fragment and summed per
+   pair. Families are cut into blocks of bounded size, and every pair of blocks is a task of its
+   own. Only the links that hold a component together leave the task, never all pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from candlewick.llm.components import components
 
 FRAGMENTS = 4
 BLOCK = 512
+CELLS = 256
 _SECOND = np.uint64(0xA0761D6478BD642F)
 
 
@@ -68,6 +72,14 @@ def set_nodes(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.nd
     return nodes.view(np.int64)
 
 
+def outlines(hashes: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    """For each text, how many of its shingles fall into each cell (255 for more), one byte each."""
+    cell = owner * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64)
+    counts = np.minimum(np.bincount(cell, minlength=texts * CELLS), 255).astype(np.uint8)
+    ends = np.arange(texts + 1, dtype=np.int32) * CELLS
+    return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+
+
 class _Frequent:
     """Shingles seen in several texts of one task, counted over stretches of bounded length."""
 
@@ -89,9 +101,9 @@ class _Frequent:
 
 
 def _measure(rule: Rule):
-    """Sizes and nodes of all texts, then the frequent shingles of the task (kind 1)."""
+    """Sizes, nodes and outlines of all texts, then the frequent shingles of the task (kind 1)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "size", "node", "kind"]
+        names = ["row", "size", "node", "kind", "outline"]
         frequent, row_type = _Frequent(), None
         for batch in batches:
             row_type = batch.column(0).type
@@ -100,12 +112,14 @@ def _measure(rule: Rule):
                 frequent.add(hashes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:row + len(sizes)], pa.array(sizes),
-                     pa.array(set_nodes(hashes, owner, sizes)), pa.array(np.zeros(len(sizes), np.int8))], names)
+                     pa.array(set_nodes(hashes, owner, sizes)), pa.array(np.zeros(len(sizes), np.int8)),
+                     outlines(hashes, owner, len(sizes))], names)
         frequent.close()
         for hashes, times in frequent.found:
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(hashes), row_type), pa.array(times.astype(np.int64)),
-                 pa.array(hashes.view(np.int64)), pa.array(np.ones(len(hashes), np.int8))], names)
+                 pa.array(hashes.view(np.int64)), pa.array(np.ones(len(hashes), np.int8)),
+                 pa.nulls(len(hashes), pa.binary())], names)
     return run
 
 
@@ -162,6 +176,35 @@ def _send_keys(rule: Rule, frequent):
     return run
 
 
+def lowest_reachable(near: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each node, the smallest one it is connected to by the pairs marked in ``near``."""
+    label, none = nodes.copy(), np.iinfo(np.int64).max
+    while True:
+        new = np.minimum(label, np.where(near, label[None], none).min(axis=1, initial=none))
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _alike(rule: Rule):
+    """Connections between the texts of a pair of blocks whose outlines allow a link."""
+    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by("size")
+        node, size, block = (group[c].to_numpy() for c in ("node", "size", "block"))
+        outline = np.frombuffer(b"".join(group["outline"].to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+        near = np.zeros((len(node),) * 2, dtype=bool)
+        ends = np.searchsorted(size, size * 100 // rule.percent, side="right")
+        for k, end in enumerate(ends):      # larger texts cannot be linked with this one
+            others = np.arange(k + 1, end)
+            if key[1] != key[2]:            # pairs inside a block belong to the block's own task
+                others = others[block[others] != block[k]]
+            least = np.abs(outline[others] - outline[k]).sum(axis=1, dtype=np.int64)
+            near[k, others] = least * (100 + rule.percent) <= (100 - rule.percent) * (size[others] + size[k])
+        near |= near.T
+        return pa.table({"a": node, "b": lowest_reachable(near, node)}).filter(pa.array(near.any(axis=1)))
+    return run
+
+
 def _fragments(rule: Rule):
     """The shingles of each text, one row per fragment of the global order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,13 +262,7 @@ class _Overlaps:
             near &= np.array(self.side)[:, None] != np.array(self.side)[None]
         np.fill_diagonal(near, False)
         nodes = np.array(list(self.place))
-        label = nodes.copy()
-        while True:
-            reach = np.where(near, label[None], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-            new = np.minimum(label, reach)
-            if (new == label).all():
-                break
-            label = new
+        label = lowest_reachable(near, nodes)
         linked = near.any(axis=1)
         return nodes[linked].tolist(), label[linked].tolist(), near.sum(axis=1)[linked].tolist()
 
@@ -270,6 +307,21 @@ def _compare(rule: Rule):
     return run
 
 
+def _members(families: DataFrame) -> DataFrame:
+    """(node, component) for every text of a family, the one that names it included."""
+    return families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _in_block_pairs(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` (by node) with family and block, once for each pair (low, high) of blocks they belong to."""
+    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    return rows.join(members.join(sizes, "component"), "node") \
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \
+        .select(F.col("component").alias("family"), F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"), "block", *rows.columns)
+
+
 def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 400_000) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text; other columns are ignored): doc_id, text_key,
     n_shingles, component_id (smallest doc_id reachable by links), n_links (different texts
@@ -282,7 +334,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 4
     spark = docs.sparkSession
     texts = docs.select(F.struct("doc_id", text_key().alias("text_key")).alias("row"), "text")
     kind = texts.schema["row"].dataType.simpleString()
-    measured = stored(by_batches(texts, _measure(rule), f"row {kind}, size bigint, node bigint, kind tinyint"), "shingle-sets")
+    measured = stored(by_batches(texts, _measure(rule), f"row {kind}, size bigint, node bigint, kind tinyint, outline binary"),
+                      "shingle-sets")
     common = measured.where("kind = 1").groupBy("node").agg(F.sum("size").alias("times")) \
         .orderBy(F.desc("times"), "node").limit(most_frequent).select("node").toArrow()["node"].to_numpy()
     frequent = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
@@ -291,18 +344,18 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 4
     met = keys.withColumn("first", F.min("node").over(Window.partitionBy("key"))).where("node <> first")
     families = stored(components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))), "families")
 
-    members = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    order = ["family", "low", "high"]
+    members = _members(families)
+    outline = measured.where("kind = 0 AND size > 0").join(members, "node", "left_semi") \
+        .groupBy("node").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
+    alike = _in_block_pairs(outline, members).groupBy(*order).applyInArrow(_alike(rule), "a bigint, b bigint")
+    members = _members(stored(components(alike), "close-families"))
+
     sets = measured.where("kind = 0 AND size > 0").select("row.doc_id", "row.text_key", "size", "node")
-    one = sets.join(members, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_key")).alias("r"))
+    one = sets.join(members, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("r"))
     chosen = pick_rows(docs.select("doc_id", "text"), stored(one.select("r.doc_id", "r.text_key", "node"), "family-texts"))
     parts = by_batches(chosen.select("text", "node"), _fragments(rule), "node bigint, size bigint, fragment int, shingles array<bigint>")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tasks = parts.join(members.join(sizes, "component"), "node").withColumn("block", block) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \
-        .select(F.col("component").alias("family"), F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"), "fragment", "node", "size", "block", "shingles")
-    order = ["family", "low", "high"]
+    tasks = _in_block_pairs(parts, members)
     links = stored(by_batches(tasks.repartition(*order).sortWithinPartitions(*order, "fragment"), _compare(rule),
                               "a bigint, b bigint, links bigint"), "links")
 
