@@ -206,19 +206,20 @@ def _alike(rule: Rule):
 
 
 def _fragments(rule: Rule):
-    """The shingles of each text, one row per fragment of the global order."""
+    """The shingles of each text, one row per fragment of the global order, with its node and family."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node = batch.column(1).to_numpy()
-            for row, data, offsets in T.slices(batch.column(0)):
+            node, component, blocks = (batch.column(c).to_numpy() for c in ("node", "component", "blocks"))
+            for row, data, offsets in T.slices(batch.column("text")):
                 hashes, owner, sizes = shingle_sets(data, offsets, rule.words)
                 part = owner * FRAGMENTS + (hashes >> np.uint64(62)).astype(np.int64) % FRAGMENTS
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=len(sizes) * FRAGMENTS))])
+                own = [x[row:row + len(sizes)] for x in (node, component, blocks)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(node[row:row + len(sizes)], FRAGMENTS)), pa.array(np.repeat(sizes, FRAGMENTS)),
+                    [*(pa.array(np.repeat(x, FRAGMENTS)) for x in (*own, sizes)),
                      pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(sizes))),
                      pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                    ["node", "size", "fragment", "shingles"])
+                    ["node", "component", "blocks", "size", "fragment", "shingles"])
     return run
 
 
@@ -312,14 +313,18 @@ def _members(families: DataFrame) -> DataFrame:
     return families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
 
-def _in_block_pairs(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``rows`` (by node) with family and block, once for each pair (low, high) of blocks they belong to."""
+def _placed(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``rows`` (by node) that belong to a family, with its component and number of blocks."""
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    return rows.join(members.join(sizes, "component"), "node") \
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))) \
+    return rows.join(members.join(sizes, "component"), "node")
+
+
+def _in_block_pairs(placed: DataFrame) -> DataFrame:
+    """Each row with its family and block, once for each pair (low, high) of blocks it belongs to."""
+    return placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \
-        .select(F.col("component").alias("family"), F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"), "block", *rows.columns)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}) \
+        .withColumnRenamed("component", "family").drop("blocks", "other")
 
 
 def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 400_000) -> DataFrame:
@@ -348,14 +353,15 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 4
     members = _members(families)
     outline = measured.where("kind = 0 AND size > 0").join(members, "node", "left_semi") \
         .groupBy("node").agg(F.first("size").alias("size"), F.first("outline").alias("outline"))
-    alike = _in_block_pairs(outline, members).groupBy(*order).applyInArrow(_alike(rule), "a bigint, b bigint")
+    alike = _in_block_pairs(_placed(outline, members)).groupBy(*order).applyInArrow(_alike(rule), "a bigint, b bigint")
     members = _members(stored(components(alike), "close-families"))
 
     sets = measured.where("kind = 0 AND size > 0").select("row.doc_id", "row.text_key", "size", "node")
     one = sets.join(members, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("r"))
-    chosen = pick_rows(docs.select("doc_id", "text"), stored(one.select("r.doc_id", "r.text_key", "node"), "family-texts"))
-    parts = by_batches(chosen.select("text", "node"), _fragments(rule), "node bigint, size bigint, fragment int, shingles array<bigint>")
-    tasks = _in_block_pairs(parts, members)
+    one = stored(_placed(one, members).select("r.doc_id", "r.text_key", "node", "component", "blocks"), "family-texts")
+    chosen = pick_rows(docs.select("doc_id", "text"), one).drop("doc_id")
+    tasks = _in_block_pairs(by_batches(chosen, _fragments(rule), "node bigint, component bigint, blocks bigint, "
+                                       "size bigint, fragment int, shingles array<bigint>"))
     links = stored(by_batches(tasks.repartition(*order).sortWithinPartitions(*order, "fragment"), _compare(rule),
                               "a bigint, b bigint, links bigint"), "links")
 
