@@ -49,9 +49,10 @@ class Rule:
             ends.append(max(ends[-1] + 1, int(np.ceil(ends[-1] * ratio))))
         return np.array(ends + [int(ends[-1] * ratio) + 1, int(ends[-1] * ratio ** 2) + 2])
 
-    def differences(self, size: np.ndarray) -> np.ndarray:
-        """The most shingles in which linked sets of at most this size differ."""
-        return (100 - self.percent) * 2 * size // (100 + self.percent)
+    def differences(self, size: np.ndarray, largest: np.ndarray) -> np.ndarray:
+        """The most shingles in which a set of this size differs from a linked one of at most ``largest``."""
+        other = np.minimum(largest, 100 * size // self.percent)
+        return (100 - self.percent) * (size + other) // (100 + self.percent)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,7 +130,8 @@ def fragment_keys(rule: Rule, hashes: np.ndarray, owner: np.ndarray, sizes: np.n
 
     ``late`` marks frequent shingles. ``above`` gives the keys a set needs to meet larger ones of
     the next size class. With h possible differences the first h + 1 non-empty fragments are
-    enough: one of them has no difference, and it is among the first h + 1 of the other set too.
+    enough: before the first one without a difference, each non-empty one holds a difference. So a
+    set counts h by its own size and the largest it can be linked with, not by the whole class.
     """
     ends = rule.bounds(int(sizes.max(initial=1)))
     size_class = np.searchsorted(ends, np.maximum(sizes, 1), side="right") - 1 + above
@@ -138,8 +140,9 @@ def fragment_keys(rule: Rule, hashes: np.ndarray, owner: np.ndarray, sizes: np.n
         hashes, owner, late = hashes[keep], owner[keep], late[keep]
     if not len(hashes):
         return hashes, owner
-    most = rule.differences(ends[size_class + 1] - 1)
-    cells = (most + 13 + np.ceil(3 * np.sqrt(most + 1))).astype(np.int64)
+    largest = ends[size_class + 1] - 1
+    most, in_class = rule.differences(sizes, largest), rule.differences(largest, largest)
+    cells = (in_class + 13 + np.ceil(3 * np.sqrt(in_class + 1))).astype(np.int64)
     cell = ((hashes >> np.uint64(32)).astype(np.int64) * cells[owner] >> 32) + late * cells[owner]
     place = owner * (2 * int(cells.max()) + 2) + cell
     order = np.argsort(place, kind="stable")
