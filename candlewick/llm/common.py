@@ -24,9 +24,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def by_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the executors' Python workers."""
+    """``mapInArrow`` with this package available to the executors' Python workers, which give
+    the memory of finished batches back to the system instead of keeping it for later tasks."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in function(_releasing(batches)):
+            yield result
+        pa.default_memory_pool().release_unused()
+    return df.mapInArrow(run, schema)
+
+
+def _releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
 
 
 def whole_text(column: str | Column = "text") -> Column:
