@@ -95,3 +95,16 @@ def parse_number(text: Column) -> Column:
 def bucket_start_ms(ms: Column, width_ms: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_ms`` holding ``ms`` (floor for negatives)."""
     return (F.floor(ms / F.lit(width_ms)) * F.lit(width_ms)).cast("bigint")
+
+
+def parse_one_json(text: Column, kind: str) -> Column:
+    """``text`` read as exactly one JSON value of the SQL type ``kind``; null when anything
+    follows the value or names are in single quotes.
+
+    Spark stops reading after the first value. So the text is read as the first element of an
+    array with a closing null, which only arrives when the value was all there is.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>",
+                        {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parts), lambda p: F.size(p) == 2)
+    return F.get(F.get(whole, 0), 0)

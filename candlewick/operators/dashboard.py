@@ -125,21 +125,16 @@ def newest_per_symbol(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per non-null symbol: its row count and the newest row's ``columns``.
 
     Newest is the greatest ingest_ts, then greatest timestamp_ms (nulls lowest), then the
-    smallest doc_id. Two partial aggregations and a join with a one-row-per-symbol table, so
-    a busy symbol is reduced on the map side rather than sorted in one task.
+    smallest doc_id. One aggregate, combined before the shuffle, does for stored tables and
+    streams alike.
     """
-    rows = df.where(F.col("symbol").isNotNull())
-    best = rows.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.struct("ingest_ts", "timestamp_ms")).alias("_best"))
-    best = best.select(F.col("symbol").alias("_sym"), "rows",
-                       F.col("_best.ingest_ts").alias("_its"),
-                       F.col("_best.timestamp_ms").alias("_tms"))
-    cond = (rows["symbol"] == best["_sym"]) & rows["ingest_ts"].eqNullSafe(best["_its"]) \
-        & rows["timestamp_ms"].eqNullSafe(best["_tms"])
     other = [c for c in columns if c not in ("symbol", "doc_id")]
-    newest = rows.join(best, cond, "inner").groupBy("symbol", "rows").agg(
-        F.min(F.struct("doc_id", *other)).alias("_n"))
+    last = F.lit(2 ** 63 - 1)
+    # Flipping all bits reverses the order of integers, so the newest row is the minimum.
+    order = [F.coalesce(F.bitwise_not(F.unix_micros("ingest_ts")), last).alias("_ingest"),
+             F.coalesce(F.bitwise_not("timestamp_ms"), last).alias("_time")]
+    newest = df.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(F.struct(*order, "doc_id", *other)).alias("_n"))
     return newest.select("symbol", "rows", *[F.col(f"_n.{c}").alias(c)
                                              for c in ["doc_id", *other]])
 
@@ -147,11 +142,8 @@ def newest_per_symbol(df: DataFrame, columns: list[str]) -> DataFrame:
 def latest_per_symbol(df: DataFrame, size: int = 50) -> DataFrame:
     """The newest row of each of the ``size`` most frequent symbols (ties by symbol), newest
     first: ``pos`` orders by ingest_ts desc (nulls last), timestamp_ms desc, symbol."""
-    counts = df.where(F.col("symbol").isNotNull()).groupBy("symbol") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    chosen = counts.orderBy(F.desc("_n"), F.asc("symbol")).limit(size).select("symbol")
-    rows = df.join(F.broadcast(chosen), "symbol", "left_semi")
-    newest = newest_per_symbol(rows, ["doc_id", *QUOTE_COLUMNS, "timestamp_ms"])
+    newest = newest_per_symbol(df, ["doc_id", *QUOTE_COLUMNS, "timestamp_ms"]) \
+        .orderBy(F.desc("rows"), F.asc("symbol")).limit(size)
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("ingest_ts").desc_nulls_last(),
                                              F.col("timestamp_ms").desc_nulls_last(),
                                              F.col("symbol").asc())

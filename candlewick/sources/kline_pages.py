@@ -1,9 +1,9 @@
 """Raw responses of the exchange's candle API (one row per HTTP request).
 
 A page is usable when its status is 200 and its body is a JSON array whose elements are all
-arrays; each element is one candle of 12 positional values. Bodies are parsed once with
-``from_json`` into ``array<array<string>>`` (numbers arrive as their text), which is null for
-anything that is not such an array.
+arrays; each element is one candle of 12 positional values. Bodies are parsed once into
+``array<array<string>>`` (numbers arrive as their text), which is null for anything that is not
+such an array and nothing else.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import iso_utc_text, parse_number
+from candlewick.functions.columns import iso_utc_text, parse_number, parse_one_json
 
 HISTORY_COLUMNS = ["symbol", "interval", "open_time", "open", "high", "low", "close", "volume",
                    "close_time", "quote_asset_volume", "num_trades", "taker_buy_base",
@@ -22,7 +22,7 @@ _DOUBLE_POSITIONS = {"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5,
 
 
 def parsed_body(body: Column) -> Column:
-    return F.from_json(body, "array<array<string>>")
+    return parse_one_json(body, "array<array<string>>")
 
 
 def with_usable(pages: DataFrame) -> DataFrame:

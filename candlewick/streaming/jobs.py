@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from candlewick.functions.columns import bucket_start_ms, epoch_ms, parse_duration_ms
 from candlewick.operators import grading as G
 from candlewick.operators import model as M
+from candlewick.operators.dashboard import newest_per_symbol
 from candlewick.session import ship_package
 from candlewick.sources import tick_messages as TM
 from candlewick.streaming import state as S
@@ -93,10 +94,14 @@ def with_tick_features(ticks: DataFrame) -> DataFrame:
 
 def score(ticks: DataFrame, model: PipelineModel) -> DataFrame:
     """Label each parsed tick with the model: UNKNOWN / ERROR for missing / infinite inputs,
-    else UP or DOWN. With a rolling-feature model, ticks get their features first."""
+    else UP or DOWN. With a rolling-feature model, ticks get their features first; those
+    without a symbol or candle time have none and are UNKNOWN."""
     feats = M.model_features(model)
     if not set(feats) <= set(M.OHLC_FEATURES):
-        ticks = with_tick_features(ticks)
+        unplaced = ticks.where(F.col("symbol").isNull() | F.col("timestamp_ms").isNull()) \
+            .select(*_PARSED_SCHEMA.names,
+                    *[F.lit(None).cast("double").alias(c) for c in M.ROLLING_FEATURES])
+        ticks = with_tick_features(ticks).unionByName(unplaced)
     return M.direction_label(ticks, model).select(*SCORED_COLUMNS)
 
 
@@ -219,9 +224,8 @@ def read_label_series(spark: SparkSession, serving_path: str) -> DataFrame:
     return best.select("bucket_ms", "prediction", F.col("count").cast("bigint").alias("count"))
 
 
-_LATEST_SCHEMA = ("symbol string, rows bigint, doc_id string, ingest_us bigint, "
-                  "timestamp_ms bigint, exchange string, open double, high double, low double, "
-                  "close double, volume double, prediction string")
+_LATEST_COLUMNS = ["doc_id", "ingest_ts", "timestamp_ms", "exchange", "open", "high", "low",
+                   "close", "volume", "prediction"]
 
 
 def latest_quote_stream(predictions: DataFrame, serving_path: str, checkpoint: str,
@@ -229,12 +233,7 @@ def latest_quote_stream(predictions: DataFrame, serving_path: str, checkpoint: s
     """The newest prediction and row count per symbol, kept in a changelog table: each
     micro-batch appends the symbols it changed under its batch id; readers take the row of
     the greatest batch id per symbol (``read_latest_quotes``)."""
-    ship_package(predictions.sparkSession)
-    rows = predictions.where(F.col("symbol").isNotNull()).select(
-        "symbol", "doc_id", F.unix_micros("ingest_ts").alias("ingest_us"), "timestamp_ms",
-        "exchange", "open", "high", "low", "close", "volume", "prediction")
-    latest = rows.groupBy("symbol").applyInPandasWithState(
-        S.latest_quote, _LATEST_SCHEMA, S.LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
+    latest = newest_per_symbol(predictions, _LATEST_COLUMNS)
 
     def publish(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
@@ -248,13 +247,9 @@ def latest_quote_stream(predictions: DataFrame, serving_path: str, checkpoint: s
 
 def read_latest_quotes(spark: SparkSession, serving_path: str) -> DataFrame:
     log = spark.read.parquet(serving_path)
-    cols = ["rows", "doc_id", "ingest_us", "timestamp_ms", "exchange", "open", "high", "low",
-            "close", "volume", "prediction"]
-    best = log.groupBy("symbol").agg(F.max(F.struct("batch_id", *cols)).alias("b"))
-    return best.select("symbol", "b.rows", "b.doc_id",
-                       F.timestamp_micros("b.ingest_us").alias("ingest_ts"), "b.timestamp_ms",
-                       "b.exchange", "b.open", "b.high", "b.low", "b.close", "b.volume",
-                       "b.prediction")
+    newest = log.groupBy("symbol").agg(
+        F.max_by(F.struct("rows", *_LATEST_COLUMNS), "batch_id").alias("_n"))
+    return newest.select("symbol", "_n.*")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None = None):

@@ -20,9 +20,6 @@ RETURN_MEMORY = 9
 
 FEATURE_STATE = "closes array<double>, returns array<double>, last_filled double, seen bigint"
 GRADE_STATE = "closes array<double>, predictions array<string>"
-LATEST_STATE = ("rows bigint, doc_id string, ingest_us bigint, timestamp_ms bigint, "
-                "exchange string, open double, high double, low double, close double, "
-                "volume double, prediction string")
 
 
 def _concat(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -125,33 +122,3 @@ def make_grader(mode: str, horizon: int):
                                           "correct"])
 
     return grade
-
-
-def latest_quote(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Row count and newest row (greatest ingest time, then candle time, nulls lowest; then
-    smallest doc_id) of one symbol, carried across micro-batches."""
-    pdf = _concat(chunks)
-    if pdf.empty:
-        return
-    cols = ["rows", "doc_id", "ingest_us", "timestamp_ms", "exchange", "open", "high", "low",
-            "close", "volume", "prediction"]
-    cand = pdf[cols[1:]].copy()
-    rows = int(len(pdf))
-    if state.exists:
-        prev = dict(zip(cols, state.get))
-        rows += int(prev["rows"])
-        cand = pd.concat([cand, pd.DataFrame([{c: prev[c] for c in cols[1:]}])],
-                         ignore_index=True)
-    lowest = np.iinfo(np.int64).min
-    order = cand.assign(_i=cand["ingest_us"].fillna(lowest).astype("int64"),
-                        _t=cand["timestamp_ms"].fillna(lowest).astype("int64"))
-    best = order.sort_values(["_i", "_t", "doc_id"], ascending=[False, False, True]).iloc[0]
-
-    def clean(v):
-        return None if v is None or (isinstance(v, float) and np.isnan(v)) else v
-
-    record = [rows] + [clean(best[c]) for c in cols[1:]]
-    for i in (2, 3):
-        record[i] = None if record[i] is None else int(record[i])
-    state.update(tuple(record))
-    yield pd.DataFrame([[key[0], *record]], columns=["symbol", *cols])

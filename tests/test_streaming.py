@@ -160,8 +160,10 @@ def test_score_stream_with_rolling_feature_model(spark, ticks_in_order, sf_mid,
     parsed = TM.parse_ticks(raw).where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull())
     feats = R.rolling_features(parsed, R.tick_order(), bucket_ms=60_000)
     want = M.direction_label(feats, model).select(*J.SCORED_COLUMNS).collect()
-    approx_rows([tuple(r) for r in got], [tuple(r) for r in want])
-    assert {"UNKNOWN", "UP", "DOWN"} & {r.prediction for r in got} >= {"UNKNOWN"}
+    assert len(got) == raw.count()
+    unplaced = [r for r in got if r.symbol is None or r.timestamp_ms is None]
+    assert unplaced and {r.prediction for r in unplaced} == {"UNKNOWN"}
+    approx_rows([tuple(r) for r in got if r not in unplaced], [tuple(r) for r in want])
 
 
 def test_document_writer_is_idempotent(spark, sf_mid, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import ISO_INSTANT_RE
 from candlewick.plans import crawl as PC
 from candlewick.plans import ticks as PT
+from candlewick.sources import kline_pages as KP
 from candlewick.sources import tick_messages as TM
 from tests.oracle import compare_with_sql
 
@@ -192,3 +193,29 @@ def test_tick_candles_match_python(spark, folder):
     for k, (_, prices, n) in best.items():
         g = got[k]
         assert (g.open, g.high, g.low, g.close, g.volume) == tuple(prices) and g.n_ticks == n
+
+
+def test_only_one_whole_json_object_counts(spark):
+    """Made-up messages: text after the object, several objects, single quotes, nested fields."""
+    good = '{"symbol": "A/B", "timestamp_ms": 5, "close": 1.5%s}'
+    values = {
+        1: good % "", 2: good % "" + " trailing", 3: good % "" + good % "", 4: good % "" + "," + good % "",
+        5: (good % "").replace('"', "'"), 6: good % ', "note": {"close": "abc", "open": "Infinity"}',
+        7: good % "" + "] x", 8: "[" + good % "" + "]", 9: good % ', "open": "Infinity", "high": Infinity',
+    }
+    rows = spark.createDataFrame([("t", 0, k, None, v.encode()) for k, v in values.items()],
+                                 "topic string, partition int, offset long, timestamp timestamp, value binary")
+    parsed = {r.offset: r for r in TM.parse_ticks(rows).collect()}
+    assert {k for k, r in parsed.items() if r.close == 1.5 and r.symbol == "A/B"} == {1, 6, 9}
+    assert all(parsed[k].symbol is None and parsed[k].close is None for k in (2, 3, 4, 5, 7, 8))
+    assert parsed[9].open is None and parsed[9].high == math.inf
+    reasons = {r.offset: r.reason for r in TM.quarantine(rows).collect()}
+    assert reasons == {**dict.fromkeys((2, 3, 4, 5, 7, 8), "not_json"), 9: "bad_type:open"}
+
+
+def test_only_one_whole_json_array_is_a_page(spark):
+    """Made-up response bodies."""
+    bodies = {"[[1]]": True, " [[1, 2], [3]] ": True, "[]": True, "[[1]] <html>": False, "[]garbage": False,
+              "[[1]][[2]]": False, "[1]": False, "[[1], null]": False, "{}": False, "": False}
+    pages = spark.createDataFrame([(200, b) for b in bodies], "status int, body string")
+    assert {r.body: r.usable for r in KP.with_usable(pages).collect()} == bodies
