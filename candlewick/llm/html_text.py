@@ -2,8 +2,10 @@
 
 Markup is stripped so that every block element starts a line. Text of menus, forms, adverts,
 comments and the like, and text of links, weighs nothing. The weight is summed over a sliding
-window of lines: where the sum surges from nothing the main text starts, where it dives back to
-nothing it ends. The text between these points is kept whole, short lines included.
+window of lines: where the sum surges from nothing a stretch of text starts, where it dives back
+to nothing it ends. A stretch is kept whole, short lines included. The heaviest one shows where the
+main text stands; article and main elements add to the weight, but a page that tells its story
+elsewhere is read there.
 """
 
 from __future__ import annotations
@@ -39,25 +41,27 @@ _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _WHITE = re.compile(r"\s+")
 
 
-def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """The text lines of a page with their weights (letters outside links; -1 in side elements)
-    and whether each line lies inside an article or main element."""
+def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
+    """The text lines of a page with their weights (letters outside links; -1 in side elements),
+    their letters in links, and whether each line lies inside an article or main element."""
     lines: list[str] = []
     weights: list[int] = []
+    linked: list[int] = []
     inside: list[bool] = []
     parts: list[str] = []
-    weight = 0
+    weight = in_links = 0
     stack: list[tuple[str, bool, bool]] = []    # element, aside, article
     aside = article = link = False
 
     def flush() -> None:
-        nonlocal parts, weight
+        nonlocal parts, weight, in_links
         text = _WHITE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             lines.append(text)
             weights.append(-1 if aside else max(weight, int(article)))
+            linked.append(in_links)
             inside.append(article)
-        parts, weight = [], 0
+        parts, weight, in_links = [], 0, 0
 
     at, end = 0, len(page)
     while at < end:
@@ -65,7 +69,9 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
         stop = m.start() if m else end
         if stop > at:
             parts.append(page[at:stop])
-            if not link:
+            if link:
+                in_links += stop - at
+            else:
                 weight += stop - at
         if not m:
             break
@@ -95,27 +101,36 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
         aside = aside or name in SIDE or name == "header" and not article or bool(named and ASIDE.search(named))
         article = article or name in ("article", "main")
     flush()
-    return lines, weights, inside
+    return lines, weights, linked, inside
 
 
-def main_text(page: str, window: int = 3) -> str:
-    """The article of one page; its lines are joined by one space."""
-    lines, weights, inside = lines_of(page)
-    w = np.array(weights, dtype=np.int64)
-    if marked := any(i and x > 0 for i, x in zip(inside, weights)):
-        w[~np.array(inside)] = -1
+def stretches(weights: np.ndarray, window: int) -> list[tuple[int, int]]:
+    """(first line, end) of the text between each surge of the window sums and the next dive."""
+    # Sums over each line and the ones after it: a surge is a rise from zero, a dive a fall to it.
+    sums = np.convolve(weights, np.ones(window, np.int64))[window - 1:]
+    turns = np.diff(np.concatenate([[0], (sums > 0).astype(np.int8), [0]]))
+    runs = zip(np.flatnonzero(turns == 1), np.flatnonzero(turns == -1))
+    return [tuple(a + np.flatnonzero(weights[a:b])[[0, -1]] + (0, 1)) for a, b in runs]
+
+
+def main_text(page: str, window: int = 3, extra: int = 2) -> str:
+    """The article of one page; its lines are joined by one space. Text in article and main
+    elements weighs ``extra`` times as much as other text."""
+    lines, weights, linked, inside = lines_of(page)
+    w, links, marked = np.array(weights, np.int64), np.array(linked, np.int64), np.array(inside, bool)
     side, w = w < 0, np.maximum(w, 0)
     if not w.any():
         return ""
-    # Sums over each line and the ones after it: a surge is a rise from zero, a dive a fall to it.
-    sums = np.convolve(w, np.ones(window, np.int64))[window - 1:]
-    up = np.diff(np.concatenate([[0], (sums > 0).astype(np.int8), [0]]))
-    runs = [(a, b, w[a:b].sum()) for a, b in zip(np.flatnonzero(up == 1), np.flatnonzero(up == -1))]
-    most = max(total for _, _, total in runs)
-    # Outside a marked article, stretches far lighter than the heaviest one are page furniture.
-    kept = [a + np.flatnonzero(w[a:b])[[0, -1]] + (0, 1) for a, b, total in runs
-            if marked or 5 * total >= most]
-    return " ".join(lines[i] for a, b in kept for i in range(a, b) if not side[i])
+    links[side] = 0
+    found = [(a, b, mark, factor * w[a:b][marked[a:b] == mark].sum(), links[a:b][marked[a:b] == mark].sum())
+             for mark, factor in ((True, extra), (False, 1)) for a, b in stretches(w * (marked == mark), window)]
+    _, _, main, most, _ = max(found, key=lambda s: s[3])
+    keep = np.zeros(len(lines), bool)
+    for a, b, mark, total, in_links in found:
+        # Lists of links are page furniture. So is light text beside a marked article.
+        if total == most or (mark if main else total >= in_links) or main and total >= in_links and 5 * total >= most:
+            keep[a:b] |= marked[a:b] == mark
+    return " ".join(lines[i] for i in np.flatnonzero(keep & ~side))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

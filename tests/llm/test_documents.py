@@ -89,6 +89,12 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<p>cut <b") == "cut <b"
 
 
+def test_main_text_beside_teaser_articles():
+    story = "The story stands in a plain element and is told at some length."
+    page = f"<article><a href=x>Teaser</a></article><article><a href=y>Other</a></article><div><p>{story}<p>{story}</div>"
+    assert html_text.main_text(page) == f"{story} {story}"
+
+
 def test_source_mix(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and all(r.taken <= 3 * r.size for r in rows)
