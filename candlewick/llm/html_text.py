@@ -30,11 +30,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
-#: Words in class, id or role attributes that mark text beside the article.
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|"
-                   r"footer|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
-                   r"related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-                   r"(?:$|[\s_-])", re.I)
+#: Names in class, id or role attributes that mark text beside the article, alone or joined with
+#: words for a place or a box. Any other word changes the sense: "has-sidebar", "comments-open".
+_ASIDE = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|"
+          r"navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
+          r"sponsor[a-z]*|subscribe|toolbar|widget)")
+_PLACE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|box|block|bar|list|area|section|"
+          r"wrap|wrapper|container|inner|links|posts|\d+)")
+ASIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.I)
+#: Elements that hold the article whatever their names say.
+WHOLE = frozenset("html body main article".split())
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
                      re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -50,15 +55,20 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
     inside: list[bool] = []
     parts: list[str] = []
     weight = in_links = 0
-    stack: list[tuple[str, bool, bool]] = []    # element, aside, article
-    aside = article = link = False
+    stack: list[tuple[str, int, bool]] = []     # element, aside, article
+    # Side elements: the one around it, whether its tag says so, letters and articles inside.
+    sides: list[list[int]] = [[0, 0, 0, 0]]     # the first stands for the page
+    owner: list[int] = []
+    aside, article, link = 0, False, False
 
     def flush() -> None:
         nonlocal parts, weight, in_links
         text = _WHITE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             lines.append(text)
-            weights.append(-1 if aside else max(weight, int(article)))
+            weights.append(max(weight, int(article)))
+            owner.append(aside)
+            sides[aside][2] += weight
             linked.append(in_links)
             inside.append(article)
         parts, weight, in_links = [], 0, 0
@@ -98,10 +108,23 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
             continue
         stack.append((name, aside, article))
         named = " ".join(next(filter(None, g), "") for g in _NAMED.findall(m[3]))
-        aside = aside or name in SIDE or name == "header" and not article or bool(named and ASIDE.search(named))
-        article = article or name in ("article", "main")
+        by_tag = name in SIDE and name != "form" or name == "header" and not article
+        if by_tag or name == "form" or name not in WHOLE and named and ASIDE.search(named):
+            sides.append([aside, int(by_tag), 0, 0])
+            aside = len(sides) - 1
+        if name in ("article", "main"):
+            sides[aside][3] += 1
+            article = True
     flush()
-    return lines, weights, linked, inside
+    for around, _, own, held in reversed(sides[1:]):
+        sides[around][2] += own
+        sides[around][3] += held
+    # A form or named element around most of the text and every article is the page's frame.
+    _, _, letters, articles = sides[0]
+    beside = [False]
+    for around, by_tag, own, held in sides[1:]:
+        beside.append(beside[around] or bool(by_tag) or 2 * own <= letters or held < articles)
+    return lines, [-1 if beside[k] else w for k, w in zip(owner, weights)], linked, inside
 
 
 def stretches(weights: np.ndarray, window: int) -> list[tuple[int, int]]:

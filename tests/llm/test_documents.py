@@ -95,6 +95,15 @@ def test_main_text_beside_teaser_articles():
     assert html_text.main_text(page) == f"{story} {story}"
 
 
+def test_main_text_under_names_that_only_mention_side_elements():
+    story = "The story is told at some length. " * 9
+    for page in ("<body class='has-sidebar'><p>{}", "<div class='no-comments'>{}</div>", "<form id=f><p>{}</form>",
+                 "<article class='comments-open'>{}</article>", "<div class='widget'><h1>{}</h1></div><p>Bye."):
+        assert story.strip() in html_text.main_text(page.format(story))
+    advert = "<div class='site-ad'><p>Buy<p>this<p>now</div>"
+    assert html_text.main_text(f"<p>{story}{advert}<p>The end.") == f"{story}The end."
+
+
 def test_source_mix(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count() and all(r.taken <= 3 * r.size for r in rows)
