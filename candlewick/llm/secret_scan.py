@@ -2,7 +2,7 @@
 
 A work list starts with the text itself. Each layer is scanned, then unwrapped: URL and Unicode
 escapes are decoded in place, base64 runs and compressed data inside them become layers of
-their own. New layers are scanned in turn until none is new; a layer whose content was seen
+their own, also when they are wrapped over lines or glued to other text. New layers are scanned in turn until none is new; a layer whose content was seen
 before is dropped, so data that unpacks to itself ends too. Every layer knows where its
 characters come from, and secrets are reported at their place in the original text.
 """
@@ -30,7 +30,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
 _ENCODED = re.compile(r"[a-z0-9+/][A-Z]|[0-9]")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A run goes on over line ends, real or written as \\n.
+_BREAK = r"(?:(?:\\r)?\\n|\r?\n)[ \t>]*"
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{20,}}(?:{_BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
+_SHORT_LINE = re.compile(rf"[A-Za-z0-9+/_-]+{_BREAK}\Z")
+_LINE = re.compile(rf"{_BREAK}|=+\Z")
+#: No secret, written openly or encoded once more, is shorter than this.
+_READABLE = re.compile(rb"[\t\n\r -~]{16}")
+#: How compressed data begins in base64.
+_PACKED_RUN = re.compile(r"H4sI|Qlpo|[/_]Td6WFo|e(?:A[E-H]|F[4-7]|J[w-z]|N[o-r])")
 #: Decompressed data is scanned in pieces of this many bytes, each with the end of the last.
 PIECE, OVERLAP = 1 << 20, 4096
 _PACKED = {b"\x1f\x8b": lambda: zlib.decompressobj(47), b"\x78\x01": lambda: zlib.decompressobj(47),
@@ -87,9 +95,9 @@ def _unescaped(text: str) -> tuple[str, Origin] | None:
     return "".join(parts), origin
 
 
-def _pieces(data: bytes) -> Iterator[str]:
+def _pieces(data: memoryview) -> Iterator[str]:
     """Decompressed text in overlapping pieces; what is damaged ends the text there."""
-    unpack = next((make() for magic, make in _PACKED.items() if data.startswith(magic)), None)
+    unpack = next((make() for magic, make in _PACKED.items() if data[:2] == magic), None)
     tail = b""
     try:
         while unpack and data is not None:
@@ -105,29 +113,47 @@ def _pieces(data: bytes) -> Iterator[str]:
 
 
 def _decoded(text: str) -> Iterator[tuple[str, Origin]]:
-    """The layers inside the base64 runs of ``text``."""
+    """The layers inside the base64 runs of ``text``.
+
+    Words, paths and lines of other text may be glued to a run, so it is decoded from each of its
+    first four characters: one of them is in step with the encoded data, wherever that starts.
+    """
     if not _ENCODED.search(text):
         return
     for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=")
-        if run[1:].islower() or len(run) % 4 == 1:
-            continue
-        try:
-            data = binascii.a2b_base64(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
         start, end = m.span()
-        if data[:2] in _PACKED:
-            for piece in _pieces(data):
-                yield piece, lambda a, b, s=start, e=end: (s, e)
-            continue
-        try:
-            plain = data.decode("utf-8")
-        except UnicodeDecodeError:
+        if before := _SHORT_LINE.search(text, max(0, start - 100), start):
+            start = before.start()
+        # The run without its line ends, and where each of its lines begins in both.
+        lines, new, old, size, last = [], [], [], 0, start
+        for gap in [*_LINE.finditer(text, start, end), None]:
+            lines.append(text[last:gap.start() if gap else end])
+            new.append(size)
+            old.append(last)
+            size, last = size + len(lines[-1]), gap.end() if gap else end
+        run = "".join(lines)
+        if run[1:].islower():
             continue
-        if all(c.isprintable() or c in "\t\r\n" for c in plain):
-            yield plain, lambda a, b, s=start, e=end, p=plain: (
-                s + len(p[:a].encode()) * 4 // 3, min(e, s - (-len(p[:b].encode()) * 4 // 3)))
+
+        def place(k: int, new: list[int] = new, old: list[int] = old) -> int:
+            line = bisect_right(new, k) - 1
+            return old[line] + k - new[line]
+
+        standard = run.replace("-", "+").replace("_", "/")
+        data = []
+        for skip in range(4):
+            part = standard[skip:len(run) - ((len(run) - skip) % 4 == 1)]
+            data.append(binascii.a2b_base64(part + "=" * (-len(part) % 4)))
+            if _READABLE.search(data[skip]):
+                # Bytes that are no text stay single characters, so places can be counted.
+                plain = data[skip].decode("utf-8", "surrogateescape")
+                yield plain, lambda a, b, k=skip, p=plain, place=place: (
+                    place(k + len(p[:a].encode("utf-8", "surrogateescape")) * 4 // 3),
+                    place(k - (-len(p[:b].encode("utf-8", "surrogateescape")) * 4 // 3) - 1) + 1)
+        for packed in _PACKED_RUN.finditer(run):
+            k = packed.start()
+            for piece in _pieces(memoryview(data[k % 4])[k // 4 * 3:]):
+                yield piece, lambda a, b, s=place(k), e=end: (s, e)
 
 
 def find_secrets(text: str) -> tuple[list[tuple], list[tuple]]:

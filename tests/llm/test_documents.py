@@ -1,5 +1,7 @@
 """Small documents made up for these tests, with every result checked by brute force."""
 
+import base64
+import gzip
 import hashlib
 import itertools
 import re
@@ -82,6 +84,23 @@ def test_personal_data_and_secrets(docs):
     assert secret_scan.find_secrets("see api_key%3Dabcdefghij0123456 end") == ([], [("assign", 4, 31)])
 
 
+def test_secrets_in_wrapped_and_glued_base64():
+    # The keys and everything around them are made up.
+    secret = "api_key=abcdefghij0123456"
+    filler = "".join(chr(0x4E00 + i * 7919 % 9999) for i in range(15))
+    for content in (f"{filler}{secret}{filler}", f"no\u00a0break\u200b {secret} {filler}\x00"):
+        for pad in range(4):
+            wrapped = base64.encodebytes((" " * pad + content).encode()).decode()
+            run = wrapped.replace("\n", "")
+            for text in (wrapped, f"mail:\n\n{wrapped}\nbye", f"https://x.example/a/b-{run}", f"id_{run} end", wrapped.replace("\n", "\\n")):
+                (kind, start, end), = secret_scan.find_secrets(text)[1]
+                inside = re.sub(r"\\n|\n", "", text[start:end])
+                assert kind == "assign" and inside in run and len(secret) * 4 // 3 <= len(inside) <= len(secret) * 4 // 3 + 3
+    noise = " ".join(hashlib.md5(bytes([i])).hexdigest()[:15] for i in range(50))
+    packed = base64.encodebytes(gzip.compress(f"{noise} {secret}".encode(), mtime=0)).decode()
+    assert [s[0] for s in secret_scan.find_secrets(f"file/{packed}")[1]] == ["assign"]
+
+
 def test_main_text():
     page = ("<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>First<br>line</p>"
             "<div class='comments'>me too</div><p>Last.</article><footer>c</footer>")
