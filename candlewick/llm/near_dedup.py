@@ -43,11 +43,13 @@ class Rule:
     percent: int = 80
 
     def bounds(self, largest: int) -> np.ndarray:
-        """Lower ends of the size classes. Linked sets lie in one class or in neighbouring ones."""
+        """Lower ends of the size classes, two beyond the largest set. Linked sets lie in one class
+        or in neighbouring ones. The ends are the same whatever the largest set, so texts that are
+        read apart from each other still get keys of the same classes."""
         ends, ratio = [1], max(1.4, 105 / self.percent)
-        while ends[-1] <= largest:
+        while len(ends) < 3 or ends[-3] <= largest:
             ends.append(max(ends[-1] + 1, int(np.ceil(ends[-1] * ratio))))
-        return np.array(ends + [int(ends[-1] * ratio) + 1, int(ends[-1] * ratio ** 2) + 2])
+        return np.array(ends)
 
     def differences(self, size: np.ndarray, largest: np.ndarray) -> np.ndarray:
         """The most shingles in which a set of this size differs from a linked one of at most ``largest``."""

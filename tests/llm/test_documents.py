@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import re
 
+import numpy as np
 import pytest
 
 from candlewick.llm import (decontamination, exact_dedup, html_text, language_model, mixing, near_dedup,
@@ -51,6 +52,23 @@ def test_near_duplicates(docs):
     assert {(r.doc_id, r.component_id, r.n_shingles) for r in found} == {(i, label[i], len(sets[i])) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicate_keys_do_not_depend_on_other_texts(percent):
+    rule, draw = near_dedup.Rule(5, percent), np.random.default_rng(5)
+
+    def keys(sets, above):
+        sizes = np.array([len(s) for s in sets])
+        found, text = near_dedup.fragment_keys(rule, np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), sizes,
+                                               np.zeros(sizes.sum(), bool), above)
+        return set(found[text == 0].tolist())
+
+    large = draw.integers(0, 1 << 63, 900).astype(np.uint64)
+    for size in range(1, 120):
+        own = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        for above in (False, True):
+            assert keys([own], above) == keys([own, large], above)
+
+
 def test_repeated_passages(docs):
     data = [(t or "").encode() for t in [*TEXTS, "no id here", "one"]]
     starts: dict = {}
