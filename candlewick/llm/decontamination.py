@@ -5,6 +5,10 @@ characters that occurs with at most k edits shares at least n - q + 1 - k q of i
 the text, and all of them lie within k neighbouring diagonals (text position minus item
 position). So q-grams in common are counted in overlapping bands of diagonals, the bands that
 reach the bound are kept, and each is settled by an alignment confined to its band.
+
+The lemma holds for any choice of a segment's q-grams, so only the different ones count. Segments
+that mostly repeat themselves have too few and are not searched; ``unsearched_items`` lists the
+items this leaves out, and those that are too short.
 """
 
 from __future__ import annotations
@@ -22,8 +26,12 @@ from candlewick.llm.common import by_batches, documents, drop_rows, text_key
 from candlewick.sources.tables import read_table
 
 Q = 8
-SEGMENT = 80
-STEP = 40
+#: Letters of a segment, and from one segment to the next: an excerpt of SEGMENT + STEP - 1 = 47
+#: letters holds a whole segment wherever it starts.
+SEGMENT = 40
+STEP = 8
+#: Occurrences of known q-grams counted at a time.
+OCCURRENCES = 1 << 21
 FILTER_BITS = 22
 _B = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,6 +77,7 @@ class Index:
     grams: np.ndarray           # sorted hashes of the segments' q-grams
     segment: np.ndarray         # segment of each hash
     place: np.ndarray           # position of each hash within its segment
+    different: np.ndarray       # how many different q-grams each segment has
     seen: np.ndarray            # filter over the top bits of the hashes
 
     def edits(self, segments: np.ndarray, rate: float) -> np.ndarray:
@@ -76,27 +85,33 @@ class Index:
 
     def least(self, segments: np.ndarray, rate: float) -> np.ndarray:
         """The q-gram lemma's bound for each segment."""
-        return np.maximum(1, np.diff(self.starts)[segments] - Q + 1 - self.edits(segments, rate) * Q)
+        return self.different[segments] - self.edits(segments, rate) * Q
 
 
-def build_index(items: list[tuple]) -> Index:
-    """Index (id, letters) pairs; every item has at least Q letters."""
-    parts, item, offset = [], [], []
+def build_index(items: list[tuple], rate: float) -> Index | None:
+    """Index (id, letters) pairs; every item has at least Q letters. None if nothing is searchable."""
+    parts, item, offset, grams, place = [], [], [], [], []
     for number, (_, codes) in enumerate(items):
         last = max(len(codes) - SEGMENT, 0)
         for at in sorted({*range(0, last, STEP), last}):
-            parts.append(codes[at:at + SEGMENT])
-            item.append(number)
-            offset.append(at)
-    grams = [qgrams(p) for p in parts]
-    segment = np.repeat(np.arange(len(parts)), [len(g) for g in grams])
-    place = np.concatenate([np.arange(len(g)) for g in grams])
+            part = codes[at:at + SEGMENT]
+            different, first = np.unique(qgrams(part), return_index=True)
+            if len(different) > int(len(part) * rate) * Q:
+                parts.append(part)
+                item.append(number)
+                offset.append(at)
+                grams.append(different)
+                place.append(first)
+    if not parts:
+        return None
+    different = np.array([len(g) for g in grams])
+    segment, place = np.repeat(np.arange(len(parts)), different), np.concatenate(place)
     flat = np.concatenate(grams)
     order = np.argsort(flat, kind="stable")
     seen = np.zeros(1 << FILTER_BITS, dtype=bool)
     seen[(flat >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
     return Index([i for i, _ in items], np.concatenate(parts), np.cumsum([0] + [len(p) for p in parts]),
-                 np.array(item), np.array(offset), flat[order], segment[order], place[order], seen)
+                 np.array(item), np.array(offset), flat[order], segment[order], place[order], different, seen)
 
 
 def align(index: Index, codes: np.ndarray, segment: np.ndarray, diagonal: np.ndarray,
@@ -142,20 +157,24 @@ def search(index: Index, codes: np.ndarray, offsets: np.ndarray, rate: float) ->
     hits, text = hits[whole], text[whole]
     a, b = np.searchsorted(index.grams, grams[hits]), np.searchsorted(index.grams, grams[hits], side="right")
     times = b - a
-    at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(a, times)
-    hits, text = np.repeat(hits, times), np.repeat(text, times)
-    segment, diagonal = index.segment[at], hits - index.place[at]
-    # Bands of 2 * half diagonals, each overlapping the next by half.
+    # Bands of 2 * half diagonals, each overlapping the next by half, are counted part by part.
     half = most + 1
-    band = np.concatenate([diagonal // half, diagonal // half - 1])
-    segment, text = np.tile(segment, 2), np.tile(text, 2)
-    if not len(band):
+    cuts = np.searchsorted(np.cumsum(times), np.arange(OCCURRENCES, times.sum() + OCCURRENCES, OCCURRENCES))
+    keys, counts = [], []
+    for own in np.split(np.arange(len(hits)), np.unique(cuts)):
+        n = times[own]
+        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(a[own], n)
+        band = (np.repeat(hits[own], n) - index.place[at]) // half + SEGMENT
+        key, count = np.unique((band * len(index.item) + index.segment[at]) * len(offsets) + np.repeat(text[own], n), return_counts=True)
+        keys.append(key)
+        counts.append(count)
+    if not keys:
         return []
-    shift = int(band.min())
-    key = ((band - shift) * len(index.item) + segment) * (len(offsets)) + text
-    key, counts = np.unique(key, return_counts=True)
+    before = len(index.item) * len(offsets)
+    key, owner = np.unique(np.concatenate([*keys, *(k - before for k in keys)]), return_inverse=True)
+    counts = np.bincount(owner, np.concatenate(counts * 2)).astype(np.int64)
     text, rest = key % len(offsets), key // len(offsets)
-    segment, band = rest % len(index.item), rest // len(index.item) + shift
+    segment, band = rest % len(index.item), rest // len(index.item) - SEGMENT
     keep = counts >= least[segment]
     text, segment, band = text[keep], segment[keep], band[keep]
     edits, ends = np.empty(len(text), np.int64), np.empty(len(text), np.int64)
@@ -221,14 +240,25 @@ def benchmark_blocks(benchmark: DataFrame, most_chars: int, least_chars: int) ->
         yield block
 
 
+def unsearched_items(benchmark: DataFrame, edit_rate: float = 0.075, least_chars: int = 24) -> list:
+    """Ids of the items that ``find_benchmark_passages`` can't look for: under ``least_chars``
+    letters, or without a segment that has enough different q-grams."""
+    searched = set()
+    for block in benchmark_blocks(benchmark, 1 << 18, max(least_chars, Q)):
+        if index := build_index(block, edit_rate):
+            searched |= {index.items[i] for i in np.unique(index.item)}
+    return sorted(r["item_id"] for r in benchmark.select("item_id").distinct().toLocalIterator() if r["item_id"] not in searched)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.075,
-                            least_chars: int = 24, block_chars: int = 2_000_000) -> DataFrame:
+                            least_chars: int = 24, block_chars: int = 500_000) -> DataFrame:
     """One row per benchmark passage found in ``docs`` (doc_id, text): doc_id, text_key, item_id,
     start, end (code points, exact but for edits at the ends), segments (how many pieces of the item
     match there) and edits (fewest in a piece). Clean documents have no row.
 
     ``benchmark`` has item_id and text; other columns of both are ignored. Items are searched in
-    pieces of 80 letters, so parts of an item are found too. Null texts and items under
+    pieces of 40 letters (about 7 words), so every excerpt of 47 letters is found, and edited ones
+    where a piece has at most ``edit_rate`` edits per letter. Null texts and items under
     ``least_chars`` letters match nothing. Every block of items is searched in all documents.
     """
     spark = docs.sparkSession
@@ -237,7 +267,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: fl
     item_type = benchmark.schema["item_id"].dataType
     result = None
     for block in benchmark_blocks(benchmark, block_chars, max(least_chars, Q)):
-        index = build_index(block)
+        index = build_index(block, edit_rate)
+        if index is None:
+            continue
         found = by_batches(texts, _search_batches(spark.sparkContext.broadcast(index), edit_rate),
                            f"row {kind}, item bigint, start bigint, end bigint, segments bigint, edits bigint")
         ids = spark.createDataFrame([(n, i) for n, i in enumerate(index.items)],

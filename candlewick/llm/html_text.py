@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +32,39 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
-#: Names in class, id or role attributes that mark text beside the article, alone or joined with
-#: words for a place or a box. Any other word changes the sense: "has-sidebar", "comments-open".
-_ASIDE = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|"
-          r"navigation|newsletter|notice|pagination|popup|promo|related|replies|share|sharing|sidebar|social|"
-          r"sponsor[a-z]*|subscribe|toolbar|widget)")
-_PLACE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|box|block|bar|list|area|section|"
-          r"wrap|wrapper|container|inner|links|posts|\d+)")
-ASIDE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.I)
+#: Words in class, id or role attributes that mark text beside the article ...
+ASIDE = frozenset("ad ads advert adverts advertisement advertising alert alerts banner breadcrumb breadcrumbs comment comments "
+                  "cookie cookies consent discussion disqus footer menu modal nav navbar navigation newsletter notice pagination "
+                  "popup promo promotion reactions related replies responses reviews share sharing sidebar social sponsor "
+                  "sponsored sponsors subscribe subscription toolbar widget".split())
+#: ... if only words for a place or a box follow them ("ad-slot", "commentList") ...
+PLACE = frozenset("site page main global top bottom left right primary secondary box block bar list area section wrap wrapper "
+                  "container inner links posts post card cards slot item items panel unit content group form feed thread "
+                  "text message row column col header title".split())
+#: ... and none of these words turns them into a state of something else ("has-sidebar").
+STATE = frozenset("has have with without no not non is are hide hidden show open closed enabled disabled count".split())
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Elements that hold the article whatever their names say.
 WHOLE = frozenset("html body main article".split())
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-                     re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)", re.S)
+#: The same for pages where a quote is never closed: a tag ends at the first ">".
+_LOOSE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)(>?)", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WHITE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=4096)
+def names_side_text(names: str) -> bool:
+    """Whether one of the class names, ids or roles in ``names`` marks text beside the article."""
+    for name in names.split():
+        words = [w.lower() for w in _WORDS.findall(name)]
+        while words and words[-1] in PLACE and words[-1] not in ASIDE:
+            words.pop()
+        if words and words[-1] in ASIDE and STATE.isdisjoint(words):
+            return True
+    return False
+
+
 def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
     """The text lines of a page with their weights (letters outside links; -1 in side elements),
     their letters in links, and whether each line lies inside an article or main element."""
@@ -73,9 +92,16 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
             inside.append(article)
         parts, weight, in_links = [], 0, 0
 
-    at, end = 0, len(page)
+    at, end, markup = 0, len(page), _MARKUP
+    opened: Counter[str] = Counter()    # how many elements of each name are on the stack
+    unclosed: set[str] = set()          # names without a closing tag in the rest of the page
     while at < end:
-        m = _MARKUP.search(page, at)
+        m = markup.search(page, at)
+        if m and m[2] and not m[4] and markup is _MARKUP:
+            markup = _LOOSE
+            m = markup.search(page, m.start())
+        if m and m[2] and not m[4]:
+            m = None        # no tag ends after this point
         stop = m.start() if m else end
         if stop > at:
             parts.append(page[at:stop])
@@ -92,24 +118,27 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[int], list[bool]]:
         if name not in INLINE:
             flush()
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                _, aside, article = stack[depth]
-                del stack[depth:]
+            closed = "" if opened[name] else name
+            while closed != name:
+                closed, aside, article = stack.pop()
+                opened[closed] -= 1
             link = link and name != "a"
             continue
         if name == "a":
             link = True
         if name in RAW or name in HIDDEN:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            close = None if name in unclosed else re.compile(rf"</{re.escape(name)}\s*+>", re.I).search(page, at)
+            if not close:
+                unclosed.add(name)
             at = close.end() if close else end if name in RAW else at
             continue
         if name in VOID or name in INLINE or m[3].endswith("/"):
             continue
         stack.append((name, aside, article))
+        opened[name] += 1
         named = " ".join(next(filter(None, g), "") for g in _NAMED.findall(m[3]))
         by_tag = name in SIDE and name != "form" or name == "header" and not article
-        if by_tag or name == "form" or name not in WHOLE and named and ASIDE.search(named):
+        if by_tag or name == "form" or name not in WHOLE and named and names_side_text(named):
             sides.append([aside, int(by_tag), 0, 0])
             aside = len(sides) - 1
         if name in ("article", "main"):

@@ -136,8 +136,8 @@ def importance_scores(docs: DataFrame, target: DataFrame, percent: int = 10, lea
     empty target or corpus gives gains by the bucket sizes of the other alone.
     """
     gains = bucket_gains(bucket_counts(docs, longest_run, buckets), bucket_counts(target, longest_run, buckets))
-    rows = with_weights(docs.select("doc_id", text_key().alias("text_key"), "text"), gains, longest_run) \
-        .drop("text").withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed))
+    rows = stored(with_weights(docs.select("doc_id", text_key().alias("text_key"), "text"), gains, longest_run)
+                  .drop("text").withColumn("score", F.col("weight") + noise(F.col("doc_id"), seed)), "importance-weights")
     # A range sort deals the order over many tasks; ranks follow from the number of rows in each.
     fits = F.col("n_words") >= least_words
     rows = stored(rows.orderBy(~fits, F.desc("score"), F.asc_nulls_last("doc_id"), "text_key")
