@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import documents, drop_rows, pick_rows, stored, text_key, whole_text
+from candlewick.llm.common import documents, free_names, drop_rows, pick_rows, stored, text_key, whole_text
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -54,7 +54,8 @@ def without_exact_copies(docs: DataFrame) -> DataFrame:
                   .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("times")), "exact-copies")
     # Of rows repeated with the same id and text, one stays.
     repeated = rows.where("stays AND times > 1").select("doc_id", "text_key")
-    once = pick_rows(docs, repeated).withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"])
+    key, = free_names(docs, "_key")
+    once = pick_rows(docs, repeated).withColumn(key, text_key()).dropDuplicates(["doc_id", key])
     return drop_rows(docs, rows.where("NOT stays OR times > 1")).unionByName(once.select(*docs.columns))
 
 

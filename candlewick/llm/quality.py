@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
-from candlewick.llm.common import by_batches, documents
+from candlewick.llm.common import by_batches, documents, free_names
 from candlewick.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 15
@@ -170,8 +170,11 @@ def with_quality(docs: DataFrame, model: dict | None) -> DataFrame:
 
 def of_good_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """``docs`` without the documents scored below ``threshold``, all columns unchanged."""
-    scored = with_quality(docs, fit_quality(docs, labels))
-    return scored.where(F.col("quality_score") >= threshold).select(*docs.columns)
+    # A column that happens to be called like the score keeps its values under a free name.
+    own, = free_names(docs, "quality_score")
+    scored = with_quality(docs.withColumnRenamed("quality_score", own), fit_quality(docs, labels))
+    scored = scored.where(F.col("quality_score") >= threshold).drop("quality_score")
+    return scored.withColumnRenamed(own, "quality_score").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -179,5 +182,5 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     docs = documents(spark, data_dir)
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
     return with_quality(docs.select("doc_id", "text"), model).select(
-        "doc_id", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0).alias("held_out"),
+        "doc_id", F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False)).alias("held_out"),
         F.col("quality_score").alias("score"), (F.col("quality_score") >= threshold).cast("int").alias("predicted"))
