@@ -12,6 +12,8 @@ the global running accuracy uses a two-phase prefix sum (no unpartitioned window
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ def is_correct(prediction: Column, close: Column, prev_close: Column) -> Column:
 
 
 def grade(df: DataFrame, mode: str = "as_coded", horizon: int = 1,
-          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Graded rows with ``GRADE_COLUMNS`` plus ingest_ts and prediction (for later ordering).
+          block_rows: int = DEFAULT_BLOCK_ROWS, carry: Sequence[str] = ()) -> DataFrame:
+    """Graded rows with ``GRADE_COLUMNS`` plus ingest_ts and prediction (for later ordering)
+    and the columns named in ``carry``.
 
     A symbol's first ``horizon`` evaluable rows are not graded.
     """
@@ -63,7 +66,7 @@ def grade(df: DataFrame, mode: str = "as_coded", horizon: int = 1,
     if horizon < 1:
         raise ValueError("horizon must be positive")
     ev = evaluable(df).select("doc_id", "symbol", "timestamp_ms", "ingest_ts", "close",
-                              "prediction")
+                              "prediction", *carry)
     pos = dense_position(ev, ["symbol"], symbol_order(),
                          F.floor(F.col("timestamp_ms") / F.lit(MINUTE_MS)))
     framed = blocked_frames(pos, "pos", max(block_rows, horizon + 1), before=horizon)
@@ -75,7 +78,7 @@ def grade(df: DataFrame, mode: str = "as_coded", horizon: int = 1,
     out = out.withColumn("graded_prediction", graded)
     return out.withColumn("correct", F.coalesce(
         is_correct(F.col("graded_prediction"), F.col("close"), F.col("prev_close")),
-        F.lit(False))).select(*GRADE_COLUMNS, "ingest_ts", "prediction")
+        F.lit(False))).select(*GRADE_COLUMNS, "ingest_ts", "prediction", *carry)
 
 
 def grade_predictions(df: DataFrame, mode: str = "as_coded", horizon: int = 1,

@@ -16,8 +16,8 @@ from candlewick.session import scratch_path, use_utc
 from candlewick.streaming import jobs as J
 
 
-# Files per micro-batch when a stored table is replayed: keeps each batch, and so each
-# symbol's group inside the per-symbol state functions, bounded however large the table is.
+# Files per micro-batch when a stored table is replayed: keeps each batch bounded however large
+# the table is.
 REPLAY_FILES_PER_TRIGGER = 8
 
 
@@ -51,11 +51,12 @@ def stream_score_ticks(spark: SparkSession, data_dir: str, model: PipelineModel
 
 def stream_tick_features(spark: SparkSession, data_dir: str, output: str | None = None,
                          max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
-    """Per-symbol rolling features over the tick topic, maintained in checkpointed state."""
+    """Rolling features per symbol over the tick topic, also right for ticks that come late."""
     base = output or scratch_path(spark, "stream_tick_features")
     q = J.tick_feature_stream(_stream_of(spark, data_dir, "tick_messages", max_files_per_trigger),
                               f"{base}/features", f"{base}/_checkpoint", available_now=True)
     q.awaitTermination()
+    J.finish_tick_features(spark, f"{base}/features", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/features").select(*J.FEATURE_COLUMNS)
 
 
@@ -69,7 +70,8 @@ def stream_grade_predictions(spark: SparkSession, data_dir: str, mode: str = "as
                        f"{base}/accuracy", f"{base}/_checkpoint", mode, horizon,
                        available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/accuracy/snapshots").select(
+    J.finish_grades(spark, f"{base}/accuracy", f"{base}/_checkpoint", mode, horizon)
+    return spark.read.parquet(f"{base}/accuracy").select(
         "doc_id", "symbol", "timestamp_ms", "prediction", "correct", "total", "correct_total",
         "accuracy")
 

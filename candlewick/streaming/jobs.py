@@ -1,11 +1,10 @@
 """Structured Streaming jobs.
 
 - ``score_stream``: the live tick topic -> parsed ticks -> (rolling features) -> model ->
-  append-only predictions table partitioned by ingest date. Stateless for an open/high/low/
-  close model; with a rolling-feature model the per-symbol feature state runs first.
-- ``tick_feature_stream``: per-symbol rolling features over ticks (bounded state).
-- ``grade_stream``: per-symbol grading state, then running totals per micro-batch written as
-  accuracy snapshots under the batch id (a retried batch overwrites itself).
+  append-only predictions table partitioned by ingest date.
+- ``tick_feature_stream``: rolling features per symbol over ticks.
+- ``grade_stream``: grades and running totals, written as accuracy snapshots.
+  Features and grades take late rows in event order (``event_order``).
 - ``label_series_stream`` / ``latest_quote_stream``: serving tables kept current.
 
 Every job takes a streaming DataFrame and sink/checkpoint paths, so the same code runs on a
@@ -14,23 +13,25 @@ broker source, a folder of files, or a table replayed with ``availableNow``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from candlewick.functions.columns import bucket_start_ms, epoch_ms, parse_duration_ms
 from candlewick.operators import grading as G
 from candlewick.operators import model as M
+from candlewick.operators import rolling as R
 from candlewick.operators.dashboard import newest_per_symbol
-from candlewick.session import ship_package
 from candlewick.sources import tick_messages as TM
-from candlewick.streaming import state as S
+from candlewick.streaming.event_order import EARLIER, EVENT, EventOrder, write_batch
 
 SCORED_COLUMNS = ["topic", "partition", "offset", "symbol", "exchange", "ingest_ts",
                   "timestamp_ms", "open", "high", "low", "close", "volume", "prediction"]
+# How long rows of features and grades wait for earlier ones that are still on their way.
+LATENESS_MS = 4 * 3_600_000
 FEATURE_COLUMNS = ["topic", "partition", "offset", "symbol", "timestamp_ms", "close",
                    "returns", "ma_5", "ma_20", "volatility"]
 
@@ -70,131 +71,131 @@ def parsed_ticks(messages: DataFrame) -> DataFrame:
     return TM.parse_ticks(messages)
 
 
-_PARSED_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("broker_ts", T.TimestampType()),
-    T.StructField("symbol", T.StringType()), T.StructField("exchange", T.StringType()),
-    T.StructField("ts_iso", T.StringType()), T.StructField("ingest_ts", T.TimestampType()),
-    T.StructField("timestamp_ms", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in TM.NUMBER_FIELDS],
-])
-
-
-def with_tick_features(ticks: DataFrame) -> DataFrame:
-    """Per-symbol rolling features over parsed ticks (rows without symbol or candle time are
-    skipped), in (timestamp_ms, ingest_ts nulls first, partition, offset) order."""
-    out_schema = T.StructType([*_PARSED_SCHEMA.fields,
-                               *[T.StructField(c, T.DoubleType()) for c in M.ROLLING_FEATURES]])
-    ship_package(ticks.sparkSession)
-    kept = ticks.where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull()) \
-        .select(*[f.name for f in _PARSED_SCHEMA.fields])
-    return kept.groupBy("symbol").applyInPandasWithState(
-        S.tick_features, out_schema, S.FEATURE_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def score(ticks: DataFrame, model: PipelineModel) -> DataFrame:
-    """Label each parsed tick with the model: UNKNOWN / ERROR for missing / infinite inputs,
-    else UP or DOWN. With a rolling-feature model, ticks get their features first; those
-    without a symbol or candle time have none and are UNKNOWN."""
-    feats = M.model_features(model)
-    if not set(feats) <= set(M.OHLC_FEATURES):
-        unplaced = ticks.where(F.col("symbol").isNull() | F.col("timestamp_ms").isNull()) \
-            .select(*_PARSED_SCHEMA.names,
-                    *[F.lit(None).cast("double").alias(c) for c in M.ROLLING_FEATURES])
-        ticks = with_tick_features(ticks).unionByName(unplaced)
-    return M.direction_label(ticks, model).select(*SCORED_COLUMNS)
+def _tick_features(checkpoint: str, lateness_ms: int, write: Callable[[DataFrame, int], None]) -> EventOrder:
+    """Rolling features of each released tick, in (timestamp_ms, ingest_ts nulls first, partition,
+    offset) order of its symbol, given to ``write`` with the batch's number."""
+    def publish(ticks: DataFrame, batch_id: int, totals: dict) -> dict:
+        feats = R.rolling_features(ticks, R.tick_order(), bucket_ms=G.MINUTE_MS)
+        write(feats.where(~F.col(EARLIER)).withColumn("timestamp_ms", F.col(EVENT)), batch_id)
+        return totals
+
+    # Averages reach 19 rows back and returns 10. A missing close takes the last one before it,
+    # so as many rows with a close are kept as without.
+    def reach(ticks: DataFrame) -> DataFrame:
+        latest = Window.partitionBy("symbol", F.col("close").isNotNull()).orderBy(*[F.desc(c) for c in R.tick_order()])
+        return ticks.withColumn("_recency", F.row_number().over(latest)).where("_recency <= 21").drop("_recency")
+
+    return EventOrder(f"{checkpoint}/event-order", lateness_ms, reach, publish)
+
+
+def _placed() -> Column:
+    """True for ticks that have a place in a symbol's order."""
+    return F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull()
 
 
 def score_stream(messages: DataFrame, model: PipelineModel, sink_path: str, checkpoint: str,
                  available_now: bool = False, console: bool = False,
                  processing_time: str | None = None) -> StreamingQuery:
     """Score the tick topic and append every scored tick to the predictions table at
-    ``sink_path``, partitioned by ingest date. The file sink's log and the checkpoint make
-    a restart neither lose nor repeat rows. ``console`` previews to the console instead."""
-    scored = score(parsed_ticks(messages), model) \
-        .withColumn("ingest_date", F.to_date("ingest_ts"))
-    if console:
-        writer = scored.writeStream.format("console").option("truncate", "false") \
-            .option("checkpointLocation", checkpoint)
+    ``sink_path``, partitioned by ingest date. A restart neither loses nor repeats rows.
+    ``console`` previews to the console instead.
+
+    Ticks with missing or infinite inputs are labelled UNKNOWN or ERROR. With a rolling-feature
+    model, each tick first gets the features of its place in its symbol's order. Ticks are scored
+    at once, so one that comes late counts as the newest; those without a symbol or a candle time
+    have no features and are UNKNOWN.
+    """
+    ticks = parsed_ticks(messages)
+    if set(M.model_features(model)) <= set(M.OHLC_FEATURES):
+        scored = _labelled(ticks, model)
+        if console:
+            writer = scored.writeStream.format("console").option("truncate", "false")
+        else:
+            writer = scored.writeStream.format("parquet").partitionBy("ingest_date").option("path", sink_path)
     else:
-        writer = scored.writeStream.format("parquet").partitionBy("ingest_date") \
-            .option("path", sink_path).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), available_now, processing_time).start()
+        def write(rows: DataFrame, batch_id: int, part: str) -> None:
+            if console:
+                _labelled(rows, model).show(truncate=False)
+            else:
+                write_batch(_labelled(rows, model), f"{sink_path}/part={part}", batch_id, ("ingest_date",))
 
+        features = _tick_features(checkpoint, 0, lambda rows, batch_id: write(rows, batch_id, "placed"))
 
-def tick_feature_stream(messages: DataFrame, sink_path: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Keep per-symbol rolling features over the tick topic, appended to ``sink_path``."""
-    feats = with_tick_features(parsed_ticks(messages)).select(*FEATURE_COLUMNS)
-    writer = feats.writeStream.format("parquet").option("path", sink_path) \
-        .option("checkpointLocation", checkpoint).outputMode("append")
+        def score_batch(batch: DataFrame, batch_id: int) -> None:
+            features(batch.where(_placed()), batch_id)
+            write(batch.where(~_placed()).withColumns({c: F.lit(None).cast("double") for c in M.ROLLING_FEATURES}),
+                  batch_id, "unplaced")
+        writer = ticks.writeStream.foreachBatch(score_batch)
+    return _trigger(writer.outputMode("append").option("checkpointLocation", checkpoint), available_now, processing_time).start()
+
+
+def _labelled(ticks: DataFrame, model: PipelineModel) -> DataFrame:
+    return M.direction_label(ticks, model).select(*SCORED_COLUMNS, F.to_date("ingest_ts").alias("ingest_date"))
+
+
+def tick_feature_stream(messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = False,
+                        lateness_ms: int = LATENESS_MS) -> StreamingQuery:
+    """Rolling features per symbol over the tick topic, appended to ``sink_path``. Ticks without a
+    symbol or a candle time are skipped; the others appear once they are ``lateness_ms`` old."""
+    writer = parsed_ticks(messages).where(_placed()).writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(_feature_table(sink_path, checkpoint, lateness_ms))
     return _trigger(writer, available_now).start()
 
 
-_GRADED_SCHEMA = ("doc_id string, symbol string, timestamp_ms bigint, ingest_ts timestamp, "
-                  "close double, prev_close double, graded_prediction string, correct boolean")
+def finish_tick_features(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
+    """Write the features of the ticks that still wait, when a stream has ended."""
+    _feature_table(sink_path, checkpoint, 0).finish(spark)
 
 
-def graded_stream(predictions: DataFrame, mode: str = "as_coded", horizon: int = 1) -> DataFrame:
-    """Per-symbol grading state over a predictions stream (evaluable rows only)."""
-    if mode not in G.MODES:
-        raise ValueError(f"mode must be one of {G.MODES}")
-    ship_package(predictions.sparkSession)
-    ev = G.evaluable(predictions).select("doc_id", "symbol", "timestamp_ms", "ingest_ts",
-                                         "close", "prediction")
-    return ev.groupBy("symbol").applyInPandasWithState(
-        S.make_grader(mode, horizon), _GRADED_SCHEMA, S.GRADE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def write_accuracy_batch(graded: DataFrame, batch_id: int, accuracy_path: str) -> None:
-    """Running totals of one micro-batch, continued from the totals of earlier batches, as
-    accuracy snapshots stamped with the processing time. Written under the batch id, so a
-    retried batch replaces its own output and reads offsets only from smaller ids."""
-    spark = graded.sparkSession
-    offset_n, offset_c = 0, 0
-    try:
-        prior = spark.read.parquet(f"{accuracy_path}/totals").where(F.col("batch_id") < batch_id)
-        row = prior.agg(F.max_by(F.struct("graded", "correct"), "batch_id").alias("t")).first()
-        if row["t"] is not None:
-            offset_n, offset_c = int(row["t"]["graded"]), int(row["t"]["correct"])
-    except Exception as exc:  # no earlier batch has written totals yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    g = graded.select("doc_id", "symbol", "timestamp_ms", "ingest_ts",
-                      F.col("graded_prediction").alias("prediction"), "correct").persist()
-    try:
-        running = G.running_totals(g, G.global_order(),
-                                   F.floor(F.col("timestamp_ms") / F.lit(G.MINUTE_MS)), "correct")
-        snaps = running.select(
-            F.current_timestamp().alias("@timestamp"), "doc_id", "symbol", "timestamp_ms",
-            "prediction", "correct", (F.col("total") + offset_n).alias("total"),
-            (F.col("correct_total") + offset_c).alias("correct_total"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        snaps = snaps.withColumn("accuracy", F.col("correct_total") / F.col("total"))
-        snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{accuracy_path}/snapshots")
-        # Cumulative totals up to and including this batch: the next batch needs one row.
-        totals = g.agg((F.count(F.lit(1)) + offset_n).alias("graded"),
-                       (F.coalesce(F.sum(F.col("correct").cast("int")), F.lit(0)) + offset_c)
-                       .cast("bigint").alias("correct")) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(f"{accuracy_path}/totals")
-    finally:
-        g.unpersist()
+def _feature_table(sink_path: str, checkpoint: str, lateness_ms: int) -> EventOrder:
+    return _tick_features(checkpoint, lateness_ms,
+                          lambda rows, batch_id: write_batch(rows.select(*FEATURE_COLUMNS), sink_path, batch_id))
 
 
 def grade_stream(predictions: DataFrame, accuracy_path: str, checkpoint: str,
                  mode: str = "as_coded", horizon: int = 1, available_now: bool = False,
-                 processing_time: str | None = "10 seconds") -> StreamingQuery:
-    """Grade predictions as they arrive and append one accuracy snapshot per graded row."""
-    graded = graded_stream(predictions, mode, horizon)
-    writer = graded.writeStream.outputMode("append").option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda df, bid: write_accuracy_batch(df, bid, accuracy_path))
+                 processing_time: str | None = "10 seconds", lateness_ms: int = LATENESS_MS) -> StreamingQuery:
+    """Grade predictions as they arrive and append one accuracy snapshot per graded row, once it is
+    ``lateness_ms`` old: the grade and the totals over all rows up to it, stamped with the
+    processing time."""
+    rows = G.evaluable(predictions).select("doc_id", "symbol", "timestamp_ms", "ingest_ts", "close", "prediction")
+    writer = rows.writeStream.option("checkpointLocation", checkpoint) \
+        .foreachBatch(_accuracy_table(accuracy_path, checkpoint, mode, horizon, lateness_ms))
     return _trigger(writer, available_now, processing_time).start()
 
 
+def finish_grades(spark: SparkSession, accuracy_path: str, checkpoint: str, mode: str = "as_coded",
+                  horizon: int = 1) -> None:
+    """Write the snapshots of the predictions that still wait, when a stream has ended."""
+    _accuracy_table(accuracy_path, checkpoint, mode, horizon, 0).finish(spark)
+
+
+def _accuracy_table(accuracy_path: str, checkpoint: str, mode: str, horizon: int, lateness_ms: int) -> EventOrder:
+    if mode not in G.MODES:
+        raise ValueError(f"mode must be one of {G.MODES}")
+
+    def publish(rows: DataFrame, batch_id: int, totals: dict) -> dict:
+        graded = G.grade(rows, mode, horizon, carry=(EARLIER, EVENT)).where(~F.col(EARLIER)).persist()
+        try:
+            running = G.running_totals(graded, G.global_order(), F.floor(F.col("timestamp_ms") / F.lit(G.MINUTE_MS)), "correct")
+            total = F.col("total") + totals.get("total", 0)
+            hits = F.col("correct_total") + totals.get("correct_total", 0)
+            path = write_batch(running.select(
+                F.current_timestamp().alias("@timestamp"), "doc_id", "symbol", F.col(EVENT).alias("timestamp_ms"),
+                F.col("graded_prediction").alias("prediction"), "correct", total.alias("total"),
+                hits.alias("correct_total"), (hits / total).alias("accuracy")), accuracy_path, batch_id)
+        finally:
+            graded.unpersist()
+        last = rows.sparkSession.read.parquet(path).agg(F.max("total").alias("total"), F.max("correct_total").alias("correct_total"))
+        return totals | {k: v for k, v in last.first().asDict().items() if v is not None}
+
+    def reach(rows: DataFrame) -> DataFrame:
+        latest = Window.partitionBy("symbol").orderBy(F.desc("timestamp_ms"), F.desc("ingest_ts"), F.desc("doc_id"))
+        return rows.withColumn("_recency", F.row_number().over(latest)).where(F.col("_recency") <= horizon).drop("_recency")
+
+    return EventOrder(f"{checkpoint}/event-order", lateness_ms, reach, publish)
+
+
 def label_series_stream(predictions: DataFrame, serving_path: str, checkpoint: str,
                         width: str = "1 minute", available_now: bool = False) -> StreamingQuery:
     """Per-bucket label counts kept current in a serving table.

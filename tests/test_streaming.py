@@ -62,12 +62,39 @@ def ticks_in_order(spark, sf_mid, tmp_path_factory):
     return raw, folder
 
 
-def test_tick_features_stream_equals_batch(spark, ticks_in_order, tmp_path):
-    raw, folder = ticks_in_order
-    stream = J.read_folder(spark, folder, max_files_per_trigger=1).drop("timestamp_ms", "ingest_ts")
-    q = J.tick_feature_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True)
-    q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).select(*J.FEATURE_COLUMNS).collect()
+@pytest.fixture(scope="module")
+def ticks_as_delivered(spark, sf_mid, tmp_path_factory):
+    """Tick messages in the order of their delivery, in which some come late."""
+    base = tmp_path_factory.mktemp("delivered")
+    raw = spark.read.parquet(f"{sf_mid}/tick_messages.parquet")
+    paths = split_in_order(raw, [F.col("timestamp"), F.col("partition"), F.col("offset")], 8, str(base / "parts"))
+    return raw, paths
+
+
+@pytest.fixture(scope="module")
+def preds_as_scored(spark, sf_mid, tmp_path_factory):
+    """Predictions in the order of the batches that scored them, in which some come late."""
+    base = tmp_path_factory.mktemp("scored")
+    preds = spark.read.parquet(f"{sf_mid}/predictions.parquet")
+    return preds, split_in_order(preds, [F.col("batch_id"), F.col("doc_id")], 8, str(base / "parts"))
+
+
+def replay_with_a_stop(spark, paths, folder, per_batch, start, finish):
+    """Stream the first half of the files and finish, then go on with all of them."""
+    for part in (paths[:4], paths):
+        as_stream_folder(spark, part, folder)
+        start(J.read_folder(spark, folder, max_files_per_trigger=per_batch)).awaitTermination()
+        finish()
+
+
+@pytest.mark.parametrize("per_batch", [1, 3])
+def test_tick_features_stream_equals_batch(spark, ticks_as_delivered, tmp_path, per_batch):
+    raw, paths = ticks_as_delivered
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    replay_with_a_stop(spark, paths, str(tmp_path / "in"), per_batch,
+                       lambda stream: J.tick_feature_stream(stream, out, ckpt, available_now=True),
+                       lambda: J.finish_tick_features(spark, out, ckpt))
+    got = spark.read.parquet(out).select(*J.FEATURE_COLUMNS).collect()
     parsed = TM.parse_ticks(raw).where(F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull())
     want = R.rolling_features(parsed, R.tick_order(), bucket_ms=60_000).select(*J.FEATURE_COLUMNS).collect()
     approx_rows([tuple(r) for r in got], [tuple(r) for r in want])
@@ -83,24 +110,34 @@ def preds_in_order(spark, sf_mid, tmp_path_factory):
     return preds, as_stream_folder(spark, paths, str(base / "stream"))
 
 
-@pytest.mark.parametrize("mode", ["as_coded", "next_candle"])
-def test_grade_stream_equals_batch(spark, preds_in_order, tmp_path, mode):
-    preds, folder = preds_in_order
-    acc = str(tmp_path / "acc")
-    stream = J.read_folder(spark, folder, max_files_per_trigger=1)
-    q = J.grade_stream(stream, acc, str(tmp_path / "ckpt"), mode, available_now=True)
-    q.awaitTermination()
-    snaps = spark.read.parquet(f"{acc}/snapshots")
+@pytest.mark.parametrize("mode,horizon,per_batch", [("as_coded", 1, 1), ("next_candle", 3, 3)])
+def test_grade_stream_equals_batch(spark, preds_as_scored, tmp_path, mode, horizon, per_batch):
+    preds, paths = preds_as_scored
+    acc, ckpt = str(tmp_path / "acc"), str(tmp_path / "ckpt")
+    replay_with_a_stop(spark, paths, str(tmp_path / "in"), per_batch,
+                       lambda stream: J.grade_stream(stream, acc, ckpt, mode, horizon, available_now=True),
+                       lambda: J.finish_grades(spark, acc, ckpt, mode, horizon))
+    snaps = spark.read.parquet(acc)
     assert snaps.select("batch_id").distinct().count() > 1
-    got = snaps.select("doc_id", "correct", "total", "correct_total").collect()
-    batch = G.running_accuracy(G.grade(preds, mode)).select("doc_id", "correct", "total",
-                                                             "correct_total").collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, batch))
-    # a restart from the checkpoint grades nothing twice
-    q = J.grade_stream(J.read_folder(spark, folder, max_files_per_trigger=1), acc,
-                       str(tmp_path / "ckpt"), mode, available_now=True)
-    q.awaitTermination()
-    assert spark.read.parquet(f"{acc}/snapshots").count() == len(got)
+    columns = ["doc_id", "timestamp_ms", "correct", "total", "correct_total"]
+    batch = G.running_accuracy(G.grade(preds, mode, horizon)).select(*columns).collect()
+    assert sorted(map(tuple, snaps.select(*columns).collect())) == sorted(map(tuple, batch))
+
+
+def test_rows_later_than_the_wait_are_graded_after_the_others(spark, tmp_path):
+    """Made-up predictions; the third batch comes after newer ones were released."""
+    schema = "doc_id string, symbol string, timestamp_ms long, ingest_ts timestamp, close double, prediction string"
+    acc, ckpt = str(tmp_path / "acc"), str(tmp_path / "ckpt")
+    table = J._accuracy_table(acc, ckpt, "as_coded", 1, 0)
+    batches = [[("a", "X", 1000, None, 1.0, "UP"), ("b", "X", 9000, None, 2.0, "UP")], [], [("c", "X", 2000, None, 3.0, "UP")],
+               [("d", "X", 3000, None, 2.5, "UP"), ("e", "X", 9500, None, 2.0, "DOWN")]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):          # a repeated batch changes nothing
+            table(spark.createDataFrame(rows, schema), number)
+    table.finish(spark)
+    rows = spark.read.parquet(acc).orderBy("total").collect()
+    assert [(r.doc_id, r.timestamp_ms, r.correct, r.total) for r in rows] == \
+        [("b", 9000, True, 1), ("c", 2000, True, 2), ("d", 3000, False, 3), ("e", 9500, True, 4)]
 
 
 def test_serving_streams_equal_batch(spark, preds_in_order, tmp_path):
