@@ -9,6 +9,9 @@ is reported as a row instead of stopping the other symbols.
 
 from __future__ import annotations
 
+import json
+import time
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import interval_ms
 from candlewick.functions.symbols import api_symbol, canonical_symbol, file_prefix, strip_blanks
 from candlewick.operators.sequence import dense_position
+from candlewick.session import ship_package
+from candlewick.sources.kline_pages import element_open_ms, with_usable
 
 DAY_MS = 86_400_000
 
@@ -99,31 +104,29 @@ def simulate_paging(open_times: DataFrame, start_ms: int, end_ms: int,
     return full.select(*cols).unionByName(tail.select(*cols))
 
 
-PAGE_SCHEMA = ("slice_symbol string, slice_interval string, slice_no int, page_no int, "
-               "start_time bigint, status int, body string, error string")
+PAGE_SCHEMA = ("settings_id bigint, symbol string, interval string, slice_no int, page_no int, "
+               "start_time bigint, page_limit int, status int, body string, error string")
 
-Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
+# One request: (symbol, interval, start_ms, end_ms, limit) -> (HTTP status, body).
+Fetch = Callable[[str, str, int, int, int], tuple[int, str | None]]
 
 
-def crawl_slice(fetch: Fetch, symbol: str, interval: str, slice_no: int, start: int, end: int,
+def crawl_slice(fetch: Fetch, symbol: str, interval: str, start: int, end: int,
                 limit: int = 1000, pause_seconds: float = 0.0) -> Iterator[tuple]:
-    """Cursor paging over one slice: one output tuple per request (PAGE_SCHEMA order).
+    """Cursor paging over one slice: (page_no, cursor, status, body, error) of each request.
 
     Pages from ``start`` until a short page, an empty page, a non-200 status or ``end``; the
     next cursor is the last open time + 1. ``pause_seconds`` throttles requests. An exception
     ends the slice with one row carrying ``error`` instead of failing the task, and so does a
     page that does not move the cursor forward.
     """
-    import json
-    import time
-
     cursor, page = int(start), 0
     try:
         while cursor < int(end):
             if page and pause_seconds:
                 time.sleep(pause_seconds)
             status, body = fetch(symbol, interval, cursor, int(end), limit)
-            yield (symbol, interval, slice_no, page, cursor, status, body, None)
+            yield (page, cursor, status, body, None)
             if status != 200:
                 return
             rows = json.loads(body) if body else []
@@ -134,32 +137,75 @@ def crawl_slice(fetch: Fetch, symbol: str, interval: str, slice_no: int, start:
                 raise ValueError(f"the page at {cursor} does not move the cursor")
             cursor = int(rows[-1][0]) + 1
     except Exception as exc:  # one failed slice is reported, the rest go on
-        yield (symbol, interval, slice_no, page, cursor, None, None,
-               f"{type(exc).__name__}: {exc}")
+        yield (page, cursor, None, None, f"{type(exc).__name__}: {exc}")
 
 
-def crawl_slices(slices: DataFrame, fetch: Fetch, limit: int = 1000,
-                 max_parallel: int = 8, pause_seconds: float = 0.0) -> DataFrame:
-    """Run the cursor crawl for every slice on the executors (``mapInPandas``).
+def crawl_slices(slices: DataFrame, connect: Callable[[object], Fetch], max_parallel: int | None = 8,
+                 pause_seconds: float = 0.0) -> DataFrame:
+    """Run the cursor crawl for every slice (columns of ``plan_slices``) on the executors.
 
-    ``fetch(symbol, interval, start_ms, end_ms, limit) -> (status, body)`` performs one API
-    request (inject a throttled HTTP client, or a stand-in in tests). A failure of one slice
-    is returned as a row with ``error`` and does not stop the others. ``max_parallel`` bounds
-    concurrent requests (the number of tasks). Output rows are raw pages, in the layout of
-    the stored API responses, ready for ``kline_pages.decode_pages``.
+    ``connect(slice)`` gives the function that performs the requests of a slice: a throttled HTTP
+    client, or ``recorded_api``. A failure of one slice is returned as a row with ``error`` and
+    does not stop the others. ``max_parallel`` bounds concurrent requests (the number of tasks);
+    None sets no bound. Output rows are raw pages, in the layout of the stored API responses,
+    ready for ``kline_pages.decode_pages``.
     """
-    from candlewick.session import ship_package
-
     columns = [c.split()[0] for c in PAGE_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for s in pdf.itertuples(index=False):
-                pages = crawl_slice(fetch, s.symbol, s.interval, s.slice_no, s.slice_start,
-                                    s.slice_end, limit, pause_seconds)
+                pages = crawl_slice(connect(s), s.symbol, s.interval, s.slice_start, s.slice_end,
+                                    int(s.page_limit), pause_seconds)
                 while some := list(islice(pages, 50)):     # page bodies are long
-                    yield pd.DataFrame(some, columns=columns)
+                    yield pd.DataFrame([(s.settings_id, s.symbol, s.interval, s.slice_no, number, cursor,
+                                         s.page_limit, *answer) for number, cursor, *answer in some], columns=columns)
 
     ship_package(slices.sparkSession)
-    spread = slices.repartition(max_parallel, "symbol", "slice_no")
-    return spread.mapInPandas(run, PAGE_SCHEMA)
+    if max_parallel is not None:
+        slices = slices.repartition(max_parallel, "symbol", "slice_no")
+    return slices.mapInPandas(run, PAGE_SCHEMA)
+
+
+def with_recorded_answers(slices: DataFrame, days: DataFrame, pages: DataFrame) -> DataFrame:
+    """``slices`` with what the API is known to answer in their span, for ``recorded_api``.
+
+    ``days`` holds one response per (symbol, interval, day_ms), ``pages`` other stored responses.
+    Candles of all usable responses count, one per open time. A day whose response is not usable
+    fails every request that reaches into it, with its status (the smallest, if it has several).
+    Slices and answers meet by series and day, so a slice gets its own days only.
+    """
+    columns = ["symbol", "interval", "day_ms", "status", "body"]
+    stored = days.select(*columns).unionByName(
+        pages.select(*columns[:2], F.lit(None).cast("bigint").alias("day_ms"), *columns[3:]))
+    none = F.lit(None)
+    answers = F.when(F.col("usable"), F.transform("_elements", lambda e: F.struct(
+        element_open_ms(e).alias("open_ms"), F.to_json(e).alias("candle"), none.cast("int").alias("failure")))) \
+        .when(F.col("day_ms").isNotNull(), F.array(F.struct(
+            none.cast("bigint").alias("open_ms"), none.cast("string").alias("candle"), F.col("status").alias("failure"))))
+    known = with_usable(stored).select("symbol", "interval", "day_ms", F.inline(answers)) \
+        .where(F.col("open_ms").isNotNull() | F.col("failure").isNotNull())
+    known = known.groupBy("symbol", "interval", F.floor(F.coalesce("open_ms", "day_ms") / DAY_MS).alias("_day"), "open_ms") \
+        .agg(F.min("candle").alias("candle"), F.min("failure").alias("failure"))
+    span = slices.withColumn("_day", F.explode(F.sequence(
+        F.floor(F.col("slice_start") / DAY_MS), F.floor((F.col("slice_end") - 1) / DAY_MS))))
+    inside = (F.col("open_ms") >= F.col("slice_start")) & (F.col("open_ms") < F.col("slice_end"))
+    return span.join(known, ["symbol", "interval", "_day"], "left").groupBy(*slices.columns).agg(
+        F.sort_array(F.collect_list(F.when(inside, F.struct("open_ms", "candle")))).alias("candles"),
+        F.sort_array(F.collect_list(F.when(F.col("failure").isNotNull(), F.struct(
+            (F.col("_day") * DAY_MS).alias("day_ms"), "failure")))).alias("failures"))
+
+
+def recorded_api(asked) -> Fetch:
+    """The requests of one slice of ``with_recorded_answers``, answered as the API would: the first
+    ``limit`` candles of the span in order, or the status of the first failing day in it."""
+    times = [c["open_ms"] for c in asked.candles]
+
+    def fetch(symbol: str, interval: str, start: int, end: int, limit: int) -> tuple[int, str | None]:
+        for failure in asked.failures:
+            if failure["day_ms"] < end and failure["day_ms"] + DAY_MS > start:
+                return failure["failure"], None
+        first, last = bisect_left(times, start), bisect_left(times, end)
+        return 200, f"[{','.join(c['candle'] for c in asked.candles[first:min(last, first + limit)])}]"
+
+    return fetch

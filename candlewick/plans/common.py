@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import use_utc
+from candlewick.operators.history import merge_history
+from candlewick.session import exists, scratch_path, use_utc
+from candlewick.sources.kline_pages import HISTORY_COLUMNS
+from candlewick.sources.sinks import read_history, write_history
 from candlewick.sources.tables import read_table
 
 
@@ -16,17 +19,32 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def write_or_return(df: DataFrame, output: str | None, partition_by: list[str] | None = None,
-                    mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` to ``output`` as Parquet and return the written table; without an output,
-    return ``df`` unchanged (lazy)."""
-    if output is None:
-        return df
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(output)
-    return df.sparkSession.read.parquet(output)
+def written(df: DataFrame, name: str, output: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to ``output``, by default a new folder under the checkpoint root,
+    and return the written table."""
+    output = output or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(output)
+    return df.sparkSession.read.schema(df.schema).parquet(output)
+
+
+def written_history(df: DataFrame, name: str, output: str | None = None, replace_all: bool = False) -> DataFrame:
+    """``written`` for candles, partitioned by symbol and interval. In a history that exists only
+    the series of ``df`` are replaced, unless ``replace_all``."""
+    output = output or scratch_path(df.sparkSession, name)
+    write_history(df, output, replace_all)
+    return read_history(df, output)
+
+
+def add_to_history(candles: DataFrame, path: str) -> DataFrame:
+    """Merge decoded page candles into the history at ``path`` (see ``merge_history``), rewriting
+    only the series they belong to, and return the history. The merged series are complete in a
+    folder of their own before any of the old ones is replaced."""
+    spark = candles.sparkSession
+    old = candles.select(*HISTORY_COLUMNS).limit(0)
+    if exists(spark, path):
+        series = candles.select("symbol", "interval").distinct()
+        old = read_history(old, path).join(series, ["symbol", "interval"], "left_semi").select(*HISTORY_COLUMNS)
+    return written_history(written(merge_history(old, candles), "merged-series"), "history", path)
 
 
 def latest_ingest(predictions: DataFrame) -> dt.datetime | None:

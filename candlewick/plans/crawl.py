@@ -7,30 +7,26 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import epoch_ms
 from candlewick.operators import backfill as B
-from candlewick.plans.common import table, write_or_return
+from candlewick.plans.common import add_to_history, table, written, written_history
+from candlewick.session import scratch_path
 from candlewick.sources import kline_pages as KP
-from candlewick.sources.sinks import read_history, write_history
+from candlewick.sources.sinks import write_messages
 
 
 def crawl_history_backfill(spark: SparkSession, data_dir: str, output: str | None = None,
                            quarantine_output: str | None = None) -> DataFrame:
-    """Decode crawled pages into candle history rows (one per candle element); failed
-    pages give no rows and do not stop the others. With ``output`` the rows are written
-    partitioned by symbol and interval; with ``quarantine_output`` unusable pages too."""
+    """Decode crawled pages into candle history rows (one per candle element), written
+    partitioned by symbol and interval. Failed pages give no rows and do not stop the others;
+    they are written to ``quarantine_output``."""
     pages = table(spark, data_dir, "kline_pages")
-    rows = KP.decode_pages(pages).drop("fetched_at")
-    if quarantine_output is not None:
-        KP.quarantine(pages).write.mode("overwrite").parquet(quarantine_output)
-    if output is None:
-        return rows
-    write_history(rows, output)
-    return read_history(rows, output)
+    written(KP.quarantine(pages), "page-quarantine", quarantine_output)
+    return written_history(KP.decode_pages(pages).drop("fetched_at"), "crawled-history", output)
 
 
 def kline_page_quarantine(spark: SparkSession, data_dir: str,
                           output: str | None = None) -> DataFrame:
     """Crawled pages that cannot be decoded, with the reason, for retry."""
-    return write_or_return(KP.quarantine(table(spark, data_dir, "kline_pages")), output)
+    return written(KP.quarantine(table(spark, data_dir, "kline_pages")), "page-quarantine", output)
 
 
 def crawl_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +41,10 @@ def crawl_cursor_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def produce_ticks_from_pages(spark: SparkSession, data_dir: str, exchange: str = "binance",
                              output: str | None = None) -> DataFrame:
-    """The tick message of each successful latest-candle response, keyed by symbol.
-    With ``output`` the key/value messages are also written as a tick folder."""
+    """The tick message of each successful latest-candle response, keyed by symbol and published
+    to the folder ``output``."""
     ticks = KP.ticks_from_pages(table(spark, data_dir, "kline_pages"), exchange)
-    if output is not None:
-        ticks.select(F.col("key").cast("binary").alias("key"),
-                     F.col("value").cast("binary").alias("value")) \
-            .write.mode("append").parquet(output)
+    write_messages(ticks, output or scratch_path(spark, "ticks"))
     return ticks
 
 
@@ -67,6 +60,24 @@ def backfill_slices(spark: SparkSession, data_dir: str) -> DataFrame:
                          table(spark, data_dir, "markets"))
 
 
+def crawl_slices_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Crawl the planned backfill slices against recorded API responses, before the real API is
+    asked: one row per request, so that failed slices can be retried. The candles are merged into
+    the history at ``output``; a slice that fails leaves the others as they are."""
+    settings = table(spark, data_dir, "crawl_settings")
+    slices = backfill_slices(spark, data_dir).join(settings.select("settings_id", "page_limit"), "settings_id")
+    asked = B.with_recorded_answers(slices, table(spark, data_dir, "api_days"), table(spark, data_dir, "kline_pages"))
+    pages = written(B.crawl_slices(asked, B.recorded_api, max_parallel=None), "crawled-pages")
+    candles = KP.decode_pages(pages.withColumns({"page_id": F.monotonically_increasing_id(), "fetched_at": F.current_timestamp()}))
+    add_to_history(candles, output or scratch_path(spark, "crawled-history"))
+    opens = F.transform("_elements", KP.element_open_ms)
+    failed = ~F.col("usable")
+    return KP.with_usable(pages).select(
+        "settings_id", "symbol", "interval", "slice_no", "page_no", F.col("start_time").alias("cursor_ms"),
+        failed.alias("failed"), "status", F.when(failed, 0).otherwise(F.size("_elements")).alias("n_candles"),
+        F.when(~failed, F.array_min(opens)).alias("first_open_ms"), F.when(~failed, F.array_max(opens)).alias("last_open_ms"))
+
+
 def backfill_klines_paged(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                           end_ms: int | None = None, limit: int = 1000) -> DataFrame:
     """Every page the cursor-paging crawler would fetch from a stand-in API serving the

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import grading as G
 from candlewick.operators.sequence import DEFAULT_BLOCK_ROWS
-from candlewick.plans.common import table, write_or_return
+from candlewick.plans.common import table, written
 
 PREDICTION_COLUMNS = ["doc_id", "ingest_ts", "timestamp_ms", "symbol", "exchange", "open",
                       "high", "low", "close", "volume", "prediction", "batch_id"]
@@ -66,7 +66,7 @@ def dedupe_predictions(spark: SparkSession, data_dir: str, output: str | None =
     rest = [c for c in PREDICTION_COLUMNS if c != "doc_id"]
     out = preds.groupBy(*rest).agg(F.min("doc_id").alias("doc_id"),
                                    F.count(F.lit(1)).alias("copies"))
-    return write_or_return(out.select("doc_id", *rest, "copies"), output)
+    return written(out.select("doc_id", *rest, "copies"), "predictions-once", output)
 
 
 def prediction_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import candles as C
 from candlewick.operators import rolling as R
 from candlewick.operators.sequence import DEFAULT_BLOCK_ROWS
-from candlewick.plans.common import table, write_or_return
+from candlewick.plans.common import table, written
 
 
 def candles_of(spark: SparkSession, data_dir: str, interval: str = "1m") -> DataFrame:
@@ -27,7 +27,7 @@ def candle_features(spark: SparkSession, data_dir: str, interval: str = "1m",
                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The model's feature table (rows with any missing feature or price dropped)."""
     df = R.candle_features(candles_of(spark, data_dir, interval), block_rows)
-    return write_or_return(df, output)
+    return written(df, "candle-features", output)
 
 
 def direction_labels(spark: SparkSession, data_dir: str, shift: int = 5, interval: str = "1m",
@@ -35,7 +35,7 @@ def direction_labels(spark: SparkSession, data_dir: str, shift: int = 5, interva
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Feature rows labelled with whether the close is higher ``shift`` candles later."""
     labels = R.labels_from_candles(candles_of(spark, data_dir, interval), shift, block_rows)
-    return write_or_return(labels, output)
+    return written(labels, "direction-labels", output)
 
 
 def label_balance(spark: SparkSession, data_dir: str, shift: int = 5) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import history as H
-from candlewick.plans.common import table, write_or_return
+from candlewick.plans.common import table, written, written_history
+from candlewick.session import exists
 from candlewick.sources import history_files as HF
 from candlewick.sources import kline_pages as KP
-from candlewick.sources.sinks import read_history, write_history
 
 
 def history_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +21,12 @@ def load_history_files(spark: SparkSession, data_dir: str,
                        rejects_output: str | None = None) -> DataFrame:
     """Canonical candles from the landed CSV files, bound by column name.
 
-    Rejected files (with their missing columns) are written to ``rejects_output`` when
-    given. Raises ValueError when no file is accepted.
+    Rejected files (with their missing columns) are written to ``rejects_output``. Raises
+    ValueError when no file is accepted.
     """
     lines = table(spark, data_dir, "csv_lines")
     validation = HF.validate_files(lines)
-    if rejects_output is not None:
-        validation.where(~F.col("accepted")).drop("columns").write.mode("overwrite") \
-            .parquet(rejects_output)
+    written(validation.where(~F.col("accepted")).drop("columns"), "rejected-files", rejects_output)
     if validation.where("accepted").limit(1).count() == 0:
         raise ValueError("no landed history file has the required columns")
     return HF.load_files(lines, validation)
@@ -54,7 +52,7 @@ def union_candle_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def kline_quality_violations(spark: SparkSession, data_dir: str,
                              output: str | None = None) -> DataFrame:
     """History rows that break price, volume or time rules, one row per broken rule."""
-    return write_or_return(H.quality_violations(table(spark, data_dir, "klines")), output)
+    return written(H.quality_violations(table(spark, data_dir, "klines")), "quality-violations", output)
 
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +65,17 @@ def merge_history_klines(spark: SparkSession, data_dir: str,
     """Upsert freshly crawled page candles into the history (one row per key)."""
     merged = H.merge_history(table(spark, data_dir, "klines"),
                              KP.decode_pages(table(spark, data_dir, "kline_pages")))
-    if output is None:
-        return merged
-    write_history(merged, output, replace_all=True)
-    return read_history(merged, output)
+    return written_history(merged, "history", output, replace_all=True)
 
 
 def overwrite_history_partitions(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
-    """Replace the history partitions a new crawl covers; others are kept as they are."""
-    klines = table(spark, data_dir, "klines")
+    """Replace the history partitions a new crawl covers; others are kept as they are. In a
+    history that exists at ``output`` only the replaced partitions are written."""
     new = KP.decode_pages(table(spark, data_dir, "kline_pages"))
-    result = H.overwrite_partitions(klines, new)
-    if output is None:
-        return result
-    write_history(klines, output, replace_all=True)
-    write_history(new.select(*KP.HISTORY_COLUMNS), output)
-    return read_history(klines, output)
+    if output is not None and exists(spark, output):
+        return written_history(new.select(*KP.HISTORY_COLUMNS), "history", output)
+    return written_history(H.overwrite_partitions(table(spark, data_dir, "klines"), new), "history", output)
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,7 @@ from candlewick.sources.models import publish_model
 
 def _split_labels(spark: SparkSession, data_dir: str, shift: int, test_size: float,
                   order=("timestamp_ms", "symbol")) -> DataFrame:
-    checkpoint_root(spark)
-    labelled = PF.direction_labels(spark, data_dir, shift)
-    return M.ordered_split(labelled.checkpoint(eager=True), test_size, order)
+    return M.ordered_split(PF.direction_labels(spark, data_dir, shift), test_size, order)
 
 
 def ordered_train_test_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,

@@ -72,6 +72,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/candlewick/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The path and its file system, as the session reads it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jpath, files = file_system(spark, path)
+    return bool(files.exists(jpath))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (for pandas state functions
     and ``mapInPandas``): zip it once per SparkContext and add it with ``addPyFile``."""

@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.session import exists, file_system
+
 TIME = "timestamp_ms"
 EVENT = "event_ms"          # the row's own time; TIME is where it stands in the order
 EARLIER = "earlier"         # released by an earlier batch, here for others to reach back to
@@ -81,7 +83,7 @@ class EventOrder:
         if folder not in self._written:
             self._written.append(folder)
         for old in self._written[:-2]:
-            path, files = _files(spark, old)
+            path, files = file_system(spark, old)
             files.delete(path, True)
         self._written = self._written[-2:]
 
@@ -98,16 +100,11 @@ def _progress(spark: SparkSession, folder: str) -> dict:
     return json.loads(spark.read.text(f"{folder}/progress").first()["value"])
 
 
-def _files(spark: SparkSession, folder: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def _last_batch(spark: SparkSession, folder: str) -> int | None:
     """The newest batch that was written completely."""
-    path, files = _files(spark, folder)
+    path, files = file_system(spark, folder)
     if not files.exists(path):
         return None
     found = [int(x.getPath().getName()) for x in files.listStatus(path)]
-    done = [n for n in found if files.exists(_files(spark, f"{folder}/{n}/progress/_SUCCESS")[0])]
+    done = [n for n in found if exists(spark, f"{folder}/{n}/progress/_SUCCESS")]
     return max(done, default=None)

@@ -1,13 +1,16 @@
 import csv
 import io
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick.operators import backfill as B
 from candlewick.plans import crawl as PC
 from candlewick.plans import features as PF
 from candlewick.plans import ingest as PI
 from candlewick.sources import history_files as HF
+from candlewick.sources import kline_pages as KP
 from tests.oracle import compare_with_sql
 
 SQL_CHECKED = {
@@ -175,52 +178,67 @@ def test_paging_laws(spark, sf_mid):
             assert b.cursor_ms == a.last_open_ms + 1
 
 
-def test_crawl_slices_with_stand_in_api(spark):
-    """A made-up API serving 7 candles of 1 minute; one symbol always fails."""
-    import json
+SLICES = "settings_id bigint, symbol string, interval string, slice_no int, slice_start bigint, slice_end bigint, page_limit int"
 
-    from candlewick.operators.backfill import crawl_slices
-    from candlewick.sources.kline_pages import decode_pages
 
+def test_crawl_slices_over_http(spark):
+    """A made-up API serving 7 one-minute candles; one symbol always fails."""
     def fetch(symbol, interval, start, end, limit):
         if symbol == "BAD":
             raise ConnectionError("refused")
         times = [t for t in range(0, 7 * 60000, 60000) if start <= t < end][:limit]
         return 200, json.dumps([[t, "1", "2", "0.5", "1.5", "3", t + 59999, "1", 1, "1", "1", "0"] for t in times])
 
-    slices = spark.createDataFrame([("OK", "1m", 0, 0, 10 ** 9), ("BAD", "1m", 0, 0, 10 ** 9)],
-                                   "symbol string, interval string, slice_no int, slice_start bigint, slice_end bigint")
-    pages = crawl_slices(slices, fetch, limit=3, max_parallel=2).collect()
-    ok = sorted(p.page_no for p in pages if p.slice_symbol == "OK")
-    assert ok == [0, 1, 2]
-    bad = [p for p in pages if p.slice_symbol == "BAD"]
+    slices = spark.createDataFrame([(1, "OK", "1m", 0, 0, 4 * 60000, 3), (1, "OK", "1m", 1, 4 * 60000, 10 ** 9, 3),
+                                    (1, "BAD", "1m", 0, 0, 10 ** 9, 3)], SLICES)
+    pages = B.crawl_slices(slices, lambda _: fetch, max_parallel=2)
+    found = pages.collect()
+    assert sorted((p.slice_no, p.page_no, len(json.loads(p.body))) for p in found if p.symbol == "OK") == \
+        [(0, 0, 3), (0, 1, 1), (1, 0, 3), (1, 1, 0)]  # a full last page is followed by an empty one
+    bad = [p for p in found if p.symbol == "BAD"]
     assert len(bad) == 1 and bad[0].error.startswith("ConnectionError")
-    as_pages = spark.createDataFrame(
-        [(i, p.slice_symbol, "1m", p.start_time, 3, None, p.status, p.body) for i, p in enumerate(pages) if p.status],
-        "page_id bigint, symbol string, interval string, start_time bigint, page_limit int, fetched_at timestamp, status int, body string")
-    assert decode_pages(as_pages).count() == 7
+    assert KP.decode_pages(pages.selectExpr("*", "1L AS page_id", "now() AS fetched_at")).count() == 7
+
+
+def _requests(slices, days, pages):
+    """Every request of the crawl, from the rules alone."""
+    day, usable, candles, failing = 86_400_000, [], {}, {}
+    for r in [*days, *pages]:
+        try:
+            body = json.loads(r.body)
+            ok = r.status == 200 and isinstance(body, list) and all(isinstance(e, list) for e in body)
+        except (TypeError, ValueError):
+            ok = False
+        if ok:
+            candles.setdefault((r.symbol, r.interval), set()).update(int(e[0]) for e in body)
+        elif "day_ms" in r:
+            failing.setdefault((r.symbol, r.interval), []).append((r.day_ms // day * day, r.status))
+    for s in slices:
+        cursor, page, key = s.slice_start, 0, (s.symbol, s.interval)
+        while cursor < s.slice_end:
+            bad = sorted(f for f in failing.get(key, []) if f[0] < s.slice_end and f[0] + day > cursor)
+            found = [] if bad else sorted(t for t in candles.get(key, ()) if cursor <= t < s.slice_end)[:s.page_limit]
+            yield (s.settings_id, s.symbol, s.interval, s.slice_no, page, cursor, bool(bad), bad[0][1] if bad else 200,
+                   len(found), min(found, default=None), max(found, default=None))
+            if len(found) < s.page_limit:
+                break
+            cursor, page = found[-1] + 1, page + 1
 
 
-def test_kline_api_source_pages_each_slice(spark):
-    """A made-up API serving 7 one-minute candles; symbol BAD always fails."""
-    import json
-
-    from candlewick.sources.kline_api import read_kline_api
-
-    def fetch(symbol, interval, start, end, limit):
-        if symbol == "BAD":
-            raise ConnectionError("refused")
-        times = [t for t in range(0, 7 * 60000, 60000) if start <= t < end][:limit]
-        return 200, json.dumps([[t, "1", "2", "0.5", "1.5", "3", t + 59999, "1", 1, "1", "1", "0"] for t in times])
-
-    slices = spark.createDataFrame(
-        [("OK", "1m", 0, 0, 4 * 60000), ("OK", "1m", 1, 4 * 60000, 10 ** 9), ("BAD", "1m", 0, 0, 10 ** 9)],
-        "symbol string, interval string, slice_no int, slice_start bigint, slice_end bigint")
-    pages = read_kline_api(spark, slices, fetch, limit=3).collect()
-    ok = sorted((p.slice_no, p.page_no, len(json.loads(p.body))) for p in pages if p.slice_symbol == "OK")
-    assert ok == [(0, 0, 3), (0, 1, 1), (1, 0, 3), (1, 1, 0)]  # a full last page is followed by an empty one
-    bad = [p for p in pages if p.slice_symbol == "BAD"]
-    assert len(bad) == 1 and bad[0].error.startswith("ConnectionError")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_of_recorded_slices(spark, data_root, tmp_path, folder):
+    d, out = f"{data_root}/{folder}", str(tmp_path / "history")
+    got = PC.crawl_slices_run(spark, d, output=out)
+    limits = spark.read.parquet(f"{d}/crawl_settings.parquet").select("settings_id", "page_limit")
+    want = list(_requests(PC.backfill_slices(spark, d).join(limits, "settings_id").collect(),
+                          *(spark.read.parquet(f"{d}/{t}.parquet").collect() for t in ("api_days", "kline_pages"))))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+    assert any(r[6] for r in want) and any(r[8] for r in want)
+    history = spark.read.parquet(out)
+    assert history.count() == history.select("symbol", "interval", "open_time").distinct().count() > 0
+    before = history.count()
+    PC.crawl_slices_run(spark, d, output=out)           # a second crawl adds nothing
+    assert spark.read.parquet(out).count() == before
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -53,7 +53,7 @@ def test_daily_history_keeps_its_interval(spark, tmp_path):
 
 def test_crawl_has_no_page_limit_and_reports_a_stuck_cursor():
     from candlewick.operators.backfill import crawl_slice
-    pages = list(crawl_slice(lambda s, i, start, end, n: (200, f"[[{start}]]"), "A", "1m", 0, 0, 10_050, limit=1))
+    pages = list(crawl_slice(lambda s, i, start, end, n: (200, f"[[{start}]]"), "A", "1m", 0, 10_050, limit=1))
     assert len(pages) == 10_050 and pages[-1][-1] is None
-    stuck = list(crawl_slice(lambda s, i, start, end, n: (200, "[[3]]"), "A", "1m", 0, 0, 99, limit=1))
+    stuck = list(crawl_slice(lambda s, i, start, end, n: (200, "[[3]]"), "A", "1m", 0, 99, limit=1))
     assert len(stuck) == 3 and "cursor" in stuck[-1][-1]
