@@ -88,6 +88,22 @@ def grade_predictions(df: DataFrame, mode: str = "as_coded", horizon: int = 1,
     return grade(df, mode, horizon, block_rows).select(*GRADE_COLUMNS)
 
 
+def compare_labels(predictions: DataFrame, other: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Two labels of the same rows, ``prediction`` and the column ``other``, tested against the move
+    to the symbol's next evaluable close: per symbol graded, live_correct, challenger_correct and
+    agree (both labels equal)."""
+    rows = evaluable(predictions).select("doc_id", "symbol", "timestamp_ms", "ingest_ts", "close", "prediction", other)
+    pos = dense_position(rows, ["symbol"], symbol_order(), F.floor(F.col("timestamp_ms") / F.lit(MINUTE_MS)))
+    order = Window.partitionBy("symbol", BLOCK).orderBy("pos")
+    framed = blocked_frames(pos, "pos", block_rows, after=1).withColumn("_next", F.lead("close").over(order)) \
+        .where(~F.col(CONTEXT) & F.col("_next").isNotNull())
+    return framed.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("graded"),
+        *[F.count_if(is_correct(F.col(label), F.col("_next"), F.col("close"))).alias(name)
+          for label, name in (("prediction", "live_correct"), (other, "challenger_correct"))],
+        F.count_if(F.col("prediction") == F.col(other)).alias("agree"))
+
+
 def running_totals(df: DataFrame, order: list[Column], bucket: Column, flag: str,
                    total_col: str = "total", hits_col: str = "correct_total") -> DataFrame:
     """Cumulative row count and count of true ``flag`` in one global ``order``.

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import INTERVAL_MS, epoch_ms, interval_ms, missing, nan_to_null
+from candlewick.functions.columns import INTERVAL_MS, epoch_ms, interval_ms, is_infinite, missing, nan_to_null
 from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
                                            dense_position)
 from candlewick.sources.history_files import interval_from_file_name
@@ -57,6 +57,27 @@ def merge_history(klines: DataFrame, page_rows: DataFrame) -> DataFrame:
                          for c in HISTORY_COLUMNS])
 
 
+def serve_candles(history: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One-minute candles from history and, where it has none yet, from live ticks: symbol,
+    open_time, source ('history' or 'live'), open, high, low, close, volume.
+
+    A history row is taken whole, even where its values are null. A tick is a partial view of an
+    open candle, so a live candle is its newest tick (by ingest_ts, then broker_ts, partition,
+    offset, topic); ticks without symbol, timestamp_ms or a finite close are skipped. One
+    aggregation that combines before the shuffle.
+    """
+    place = {"ingest_ts": "timestamp", "broker_ts": "timestamp", "partition": "int", "offset": "bigint", "topic": "string"}
+    values = [nan_to_null(F.col(c)).alias(c) for c in _OHLCV]
+    old = history.where(F.col("interval") == "1m").select("symbol", "open_time", F.struct(
+        F.lit(True).alias("kept"), *[F.lit(None).cast(kind).alias(c) for c, kind in place.items()], *values).alias("_r"))
+    usable = F.col("symbol").isNotNull() & F.col("timestamp_ms").isNotNull() & ~missing(F.col("close")) & ~is_infinite(F.col("close"))
+    new = ticks.where(usable).select("symbol", F.timestamp_millis("timestamp_ms").alias("open_time"), F.struct(
+        F.lit(False).alias("kept"), *[F.col(c).cast(kind).alias(c) for c, kind in place.items()], *values).alias("_r"))
+    best = old.unionByName(new).groupBy("symbol", "open_time").agg(F.max("_r").alias("_r"))
+    return best.select("symbol", "open_time", F.when(F.col("_r.kept"), "history").otherwise("live").alias("source"),
+                       *[F.col(f"_r.{c}").alias(c) for c in _OHLCV])
+
+
 def overwrite_partitions(klines: DataFrame, page_rows: DataFrame) -> DataFrame:
     """New rows, plus history rows of every (symbol, interval) the new crawl does not
     touch; history rows of touched partitions are replaced. Multiplicity kept."""

@@ -70,6 +70,24 @@ def scaler_stats(rows: DataFrame, features: Sequence[str]) -> list[dict]:
     return out
 
 
+def growing_stats(rows: DataFrame, block: str, features: Sequence[str]) -> list[list[dict]]:
+    """``scaler_stats`` of the rows of block 0, of blocks 0 and 1, and so on. The rows are read once:
+    each block gives a count, a mean and a variance per feature, and these add up."""
+    per = rows.groupBy(block).agg(F.count(F.lit(1)).alias("n"), *[
+        f(x).alias(f"{x}__{name}") for x in features for name, f in (("mean", F.avg), ("var", F.var_pop))]).orderBy(block).collect()
+    result, n, mean, square = [], 0, dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0)
+    for r in per:
+        total = n + r["n"]
+        for x in features:
+            apart = r[f"{x}__mean"] - mean[x]
+            square[x] += r[f"{x}__var"] * r["n"] + apart ** 2 * n * r["n"] / total
+            mean[x] += apart * r["n"] / total
+        n = total
+        spread = {x: math.sqrt(square[x] / n) for x in features}
+        result.append([{"feature": x, "mean": mean[x], "std": spread[x], "scale": spread[x] or 1.0, "n": n} for x in features])
+    return result
+
+
 def stats_frame(spark, stats: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(s["feature"], s["mean"], s["std"], s["scale"], s["n"]) for s in stats],

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import epoch_ms, iso_utc_text, nan_to_null
+from candlewick.functions.columns import epoch_ms, is_infinite, iso_utc_text, nan_to_null
 from candlewick.sources.kline_pages import tick_json
 
 MINUTE_MS = 60_000
@@ -71,12 +71,12 @@ def history_as_ticks(klines: DataFrame, exchange: str = "binance") -> DataFrame:
                     ts_ms.alias("timestamp_ms"), prices[3].alias("close"))
 
 
-def to_documents(scored: DataFrame) -> DataFrame:
-    """Scored ticks as stored prediction documents: ten fields, '@timestamp' restored from
-    the tick's text (empty text becomes null) and NaN numbers as null."""
+def to_documents(scored: DataFrame, *keys: str) -> DataFrame:
+    """Scored ticks as stored prediction documents: the columns ``keys`` and ten fields, '@timestamp' restored from
+    the tick's text (empty text becomes null); NaN and infinite numbers, which JSON lacks, as null."""
     return scored.select(
-        F.when(F.col("ts_iso") != "", F.col("ts_iso")).alias("@timestamp"), "timestamp_ms",
-        "symbol", "exchange", *[nan_to_null(F.col(c)).alias(c) for c in
+        *keys, F.when(F.col("ts_iso") != "", F.col("ts_iso")).alias("@timestamp"), "timestamp_ms",
+        "symbol", "exchange", *[F.when(~is_infinite(F.col(c)), nan_to_null(F.col(c))).alias(c) for c in
                                 ["open", "high", "low", "close", "volume"]],
         "prediction")
 

@@ -47,6 +47,22 @@ def add_to_history(candles: DataFrame, path: str) -> DataFrame:
     return written_history(written(merge_history(old, candles), "merged-series"), "history", path)
 
 
+def update_series(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table of series (by symbol) to ``path`` and return it. Of a table that exists, only the
+    series that differ from ``rows`` are rewritten; those that ``rows`` lacks stay."""
+    spark, keyed = rows.sparkSession, rows.withColumn("series", F.concat(F.lit("s-"), F.url_encode("symbol")))
+    if exists(spark, path):
+        def sums(table: DataFrame) -> DataFrame:
+            return table.groupBy("series").agg(F.count(F.lit(1)).alias("n"), F.sum(
+                F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("sum"))
+        keyed = written(keyed, "series-update")
+        same = sums(keyed).join(sums(spark.read.schema(keyed.schema).parquet(path)), ["series", "n", "sum"], "left_semi")
+        keyed = written(keyed.join(same, "series", "left_anti").select(*keyed.columns), "series-update")
+    keyed.sortWithinPartitions("series").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("series").parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path).select(*rows.columns)
+
+
 def latest_ingest(predictions: DataFrame) -> dt.datetime | None:
     """The newest ``ingest_ts`` in the predictions: the data's own 'now', used when no
     ``as_of`` is given. One scalar aggregate; nothing but that value reaches the driver."""

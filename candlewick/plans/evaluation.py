@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import grading as G
 from candlewick.operators.sequence import DEFAULT_BLOCK_ROWS
+from candlewick.operators.trading import paper_trades
 from candlewick.plans.common import table, written
 
 PREDICTION_COLUMNS = ["doc_id", "ingest_ts", "timestamp_ms", "symbol", "exchange", "open",
@@ -55,6 +56,11 @@ def evaluator_poll_totals(spark: SparkSession, data_dir: str, size: int = 200) -
     return G.poll_totals(_preds(spark, data_dir), size)
 
 
+def paper_trade_predictions(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """What following the predictions would have earned per symbol, and the worst loss on the way."""
+    return paper_trades(_preds(spark, data_dir), block_rows)
+
+
 def dedupe_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collapse rows written twice by retried micro-batches: rows equal in every column but
     doc_id (nulls and NaN equal) become one row, the smallest doc_id, with ``copies``.

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import rolling as R
+from candlewick.operators.drift import distribution_distance
 from candlewick.operators.sequence import DEFAULT_BLOCK_ROWS
 from candlewick.plans.common import table, written
+from candlewick.sources import tick_messages as TM
 
 
 def candles_of(spark: SparkSession, data_dir: str, interval: str = "1m") -> DataFrame:
@@ -47,6 +49,15 @@ def label_balance(spark: SparkSession, data_dir: str, shift: int = 5) -> DataFra
     ).withColumn("share_up", F.col("positives") / F.col("rows"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of the live ticks have moved from those the model is trained on, per
+    symbol and feature, to decide when to retrain."""
+    ticks = TM.parse_ticks(table(spark, data_dir, "tick_messages")).where("symbol IS NOT NULL AND timestamp_ms IS NOT NULL")
+    live = R.rolling_features(ticks, R.tick_order(), bucket_ms=60_000)
+    train = R.candle_features(candles_of(spark, data_dir))
+    return distribution_distance(train, live, R.FEATURES, lambda rows: written(rows, "feature-counts"))
+
+
 def resample_candles(spark: SparkSession, data_dir: str, target: str = "1h",
                      source_interval: str = "1m") -> DataFrame:
     """One-minute candles rolled up to epoch-aligned ``target`` buckets (OHLCV rules)."""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import history as H
-from candlewick.plans.common import table, written, written_history
-from candlewick.session import exists
+from candlewick.plans.common import table, update_series, written, written_history
+from candlewick.session import exists, scratch_path
 from candlewick.sources import history_files as HF
 from candlewick.sources import kline_pages as KP
+from candlewick.sources import tick_messages as TM
 
 
 def history_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,14 @@ def merge_history_klines(spark: SparkSession, data_dir: str,
     return written_history(merged, "history", output, replace_all=True)
 
 
+def serving_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One table of one-minute candles from the history and the live ticks. A rerun with newer
+    history replaces live candles and rewrites only the series that changed."""
+    history = H.merge_history(table(spark, data_dir, "klines"), KP.decode_pages(table(spark, data_dir, "kline_pages")))
+    rows = H.serve_candles(history, TM.parse_ticks(table(spark, data_dir, "tick_messages")))
+    return update_series(rows, output or scratch_path(spark, "serving-candles"))
+
+
 def overwrite_history_partitions(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
     """Replace the history partitions a new crawl covers; others are kept as they are. In a

@@ -12,7 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import model as M
+from candlewick.plans.training import trained_model
 from candlewick.session import scratch_path, use_utc
+from candlewick.sources.models import load_model
 from candlewick.streaming import jobs as J
 
 
@@ -34,13 +36,7 @@ def stream_score_ticks(spark: SparkSession, data_dir: str, model: PipelineModel
     model folder, or a publish folder (its newest published version; loaded once; an unreadable model
     fails before the stream starts); by default the open/high/low/close model trained on
     this folder's history."""
-    if isinstance(model, str):
-        from candlewick.sources.models import is_publish_dir, load_current_model
-        model = (load_current_model(spark, model) if is_publish_dir(spark, model)
-                 else PipelineModel.load(model))
-    if model is None:
-        from candlewick.plans.training import trained_model
-        model = trained_model(spark, data_dir, features=tuple(M.OHLC_FEATURES), max_iter=max_iter)
+    model = load_model(spark, model or trained_model(spark, data_dir, features=tuple(M.OHLC_FEATURES), max_iter=max_iter))
     base = output or scratch_path(spark, "stream_score_ticks")
     sink = f"{base}/predictions"
     q = J.score_stream(_stream_of(spark, data_dir, "tick_messages"), model, sink,
@@ -76,6 +72,15 @@ def stream_grade_predictions(spark: SparkSession, data_dir: str, mode: str = "as
         "accuracy")
 
 
+def index_prediction_documents(spark: SparkSession, data_dir: str, output: str | None = None,
+                               max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:
+    """Scored ticks written to the document store that the dashboard and the evaluator read."""
+    base = output or scratch_path(spark, "prediction_documents")
+    J.document_stream(_stream_of(spark, data_dir, "predictions", max_files_per_trigger), f"{base}/documents",
+                      f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return J.read_documents(spark, f"{base}/documents")
+
+
 def stream_prediction_timeseries(spark: SparkSession, data_dir: str, width: str = "1 minute",
                                  output: str | None = None,
                                  max_files_per_trigger: int | None = REPLAY_FILES_PER_TRIGGER) -> DataFrame:

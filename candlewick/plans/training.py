@@ -1,11 +1,9 @@
 """Model jobs: ordered split, standardizer, training, holdout, batch scoring, back-test and
 the nightly retrain.
 
-Training reads the labelled table once: it is checkpointed to the session's checkpoint
-folder (reliable storage, lineage cut) before the split, the scaler fit and the trees use it.
-Trained models are kept per process and data folder so the jobs that need "the trained
-model" (holdout, batch scoring, back-test) do not retrain; pass ``model_dir`` to save one or
-``model`` to use your own.
+The labelled table is written once, before the split, the scaler fit and the trees use it.
+Training saves its model. The jobs that need one (holdout, batch scoring, back-test) take it as
+``model``, a model or its folder, and train one only without it.
 """
 
 from __future__ import annotations
@@ -17,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
+from candlewick.operators import grading as G
 from candlewick.operators import model as M
 from candlewick.operators import rolling as R
 from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
                                            dense_position)
 from candlewick.plans import features as PF
-from candlewick.session import checkpoint_root
-from candlewick.sources.models import publish_model
+from candlewick.plans.common import table, written
+from candlewick.session import checkpoint_root, scratch_path
+from candlewick.sources.models import load_model, publish_model
 
 
 def _split_labels(spark: SparkSession, data_dir: str, shift: int, test_size: float,
@@ -67,10 +67,8 @@ def _train(spark: SparkSession, data_dir: str, features: list[str], shift: int,
     stats = M.scaler_stats(train, features)
     model = M.train_classifier(train, stats, seed=seed, maxIter=max_iter)
     test = M.predict_class(rows.where(F.col("split") == "test"), model)
-    summary = {"n_train": train.count()}
-    if model_dir is not None:
-        model.write().overwrite().save(model_dir)
-    return model, test, summary
+    model.write().overwrite().save(model_dir or scratch_path(spark, "model"))
+    return model, test, {"n_train": stats[0]["n"]}
 
 
 def _report(test: DataFrame, n_train: int) -> DataFrame:
@@ -110,20 +108,22 @@ def trained_model(spark: SparkSession, data_dir: str, features=tuple(M.ROLLING_F
 
 def holdout_predictions(spark: SparkSession, data_dir: str, shift: int = 5,
                         test_size: float = 0.2, max_iter: int = 100,
-                        seed: int = 42) -> DataFrame:
+                        seed: int = 42, model: PipelineModel | str | None = None) -> DataFrame:
     """The trained model's class for every test row next to its label."""
-    _, test, _ = _train(spark, data_dir, M.ROLLING_FEATURES, shift, test_size, max_iter,
-                        seed, None)
+    if model is None:
+        _, test, _ = _train(spark, data_dir, M.ROLLING_FEATURES, shift, test_size, max_iter, seed, None)
+    else:
+        test = M.predict_class(_split_labels(spark, data_dir, shift, test_size).where("split = 'test'"), load_model(spark, model))
     return test.select("symbol", "timestamp_ms", "target", "predicted",
                        (F.col("predicted") == F.col("target")).alias("correct"))
 
 
 def batch_predict_history(spark: SparkSession, data_dir: str,
-                          model: PipelineModel | None = None, interval: str = "1m",
+                          model: PipelineModel | str | None = None, interval: str = "1m",
                           max_iter: int = 100) -> DataFrame:
     """Score every candle (warm-up rows included) with the model: UP, DOWN, or UNKNOWN /
     ERROR where an input is missing / infinite."""
-    model = model or trained_model(spark, data_dir, max_iter=max_iter)
+    model = load_model(spark, model or trained_model(spark, data_dir, max_iter=max_iter))
     rows = PF.rolling_indicators(spark, data_dir, interval)
     return M.direction_label(rows, model).select("symbol", "timestamp_ms", "close", "prediction")
 
@@ -149,12 +149,50 @@ def backtest(predicted: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> Data
 
 
 def backtest_accuracy_by_symbol(spark: SparkSession, data_dir: str,
-                                model: PipelineModel | None = None,
+                                model: PipelineModel | str | None = None,
                                 max_iter: int = 100) -> DataFrame:
     """Back-test accuracy per symbol of the model's predictions over the history."""
     return backtest(batch_predict_history(spark, data_dir, model, max_iter=max_iter))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 4, shift: int = 5,
+                          max_iter: int = 100, seed: int = 42) -> DataFrame:
+    """Train on growing history and test each model on the period that follows, to see whether its
+    accuracy lasts. The labelled rows, in order, are cut into ``folds`` + 1 blocks of equal size;
+    fold f trains on the blocks before block f and tests on it."""
+    if folds < 1:
+        raise ValueError("folds must be positive")
+    rows = _split_labels(spark, data_dir, shift, 0.2)
+    rows = written(rows.withColumn("block", F.expr(f"CAST((row_no - 1) * {folds + 1} DIV {max(rows.count(), 1)} AS INT)")), "blocks")
+    found = []
+    for fold, stats in enumerate(M.growing_stats(rows, "block", M.ROLLING_FEATURES)[:-1], 1):
+        model = M.train_classifier(rows.where(F.col("block") < fold), stats, seed=seed, maxIter=max_iter)
+        test = M.predict_class(rows.where(F.col("block") == fold), model)
+        found.append((fold, stats[0]["n"], *test.agg(
+            F.count(F.lit(1)), F.min("timestamp_ms"), F.max("timestamp_ms"), F.avg("target"), M.holdout_accuracy(test)).first()))
+    return spark.createDataFrame(found, "fold int, train_rows bigint, test_rows bigint, first_test_ms bigint, last_test_ms bigint, "
+                                        "up_share double, accuracy double")
+
+
+def challenge_live_model(spark: SparkSession, data_dir: str, model: PipelineModel | str | None = None, max_iter: int = 100,
+                         report_output: str | None = None, publish_dir: str | None = None) -> DataFrame:
+    """Label the stored live predictions again with a new model (by default one trained on open, high,
+    low and close) and compare both per symbol on the same rows.
+
+    The accuracy of both over all symbols is written to ``report_output``. With ``publish_dir`` the
+    new model is published there if it was right more often than the live one, and only then.
+    """
+    model = load_model(spark, model or trained_model(spark, data_dir, tuple(M.OHLC_FEATURES), max_iter=max_iter))
+    labelled = M.direction_label(G.evaluable(table(spark, data_dir, "predictions")), model, "challenger")
+    result = written(G.compare_labels(labelled, "challenger"), "model-comparison")
+    right = {name: F.sum(f"{name}_correct") for name in ("live", "challenger")}
+    report = written(result.agg(F.sum("graded").alias("graded"), *[
+        (n / F.sum("graded")).alias(f"{name}_accuracy") for name, n in right.items()]), "model-report", report_output)
+    if publish_dir and not report.where("challenger_accuracy > live_accuracy").isEmpty():
+        publish_model(spark, model, publish_dir)
+    return result
+
+
 def nightly_retrain_and_backtest(spark: SparkSession, data_dir: str,
                                  publish_dir: str | None = None, shift: int = 5,
                                  test_size: float = 0.2, max_iter: int = 100,

@@ -48,6 +48,13 @@ def load_current_model(spark: SparkSession, publish_dir: str) -> PipelineModel:
     return PipelineModel.load(current_model_path(spark, publish_dir))
 
 
+def load_model(spark: SparkSession, model: PipelineModel | str) -> PipelineModel:
+    """A model given as such, as the folder it is saved in, or as a publish folder."""
+    if not isinstance(model, str):
+        return model
+    return load_current_model(spark, model) if is_publish_dir(spark, model) else PipelineModel.load(model)
+
+
 def is_publish_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds published-version markers (not a single model folder)."""
     markers, fs = _fs(spark, f"{path.rstrip('/')}/{MARKERS}")

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.functions.columns import bucket_start_ms, epoch_ms, parse_duration_ms
+from candlewick.functions.columns import bucket_start_ms, epoch_ms, iso_utc_text, parse_duration_ms, parse_iso_instant
 from candlewick.operators import grading as G
 from candlewick.operators import model as M
 from candlewick.operators import rolling as R
 from candlewick.operators.dashboard import newest_per_symbol
+from candlewick.operators.ticks import to_documents
 from candlewick.sources import tick_messages as TM
 from candlewick.streaming.event_order import EARLIER, EVENT, EventOrder, write_batch
 
@@ -253,6 +254,28 @@ def read_latest_quotes(spark: SparkSession, serving_path: str) -> DataFrame:
     return newest.select("symbol", "_n.*")
 
 
+_DOCUMENT_TYPE = "`@timestamp` string, timestamp_ms bigint, symbol string, exchange string, open double, high double, " \
+                 "low double, close double, volume double, prediction string"
+
+
+def document_stream(predictions: DataFrame, store: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write scored ticks to the document store at ``store`` as they stream in: one JSON document per
+    row under its doc_id. A repeated batch replaces its own documents. (For a search server, use
+    ``sinks.document_batch_writer`` instead.)"""
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        found = to_documents(rows.withColumn("ts_iso", iso_utc_text(F.col("ingest_ts"))), "doc_id")
+        document = F.to_json(F.struct(*found.drop("doc_id").columns), {"ignoreNullFields": "false"})
+        write_batch(found.select("doc_id", document.alias("document")), store, batch_id)
+
+    return _trigger(predictions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish), available_now).start()
+
+
+def read_documents(spark: SparkSession, store: str) -> DataFrame:
+    """The stored documents and their fields, with ingest_ts from '@timestamp'."""
+    rows = spark.read.parquet(store).select("doc_id", "document", F.from_json("document", _DOCUMENT_TYPE).alias("_d"))
+    return rows.select("doc_id", "document", parse_iso_instant(F.col("_d.@timestamp")).alias("ingest_ts"), "_d.*").drop("@timestamp")
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None = None):
     if available_now:
         return writer.trigger(availableNow=True)
