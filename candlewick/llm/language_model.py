@@ -1,12 +1,15 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
-The most frequent words are predicted by the network, all others as one class whose members
-share its probability by their smoothed counts, so probabilities over all words add up to one.
-The score of a word is the product of its vector with the sum of two context vectors: that of
+Every word has an output of the network: the most frequent ones their own, all others that of
+their class, which is set by their last letters. The words of a class share its probability by
+their smoothed counts, so probabilities over all words add up to one. Both kinds of outputs grow
+with the vocabulary, up to a limit that keeps the model small enough to send to every task.
+
+The score of an output is the product of its vector with the sum of two context vectors: that of
 the previous word and that of the latest frequent word before it. Training contrasts each word
 with noise words (noise-contrastive estimation): every task of a round improves the current
-model on its own documents, and the results are averaged on the cluster. Matrix products over
-all context pairs then give the exact normalisers, so scoring a word takes a few lookups.
+model on its own documents, and the results are averaged on the cluster, group by group. A matrix
+product over all context pairs then gives the exact normalisers.
 
 Word counts come from all training documents. Counts of frequent words are sent to every task;
 rarer words meet theirs in a join.
@@ -14,6 +17,7 @@ rarer words meet theirs in a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,13 +30,15 @@ from candlewick.llm import textbytes as T
 from candlewick.llm.common import by_batches, documents, stored
 
 END = 0             # stands for the end of a text among the word hashes
+LETTERS = 3         # bytes at the end of a word that set its class
+GROUPS = 64         # tasks whose changes to the model are added up before all are
 CHUNKS = 16
 _LN10 = float(np.log(10))
 
 
 @dataclass
 class Network:
-    """Outputs are the frequent words in the order of ``words``, then one for all others.
+    """Outputs are the frequent words in the order of ``words``, then the classes of all others.
     Contexts are the outputs plus one for the start of a text."""
     words: np.ndarray           # sorted hashes
     noise: np.ndarray           # probability of each output by counts
@@ -44,6 +50,11 @@ class Network:
     def parts(self) -> list[np.ndarray]:
         return [self.near, self.far, self.out, self.bias]
 
+    def outputs(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The output of each word."""
+        frequent = len(self.words)
+        return find(self.words, words, frequent + endings % (len(self.noise) - frequent))
+
 
 def new_network(words: np.ndarray, noise: np.ndarray, size: int = 24) -> Network:
     draw = np.random.default_rng(11)
@@ -51,51 +62,58 @@ def new_network(words: np.ndarray, noise: np.ndarray, size: int = 24) -> Network
     return Network(words, noise, *vectors, np.log(noise).astype(np.float32))
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with ``END`` after each text, and the text of each."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes with ``END`` after each text, hashes of the words' last letters in 15 bits, and
+    the text of each."""
     low, texts = T.lower(data), len(offsets) - 1
     starts, ends, first = T.word_bounds(low, offsets)
     counts = np.diff(first)
     owner = np.repeat(np.arange(texts), counts + 1)
-    words = np.full(len(owner), END, dtype=np.uint64)
-    words[np.arange(len(starts)) + np.repeat(np.arange(texts), counts)] = T.span_hashes(low, starts, ends)
-    return words, owner
+    words, endings = np.full(len(owner), END, dtype=np.uint64), np.zeros(len(owner), dtype=np.int64)
+    at = np.arange(len(starts)) + np.repeat(np.arange(texts), counts)
+    words[at] = T.span_hashes(low, starts, ends)
+    endings[at] = T.span_hashes(low, np.maximum(starts, ends - LETTERS), ends) >> np.uint64(49)
+    return words, endings, owner
 
 
-def find(known: np.ndarray, words: np.ndarray, missing: int) -> np.ndarray:
+def find(known: np.ndarray, words: np.ndarray, missing: int | np.ndarray) -> np.ndarray:
     """The place of each word in the sorted array ``known``, or ``missing``."""
     if not len(known):
-        return np.full(len(words), missing)
+        return np.full(len(words), missing, dtype=np.int64)
     at = np.minimum(np.searchsorted(known, words), len(known) - 1)
     return np.where(known[at] == words, at, missing)
 
 
-def contexts(output: np.ndarray, owner: np.ndarray, others: int) -> tuple[np.ndarray, np.ndarray]:
-    """(previous output, latest frequent word before that one) at every token."""
-    start, n = others + 1, len(output)
+def contexts(output: np.ndarray, owner: np.ndarray, frequent: int, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """(previous output, latest frequent word before that one) at every token, or ``start``."""
+    n = len(output)
     at = np.arange(n)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     begin = np.repeat(first, np.diff(first, append=n))
     near = np.where(at > begin, np.roll(output, 1), start)
-    latest = np.maximum.accumulate(np.where(output != others, at, -1))
+    latest = np.maximum.accumulate(np.where(output < frequent, at, -1))
     latest = np.where(at - 2 >= begin, latest[np.maximum(at - 2, 0)], -1)
     return near, np.where(latest >= begin, output[np.maximum(latest, 0)], start)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their counts, added up over stretches of bounded length."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    """Words with their last letters and counts, added up over stretches of bounded length."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def total() -> pa.RecordBatch:
-        words, place = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-        times = np.bincount(place, weights=np.concatenate([t for _, t in held])).astype(np.int64)
+        all_words, endings, counts = (np.concatenate(x) for x in zip(*held))
+        words, first, place = np.unique(all_words, return_index=True, return_inverse=True)
+        times = np.bincount(place, weights=counts).astype(np.int64)
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings[first]), pa.array(times)],
+                                          ["word", "ending", "times"])
 
     for batch in batches:
         for _, data, offsets in T.slices(batch.column(0)):
-            held.append(np.unique(tokens(data, offsets)[0], return_counts=True))
-            if sum(len(w) for w, _ in held) > 1 << 21:
+            words, endings, _ = tokens(data, offsets)
+            words, first, times = np.unique(words, return_index=True, return_counts=True)
+            held.append((words, endings[first], times))
+            if sum(len(w) for w, _, _ in held) > 1 << 21:
                 yield total()
     if held:
         yield total()
@@ -141,19 +159,24 @@ def _train(shared):
         seen, draw, size = [np.full(p.shape, 1e-6, np.float32) for p in net.parts()], np.random.default_rng(3), 0
         for batch in batches:
             for _, data, offsets in T.slices(batch.column(0)):
-                words, owner = tokens(data, offsets)
-                output = find(net.words, words, len(net.words))
-                improve(net, output, *contexts(output, owner, len(net.words)), seen, draw)
+                words, endings, owner = tokens(data, offsets)
+                output = net.outputs(words, endings)
+                improve(net, output, *contexts(output, owner, len(net.words), len(net.noise)), seen, draw)
                 size += len(words)
         if size:
             change = np.concatenate([(new - old).ravel() for new, old in zip(net.parts(), start.parts())])
-            pieces = np.array_split(change.astype(np.float64) * size, CHUNKS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(CHUNKS), pa.int32()), pa.array([float(size)] * CHUNKS),
-                 pa.array([p.tolist() for p in pieces], pa.list_(pa.float64()))], ["chunk", "size", "change"])
+            yield _pieces(range(CHUNKS), [float(size)] * CHUNKS, np.array_split(change * np.float32(size), CHUNKS))
     return run
 
 
+def _pieces(chunks, sizes: list[float], changes: list[np.ndarray]) -> pa.RecordBatch:
+    cuts = np.cumsum([0, *map(len, changes)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(chunks, pa.int32()), pa.array(sizes, pa.float64()),
+         pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate([*changes, np.empty(0)]).astype(np.float32)))],
+        ["chunk", "size", "change"])
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of the pieces that meet in one task."""
     sums: dict[int, list] = {}
@@ -161,20 +184,20 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, size, change in zip(*(batch.column(k) for k in range(3))):
             have = sums.setdefault(chunk.as_py(), [0.0, 0.0])
             have[0] += size.as_py()
-            have[1] = have[1] + change.values.to_numpy()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(sums), pa.int32()), pa.array([s for s, _ in sums.values()], pa.float64()),
-         pa.array([c.tolist() for _, c in sums.values()], pa.list_(pa.float64()))], ["chunk", "size", "change"])
+            have[1] = have[1] + change.values.to_numpy().astype(np.float64)
+    yield _pieces(list(sums), [s for s, _ in sums.values()], [c for _, c in sums.values()])
 
 
 def fit_network(texts: DataFrame, net: Network, rounds: int = 4) -> Network:
     """Train on every row of ``texts`` (column text), a share of the rows in each round."""
-    schema = "chunk int, size double, change array<double>"
+    schema = "chunk int, size double, change array<float>"
     context = texts.sparkSession.sparkContext
     for k in range(rounds):
         part = texts.where(F.pmod(F.xxhash64(F.lit(29), "text"), F.lit(rounds)) == k)
         shared = context.broadcast(net)
-        sums = by_batches(by_batches(part, _train(shared), schema).repartition(CHUNKS, "chunk"), _add_up, schema)
+        changes = by_batches(part, _train(shared), schema).withColumn("group", F.spark_partition_id() % GROUPS)
+        sums = by_batches(changes.repartition("chunk", "group").select("chunk", "size", "change"), _add_up, schema)
+        sums = by_batches(sums.repartition(CHUNKS, "chunk"), _add_up, schema)
         found = sorted(sums.toArrow().to_pylist(), key=lambda r: r["chunk"])
         if found:
             change = np.concatenate([np.array(r["change"]) / r["size"] for r in found])
@@ -186,26 +209,22 @@ def fit_network(texts: DataFrame, net: Network, rounds: int = 4) -> Network:
 
 @dataclass
 class Scorer:
-    """Tables that turn (previous, earlier, word) into a log10 probability, and word counts."""
-    words: np.ndarray
-    near: np.ndarray            # context x output, bias included
-    far: np.ndarray
+    """What turns (previous, earlier, word) into a log10 probability, and word counts."""
+    net: Network
     normaliser: np.ndarray      # context x context
-    others: float               # log10 of the total smoothed count of the words in the last output
+    members: np.ndarray         # log10 of the total smoothed count of each class; 0 for frequent words
     all: float                  # log10 of the total smoothed count
     known: np.ndarray           # sorted hashes of words whose counts are at hand
     times: np.ndarray
 
 
-def make_scorer(net: Network, others: float, total: float, known: np.ndarray, times: np.ndarray) -> Scorer:
-    near = net.near @ net.out.T + net.bias
-    far = net.far @ net.out.T
-    normaliser = np.empty((len(near), len(far)), dtype=np.float32)
-    for k, row in enumerate(near):
-        sums = far + row
-        top = sums.max(axis=1)
-        normaliser[k] = top + np.log(np.exp(sums - top[:, None]).sum(axis=1))
-    return Scorer(net.words, near / _LN10, far / _LN10, normaliser / _LN10, others, total, known, times)
+def normalisers(net: Network) -> np.ndarray:
+    """The log of the summed exponentials of all outputs, for every pair of contexts."""
+    near = net.near.astype(np.float64) @ net.out.T + net.bias
+    far = net.far.astype(np.float64) @ net.out.T
+    tops = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
+    sums = np.exp(near - tops[0]) @ np.exp(far - tops[1]).T
+    return (np.log(sums) + tops[0] + tops[1].T).astype(np.float32)
 
 
 def _score(shared):
@@ -213,25 +232,23 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = shared.value
         logs = np.log10(s.times + 0.5)
-        others = len(s.words)
+        frequent = len(s.net.words)
         for batch in batches:
             for row, data, offsets in T.slices(batch.column(1)):
-                words, owner = tokens(data, offsets)
+                words, endings, owner = tokens(data, offsets)
                 texts = len(offsets) - 1
-                output = find(s.words, words, others)
-                near, far = contexts(output, owner, others)
-                score = np.bincount(owner, weights=s.near[near, output] + s.far[far, output] - s.normaliser[near, far],
-                                    minlength=texts)
+                output = s.net.outputs(words, endings)
+                near, far = contexts(output, owner, frequent, len(s.net.noise))
+                fit = np.einsum("ij,ij->i", s.net.near[near] + s.net.far[far], s.net.out[output]) + s.net.bias[output]
+                score = np.bincount(owner, weights=(fit - s.normaliser[near, far]) / _LN10 - s.members[output], minlength=texts)
                 unique, text, times = T.distinct_per_text(words, owner, texts)
                 at = find(s.known, unique, -1)
                 have = at >= 0
                 log = np.bincount(text[have], weights=times[have] * logs[at[have]], minlength=texts)
                 known = np.bincount(text[have], weights=times[have], minlength=texts)
-                # Words of the last output share its probability by count.
-                rare = find(s.words, unique, -1) < 0
-                n_rare = np.bincount(text[rare], weights=times[rare], minlength=texts)
-                both = rare & have
-                score += np.bincount(text[both], weights=times[both] * logs[at[both]], minlength=texts) - n_rare * s.others
+                # Words of a class share its probability by count.
+                both = (find(s.net.words, unique, -1) < 0) & have
+                score += np.bincount(text[both], weights=times[both] * logs[at[both]], minlength=texts)
                 left = np.flatnonzero(~have)
                 cuts = pa.array(np.concatenate([[0], np.cumsum(np.bincount(text[left], minlength=texts))]).astype(np.int32))
                 size = np.bincount(owner, minlength=texts)
@@ -244,33 +261,41 @@ def _score(shared):
     return run
 
 
-def score_texts(docs: DataFrame, held_out_fold: int = 1, frequent: int = 500, at_hand: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out_fold: int = 1, most_outputs: int = 2048, at_hand: int = 200_000) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text; other columns are ignored): doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score, score.
 
     Rows whose crc32 of the id modulo 5 is ``held_out_fold`` teach nothing. Each text ends with
     one end token, so null and empty texts have one token. ``score`` is the log10 probability of
-    the text under the model, ``base_score`` under smoothed word counts. ``frequent`` words get
-    an output of their own; ``at_hand`` bounds the counts sent to every task, the rest are joined.
+    the text under the model, ``base_score`` under smoothed word counts. The network has as many
+    frequent words as classes, each about the root of the number of distinct words, and no more than
+    ``most_outputs`` together; ``at_hand`` bounds the counts sent to every task, the rest are joined.
     Rows without an id are scored and teach nothing.
     """
     spark = docs.sparkSession
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == held_out_fold, F.lit(True))
     train = docs.where(~held_out).select("text")
-    counts = stored(by_batches(train, _counts, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times")),
-                    "word-counts")
+    counts = stored(by_batches(train, _counts, "word bigint, ending bigint, times bigint").groupBy("word").agg(
+        F.min("ending").alias("ending"), F.sum("times").alias("times")), "word-counts")
     n, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("times"), "word").limit(at_hand).toArrow()
     known, times = top["word"].to_numpy().astype(np.int64).view(np.uint64), top["times"].to_numpy().astype(np.int64)
     total = n + 0.5 * (distinct + 1)
-    by_count = np.lexsort((known, -times))[:frequent]
-    words = np.sort(known[by_count])
-    share = times[by_count][np.argsort(known[by_count])] + 0.5
-    others = total - share.sum()
-    net = fit_network(train, new_network(words, np.append(share, others) / total))
+    classes = max(1, min(most_outputs // 2, math.isqrt(distinct)))
+    by_count = np.lexsort((known, -times))[:classes]
+    by_count = by_count[np.argsort(known[by_count])]
+    share = times[by_count] + 0.5
+    # Half a count in each class stands for the words that were never seen.
+    members = np.full(classes, 0.5)
+    for r in counts.groupBy((F.col("ending") % classes).alias("class")).agg(F.sum(F.col("times") + 0.5).alias("n")).collect():
+        members[r["class"]] += r["n"]
+    np.subtract.at(members, top["ending"].to_numpy()[by_count] % classes, share)
+    noise = np.concatenate([share, members])
+    net = fit_network(train, new_network(known[by_count], noise / noise.sum()))
     order = np.argsort(known)
-    shared = spark.sparkContext.broadcast(make_scorer(net, float(np.log10(others)), float(np.log10(total)),
-                                                      known[order], times[order]))
+    shared = spark.sparkContext.broadcast(Scorer(
+        net, normalisers(net), np.concatenate([np.zeros(len(share)), np.log10(members)]), float(np.log10(total)),
+        known[order], times[order]))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row"), held_out.alias("held_out")).alias("doc"), "text")
     scored = stored(by_batches(

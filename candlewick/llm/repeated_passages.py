@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import textbytes as T
@@ -224,7 +224,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     single = marked.join(copies, (F.col("doc.sha") == F.col("sha")) & (F.col("doc.row") == F.col("first")))
     places = single.select("doc", "copies", F.explode(F.arrays_zip("keys", "places")).alias("a")) \
         .select("doc.row", "doc.doc_id", "doc.text_key", "copies", F.col("a.keys").alias("key"), F.col("a.places").alias("place"))
-    places = places.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("times > 1")
+    # Counted first and joined back, so a piece found in every document doesn't fill one task.
+    places = places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "key")
     wanted = stored(places.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("text_key").alias("text_key"), F.first("copies").alias("copies"),
         F.collect_list("place").alias("places"),

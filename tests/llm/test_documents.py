@@ -156,6 +156,27 @@ def test_language_model(docs):
     assert {r.n_tokens for r in rows if r.doc_id in (0, 1, 2)} == {1}
 
 
+def test_word_probabilities_add_up():
+    """Over all frequent words, and all words and the unseen ones of each class."""
+    draw = np.random.default_rng(5)
+    share, members = draw.integers(1, 50, 6) + 0.5, draw.integers(1, 50, (4, 3)) + 0.5     # 4 classes of 3 words
+    noise = np.append(share, members.sum(axis=1) + 0.5)
+    net = language_model.new_network(np.arange(6, dtype=np.uint64), noise / noise.sum())
+    for p in net.parts():
+        p += draw.normal(0, 1, p.shape).astype(np.float32)
+    normaliser = language_model.normalisers(net)
+    for near, far in itertools.product(range(11), repeat=2):
+        output = np.exp((net.near[near] + net.far[far]) @ net.out.T + net.bias - normaliser[near, far])
+        words = output[6:, None] * np.hstack([members, np.full((4, 1), 0.5)]) / noise[6:, None]
+        assert abs(output[:6].sum() + words.sum() - 1) < 1e-4
+    assert net.outputs(np.array([3, 99], np.uint64), np.array([1, 5])).tolist() == [3, 6 + 5 % 4]
+
+
+def test_language_model_learns_from_context(spark, sf_mid):
+    rows = language_model.document_scores(spark, sf_mid).where("held_out").selectExpr("sum(score) AS own", "sum(base_score) AS base").first()
+    assert rows.own > 0.97 * rows.base
+
+
 def test_quality_on_held_out_rows(spark, sf_mid):
     rows = quality.document_quality(spark, sf_mid).where("held_out") \
         .join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id").collect()
