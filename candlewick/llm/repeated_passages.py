@@ -224,8 +224,10 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     single = marked.join(copies, (F.col("doc.sha") == F.col("sha")) & (F.col("doc.row") == F.col("first")))
     places = single.select("doc", "copies", F.explode(F.arrays_zip("keys", "places")).alias("a")) \
         .select("doc.row", "doc.doc_id", "doc.text_key", "copies", F.col("a.keys").alias("key"), F.col("a.places").alias("place"))
-    # Counted first and joined back, so a piece found in every document doesn't fill one task.
-    places = places.join(places.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "key")
+    # Counted first and then joined from a table, which lets Spark split the places of a piece that
+    # is found in every document over many tasks.
+    often = stored(places.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1"), "repeated-pieces")
+    places = places.join(often, "key")
     wanted = stored(places.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("text_key").alias("text_key"), F.first("copies").alias("copies"),
         F.collect_list("place").alias("places"),
