@@ -20,7 +20,7 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpointed intermediate tables once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Stream state (per-symbol rows, per-bucket counts) kept in RocksDB on local disk and
+    # Stream state (counts per bucket, newest row per symbol) kept in RocksDB on local disk and
     # checkpointed incrementally, rather than on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -84,8 +84,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (for pandas state functions
-    and ``mapInPandas``): zip it once per SparkContext and add it with ``addPyFile``."""
+    """Make this package importable in executor Python workers (for ``mapInPandas``): zip it once per SparkContext and add it with ``addPyFile``."""
     import os
     import zipfile
 
