@@ -134,6 +134,8 @@ def fragment_keys(rule: Rule, hashes: np.ndarray, owner: np.ndarray, sizes: np.n
     the next size class. With h possible differences the first h + 1 non-empty fragments are
     enough: before the first one without a difference, each non-empty one holds a difference. So a
     set counts h by its own size and the largest it can be linked with, not by the whole class.
+    A set whose shingles fall into h fragments or fewer, which only happens to small ones, also
+    sends each shingle on its own: its linked sets then do so too, and share one at least.
     """
     ends = rule.bounds(int(sizes.max(initial=1)))
     size_class = np.searchsorted(ends, np.maximum(sizes, 1), side="right") - 1 + above
@@ -156,20 +158,24 @@ def fragment_keys(rule: Rule, hashes: np.ndarray, owner: np.ndarray, sizes: np.n
     number = np.arange(len(text)) - np.repeat(first, np.diff(first, append=len(text)))
     enough = number <= most[text]
     kind = (size_class[text] * 2_000_003 + cell).astype(np.uint64)
-    return T.mix(content + T.mix(kind))[enough], text[enough]
+    few = (np.bincount(text, minlength=len(sizes)) <= most)[owner]
+    return (np.concatenate([T.mix(content + T.mix(kind))[enough], T.mix(hashes[order][few] ^ _SECOND)]),
+            np.concatenate([text[enough], owner[few]]))
 
 
 def _send_keys(rule: Rule, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
+        known, sent = frequent.value, set()
         for batch in batches:
             for _, data, offsets in T.slices(batch.column(0)):
                 hashes, owner, sizes = shingle_sets(data, offsets, rule.words)
                 nodes = set_nodes(hashes, owner, sizes)
-                # Copies within a slice send their keys once.
-                _, one = np.unique(nodes, return_index=True)
+                # Copies within a task send their keys once, so a text with many copies fills no key.
                 own = np.zeros(len(sizes), dtype=bool)
-                own[one] = True
+                for k, node in enumerate(nodes.tolist()):
+                    if node not in sent:
+                        own[k] = True
+                        sent.add(node)
                 hashes, owner = hashes[own[owner]], owner[own[owner]]
                 late = np.zeros(len(hashes), dtype=bool)
                 if len(known) and len(hashes):

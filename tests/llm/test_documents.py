@@ -188,3 +188,18 @@ def test_empty_tables(docs):
     for job in (exact_dedup.exact_copies, near_dedup.near_duplicates, repeated_passages.repeated_passages,
                 mixing.mix_sources, language_model.score_texts, personal_data.find_personal_data):
         assert job(none).count() == 0
+
+
+def test_linked_small_sets_always_share_a_key():
+    """Also where all shingles of a set fall into few fragments (small hashes come first in the order)."""
+    draw, rule = np.random.default_rng(8), near_dedup.Rule()
+    for _ in range(500):
+        size, spread = int(draw.integers(4, 30)), int(draw.integers(1, 5))
+        larger = np.unique(draw.integers(1, 2**32, size, dtype=np.uint64) | (draw.integers(0, spread, size, dtype=np.uint64) << np.uint64(60)))
+        smaller = np.sort(draw.permutation(larger)[:max(1, -(-len(larger) * 4 // 5))])
+        keys = []
+        for members in (smaller, larger):
+            own = [near_dedup.fragment_keys(rule, members, np.zeros(len(members), np.int64), np.array([len(members)]),
+                                            np.zeros(len(members), bool), above)[0].tolist() for above in (False, True)]
+            keys.append(set(own[0] + own[1]))
+        assert keys[0] & keys[1]
