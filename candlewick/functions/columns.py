@@ -56,6 +56,15 @@ def is_infinite(col: Column) -> Column:
     return col.isin(float("inf"), float("-inf"))
 
 
+def whole_candle(open: Column, high: Column, low: Column, close: Column, volume: Column) -> Column:
+    """True when all prices are finite and positive and the volume is finite and not negative."""
+    finite = [~missing(c) & ~is_infinite(c) for c in (open, high, low, close, volume)]
+    whole = (open > 0) & (high > 0) & (low > 0) & (close > 0) & (volume >= 0)
+    for c in finite:
+        whole = whole & c
+    return F.coalesce(whole, F.lit(False))
+
+
 def epoch_ms(ts: Column) -> Column:
     """Timestamp to epoch milliseconds (truncated)."""
     return F.unix_millis(ts)

@@ -16,10 +16,10 @@ from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import interval_ms
+from candlewick.functions.columns import interval_ms, parse_number, whole_candle
 from candlewick.functions.symbols import api_symbol, canonical_symbol, file_prefix, strip_blanks
 from candlewick.operators.sequence import dense_position
 from candlewick.session import ship_package
@@ -167,11 +167,19 @@ def crawl_slices(slices: DataFrame, connect: Callable[[object], Fetch], max_para
     return slices.mapInPandas(run, PAGE_SCHEMA)
 
 
+def _ranked(element: Column) -> Column:
+    """A candle of a response after what decides between several of the same open time."""
+    values = dict(zip(["open", "high", "low", "close", "volume"], [parse_number(F.get(element, i)) for i in range(1, 6)]))
+    return F.struct(whole_candle(**values).alias("whole"), *[values[c].alias(c) for c in ("close", "volume", "open", "high", "low")],
+                    F.to_json(element).alias("json"))
+
+
 def with_recorded_answers(slices: DataFrame, days: DataFrame, pages: DataFrame) -> DataFrame:
     """``slices`` with what the API is known to answer in their span, for ``recorded_api``.
 
     ``days`` holds one response per (symbol, interval, day_ms), ``pages`` other stored responses.
-    Candles of all usable responses count, one per open time. A day whose response is not usable
+    Candles of all usable responses count, one per open time: a whole one if there is any, then that
+    with the greatest close, volume, open, high and low. A day whose response is not usable
     fails every request that reaches into it, with its status (the smallest, if it has several).
     Slices and answers meet by series and day, so a slice gets its own days only.
     """
@@ -180,13 +188,13 @@ def with_recorded_answers(slices: DataFrame, days: DataFrame, pages: DataFrame)
         pages.select(*columns[:2], F.lit(None).cast("bigint").alias("day_ms"), *columns[3:]))
     none = F.lit(None)
     answers = F.when(F.col("usable"), F.transform("_elements", lambda e: F.struct(
-        element_open_ms(e).alias("open_ms"), F.to_json(e).alias("candle"), none.cast("int").alias("failure")))) \
+        element_open_ms(e).alias("open_ms"), _ranked(e).alias("candle"), none.cast("int").alias("failure")))) \
         .when(F.col("day_ms").isNotNull(), F.array(F.struct(
-            none.cast("bigint").alias("open_ms"), none.cast("string").alias("candle"), F.col("status").alias("failure"))))
+            none.cast("bigint").alias("open_ms"), none.alias("candle"), F.col("status").alias("failure"))))
     known = with_usable(stored).select("symbol", "interval", "day_ms", F.inline(answers)) \
         .where(F.col("open_ms").isNotNull() | F.col("failure").isNotNull())
     known = known.groupBy("symbol", "interval", F.floor(F.coalesce("open_ms", "day_ms") / DAY_MS).alias("_day"), "open_ms") \
-        .agg(F.min("candle").alias("candle"), F.min("failure").alias("failure"))
+        .agg(F.max("candle")["json"].alias("candle"), F.min("failure").alias("failure"))
     span = slices.withColumn("_day", F.explode(F.sequence(
         F.floor(F.col("slice_start") / DAY_MS), F.floor((F.col("slice_end") - 1) / DAY_MS))))
     inside = (F.col("open_ms") >= F.col("slice_start")) & (F.col("open_ms") < F.col("slice_end"))
@@ -209,3 +217,17 @@ def recorded_api(asked) -> Fetch:
         return 200, f"[{','.join(c['candle'] for c in asked.candles[first:min(last, first + limit)])}]"
 
     return fetch
+
+
+def faulty_ranges(faults: DataFrame, page_limit: int = 1000) -> DataFrame:
+    """Request slices (as in ``plan_slices``) that cover the candles of ``faults`` (symbol, interval, open_ms)
+    and nothing else: one per run of neighbouring candles, cut at the end of each day, so that a request
+    that fails spoils one day at most. ``slice_no`` counts a series' candles since 1970."""
+    place = F.floor(F.col("open_ms") / interval_ms(F.col("interval")))
+    day = Window.partitionBy("symbol", "interval", F.floor(F.col("open_ms") / DAY_MS)).orderBy("open_ms")
+    runs = faults.withColumn("_run", place - F.row_number().over(day)).groupBy(
+        "symbol", "interval", F.floor(F.col("open_ms") / DAY_MS).alias("_day"), "_run").agg(
+        F.min("open_ms").alias("slice_start"), (F.max("open_ms") + F.first(interval_ms(F.col("interval")))).alias("slice_end"))
+    return runs.select(F.lit(0).cast("bigint").alias("settings_id"), "symbol", "interval",
+                       (F.col("slice_start") / interval_ms(F.col("interval"))).cast("int").alias("slice_no"),
+                       "slice_start", "slice_end", F.lit(page_limit).alias("page_limit"))

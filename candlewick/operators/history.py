@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import INTERVAL_MS, epoch_ms, interval_ms, is_infinite, missing, nan_to_null
+from candlewick.functions.columns import INTERVAL_MS, epoch_ms, interval_ms, is_infinite, missing, nan_to_null, whole_candle
 from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
                                            dense_position)
 from candlewick.sources.history_files import interval_from_file_name
@@ -137,6 +137,36 @@ def coverage(klines: DataFrame) -> DataFrame:
         "null_close_rows")
 
 
+def faulty_candles(klines: DataFrame) -> DataFrame:
+    """symbol, interval, open_ms and fault of every candle between the first and the last of its series (of
+    a known interval) that is 'missing', or 'damaged': stored, but never with usable numbers.
+
+    Each day of a series is compared with the open times it should have, so a task holds a day at most.
+    """
+    day_ms, step = 86_400_000, interval_ms(F.col("interval"))
+    k = klines.where(F.col("interval").isin(*INTERVAL_MS) & F.col("open_time").isNotNull()).select(
+        "symbol", "interval", epoch_ms(F.col("open_time")).alias("open_ms"), (F.unix_micros("open_time") % 1000 == 0).alias("even"),
+        whole_candle(*[F.col(c) for c in _OHLCV]).alias("whole"))
+    series = k.groupBy("symbol", "interval").agg(F.min("open_ms").alias("first"), F.max("open_ms").alias("last"))
+    days = series.withColumn("day", F.explode(F.sequence(F.floor(F.col("first") / day_ms), F.floor(F.col("last") / day_ms))))
+    stored = k.where(F.col("even") & (F.col("open_ms") % step == 0)).groupBy("symbol", "interval", F.floor(F.col("open_ms") / day_ms).alias("day")).agg(
+        F.collect_set("open_ms").alias("stored"), F.collect_set(F.when(F.col("whole"), F.col("open_ms"))).alias("whole"))
+    none = F.array().cast("array<bigint>")
+    slots = F.filter(F.sequence(F.col("day") * day_ms, (F.col("day") + 1) * day_ms - step, step),
+                     lambda t: (t >= F.col("first")) & (t <= F.col("last")))
+    faulty = days.join(stored, ["symbol", "interval", "day"], "left").select(
+        "symbol", "interval", F.coalesce("stored", none).alias("stored"),
+        F.explode(F.array_except(slots, F.coalesce("whole", none))).alias("open_ms"))
+    return faulty.select("symbol", "interval", "open_ms",
+                         F.when(F.array_contains("stored", F.col("open_ms")), "damaged").otherwise("missing").alias("fault"))
+
+
+def replace_candles(klines: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``klines`` with the rows of ``repaired`` in place of those with the same symbol, interval and open time."""
+    kept = klines.join(repaired.select("symbol", "interval", "open_time"), ["symbol", "interval", "open_time"], "left_anti")
+    return kept.select(*HISTORY_COLUMNS).unionByName(repaired.select(*HISTORY_COLUMNS))
+
+
 def gaps(klines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Every hole in each (symbol, interval) series of a known interval: consecutive distinct
     open times more than one interval apart give one row with the first and last missing

@@ -10,12 +10,14 @@ inputs it was trained on.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import is_infinite
@@ -55,6 +57,22 @@ def ordered_split(labelled: DataFrame, test_size: float = 0.2,
                     .otherwise(F.lit("train"))).drop("_pos")
 
 
+def split_by_symbol(labelled: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Mark the last ceil(test_size * n) of each symbol's n rows, by time, as 'test'."""
+    if not 0 < test_size < 1:
+        raise ValueError("test_size must be between 0 and 1")
+    pos = dense_position(labelled, ["symbol"], ["timestamp_ms"], F.floor(F.col("timestamp_ms") / F.lit(DAY_MS)), "_pos")
+    sizes = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    late = F.col("_pos") >= F.col("_n") - F.ceil(F.lit(float(test_size)) * F.col("_n").cast("double"))
+    return pos.join(sizes, "symbol").withColumn("split", F.when(late, "test").otherwise("train")).drop("_pos", "_n")
+
+
+def in_parallel(spark: SparkSession, job: Callable, items: Sequence, parallel: int) -> list:
+    """``job`` of each item, ``parallel`` at a time: boosting runs many short jobs, which leave room for others."""
+    with ThreadPool(max(1, min(parallel, len(items)))) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), items)
+
+
 def scaler_stats(rows: DataFrame, features: Sequence[str]) -> list[dict]:
     """Mean, population deviation and scale (deviation, or 1 when it is 0) per feature, and
     the number of rows used. One global aggregate; only 3 numbers per feature leave Spark."""

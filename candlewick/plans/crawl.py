@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import epoch_ms
+from candlewick.functions.columns import epoch_ms, whole_candle
 from candlewick.operators import backfill as B
+from candlewick.operators import history as H
 from candlewick.plans.common import add_to_history, table, written, written_history
 from candlewick.session import scratch_path
 from candlewick.sources import kline_pages as KP
@@ -78,6 +79,31 @@ def crawl_slices_run(spark: SparkSession, data_dir: str, output: str | None = No
         F.when(~failed, F.array_min(opens)).alias("first_open_ms"), F.when(~failed, F.array_max(opens)).alias("last_open_ms"))
 
 
+def repair_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fetch again every candle that is missing inside a stored series or stored without usable numbers,
+    from recorded API responses. One row per such candle with its fault, the outcome ('repaired', 'failed'
+    where the request failed, 'unavailable' where the API has no usable candle) and the new numbers.
+
+    Only the faulty ranges are requested. The completed history is written to ``output`` by symbol and
+    interval, with the new candles in place of damaged ones; a second run over it repairs nothing."""
+    klines = table(spark, data_dir, "klines")
+    faults = written(H.faulty_candles(klines), "faulty-candles")
+    asked = B.with_recorded_answers(B.faulty_ranges(faults), table(spark, data_dir, "api_days"), table(spark, data_dir, "kline_pages"))
+    pages = written(B.crawl_slices(asked, B.recorded_api, max_parallel=None), "repair-pages")
+    day = F.floor(F.col("open_ms") / B.DAY_MS)
+    failed = KP.with_usable(pages).where(~F.col("usable")).select(
+        "symbol", "interval", F.floor(F.col("start_time") / B.DAY_MS).alias("day"), F.lit(True).alias("failed")).distinct()
+    candles = KP.decode_pages(pages.withColumns({"page_id": F.lit(0), "fetched_at": F.current_timestamp()}))
+    numbers = ["open", "high", "low", "close", "volume"]
+    whole = candles.where(whole_candle(*[F.col(c) for c in numbers])).withColumn("open_ms", epoch_ms(F.col("open_time")))
+    repaired = written(whole.join(faults.select("symbol", "interval", "open_ms"), ["symbol", "interval", "open_ms"], "left_semi"), "repaired-candles")
+    written_history(H.replace_candles(klines, repaired), "history", output, replace_all=True)
+    rows = faults.withColumn("day", day).join(failed, ["symbol", "interval", "day"], "left") \
+        .join(repaired.select("symbol", "interval", "open_ms", *numbers), ["symbol", "interval", "open_ms"], "left")
+    outcome = F.when(F.col("close").isNotNull(), "repaired").when(F.col("failed"), "failed").otherwise("unavailable")
+    return rows.select("symbol", "interval", F.timestamp_millis("open_ms").alias("open_time"), "fault", outcome.alias("outcome"), *numbers)
+
+
 def backfill_klines_paged(spark: SparkSession, data_dir: str, start_ms: int | None = None,
                           end_ms: int | None = None, limit: int = 1000) -> DataFrame:
     """Every page the cursor-paging crawler would fetch from a stand-in API serving the

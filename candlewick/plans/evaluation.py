@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import grading as G
 from candlewick.operators.sequence import DEFAULT_BLOCK_ROWS
-from candlewick.operators.trading import paper_trades
+from candlewick.operators.trading import hourly_returns, market_correlations, paper_trades
 from candlewick.plans.common import table, written
 
 PREDICTION_COLUMNS = ["doc_id", "ingest_ts", "timestamp_ms", "symbol", "exchange", "open",
@@ -61,6 +61,12 @@ def paper_trade_predictions(spark: SparkSession, data_dir: str, block_rows: int
     return paper_trades(_preds(spark, data_dir), block_rows)
 
 
+def correlated_markets(spark: SparkSession, data_dir: str, least_hours: int = 3) -> DataFrame:
+    """Correlation of the hourly returns of each pair of markets, so that whoever follows the
+    predictions doesn't take the same risk twice."""
+    return market_correlations(hourly_returns(_preds(spark, data_dir)), least_hours)
+
+
 def dedupe_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collapse rows written twice by retried micro-batches: rows equal in every column but
     doc_id (nulls and NaN equal) become one row, the smallest doc_id, with ``copies``.

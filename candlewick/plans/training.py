@@ -8,7 +8,10 @@ Training saves its model. The jobs that need one (holdout, batch scoring, back-t
 
 from __future__ import annotations
 
+import logging
+import math
 import uuid
+from urllib.parse import quote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +28,8 @@ from candlewick.plans.common import table, written
 from candlewick.session import checkpoint_root, scratch_path
 from candlewick.sources.models import load_model, publish_model
 
+log = logging.getLogger(__name__)
+
 
 def _split_labels(spark: SparkSession, data_dir: str, shift: int, test_size: float,
                   order=("timestamp_ms", "symbol")) -> DataFrame:
@@ -174,6 +179,74 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 4, sh
                                         "up_share double, accuracy double")
 
 
+def tune_direction_model(spark: SparkSession, data_dir: str, depth=(2, 4, 6), learning_rate=(0.05, 0.1), shift: int = 5,
+                         test_size: float = 0.2, max_iter: int = 100, seed: int = 42, model_dir: str | None = None,
+                         parallel: int = 3) -> DataFrame:
+    """Find the classifier settings that predict best on later candles and train the model with them.
+
+    The newest part of the training rows (``test_size`` of them) validates each pair of ``depth`` and
+    ``learning_rate``; ties go to the smaller depth, then the smaller rate. The best pair is trained again
+    on all training rows, saved to ``model_dir`` and tested on the test rows, which have no say in the
+    choice. ``parallel`` models are trained at a time. One row per pair."""
+    rows = written(_split_labels(spark, data_dir, shift, test_size), "tuning-rows")
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    n_train = train.count()
+    n_fit = n_train - math.ceil(float(test_size) * float(n_train))
+    fit, later = train.where(F.col("row_no") <= n_fit), train.where(F.col("row_no") > n_fit)
+    stats = M.scaler_stats(fit, M.ROLLING_FEATURES)
+
+    def accuracy(setting: tuple[int, float]) -> float | None:
+        model = M.train_classifier(fit, stats, seed=seed, maxIter=max_iter, maxDepth=setting[0], stepSize=setting[1])
+        return M.predict_class(later, model).agg(M.holdout_accuracy(later).alias("a")).first()["a"]
+
+    settings = sorted({(int(d), float(r)) for d in depth for r in learning_rate})
+    found = dict(zip(settings, M.in_parallel(spark, accuracy, settings, parallel)))
+    best = max(settings, key=lambda s: (found[s] or 0.0, -s[0], -s[1]))
+    model = M.train_classifier(train, M.scaler_stats(train, M.ROLLING_FEATURES), seed=seed, maxIter=max_iter, maxDepth=best[0], stepSize=best[1])
+    model.write().overwrite().save(model_dir or scratch_path(spark, "model"))
+    tested = M.predict_class(test, model).agg(M.holdout_accuracy(test).alias("a")).first()["a"]
+    return spark.createDataFrame(
+        [(*s, n_fit, n_train - n_fit, found[s], s == best, tested if s == best else None) for s in settings],
+        "depth int, learning_rate double, n_fit bigint, n_validation bigint, validation_accuracy double, chosen boolean, test_accuracy double")
+
+
+def train_models_by_symbol(spark: SparkSession, data_dir: str, shift: int = 5, test_size: float = 0.2, max_iter: int = 100,
+                           seed: int = 42, model_dir: str | None = None, parallel: int = 4) -> DataFrame:
+    """Train a direction model for every market and compare it with one shared by all, to learn which
+    markets deserve their own.
+
+    The newest ``test_size`` of each symbol's rows test both. Models are saved below ``model_dir``: the
+    shared one in ``shared``, the others in ``symbol=<its name, URL-encoded>``. ``parallel`` models are
+    trained at a time, each by as many tasks as its rows need. A symbol whose training fails has a null
+    own_accuracy and does not stop the others. One row per symbol with a training row."""
+    rows = written(M.split_by_symbol(PF.direction_labels(spark, data_dir, shift), test_size), "rows-by-symbol")
+    sizes = {r["symbol"]: r for r in rows.groupBy("symbol").agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"),
+        F.count_if((F.col("split") == "test") & (F.col("target") == 1)).alias("test_positives")).where("n_train > 0").collect()}
+    folder = model_dir or scratch_path(spark, "models-by-symbol")
+
+    def fitted(train: DataFrame, name: str) -> PipelineModel:
+        model = M.train_classifier(train, M.scaler_stats(train, M.ROLLING_FEATURES), seed=seed, maxIter=max_iter)
+        model.write().overwrite().save(f"{folder}/{name}")
+        return model
+
+    def own_accuracy(symbol: str) -> float | None:
+        own = rows.where(F.col("symbol") == symbol)
+        try:
+            model = fitted(own.where("split = 'train'"), f"symbol={quote(symbol, safe='')}")
+            return M.predict_class(own.where("split = 'test'"), model).agg(M.holdout_accuracy(own).alias("a")).first()["a"]
+        except Exception:
+            log.exception("training the model of %s failed", symbol)
+            return None
+
+    own = dict(zip(sizes, M.in_parallel(spark, own_accuracy, list(sizes), parallel)))
+    shared = M.predict_class(rows.where("split = 'test'"), fitted(rows.where("split = 'train'"), "shared"))
+    right = {r["symbol"]: r["a"] for r in shared.groupBy("symbol").agg(M.holdout_accuracy(shared).alias("a")).collect()}
+    return spark.createDataFrame(
+        [(s, r["n_train"], r["n_test"], r["test_positives"], own[s], right.get(s)) for s, r in sizes.items()],
+        "symbol string, n_train bigint, n_test bigint, test_positives bigint, own_accuracy double, shared_accuracy double")
+
+
 def challenge_live_model(spark: SparkSession, data_dir: str, model: PipelineModel | str | None = None, max_iter: int = 100,
                          report_output: str | None = None, publish_dir: str | None = None) -> DataFrame:
     """Label the stored live predictions again with a new model (by default one trained on open, high,

@@ -109,3 +109,37 @@ def test_served_candles(spark, data_root, tmp_path, folder):
     rows = H.serve_candles(history.unionByName(newer, allowMissingColumns=True), TM.parse_ticks(tables["tick_messages"]))
     changed = files ^ check(common.update_series(rows, out))
     assert changed and len({f.rsplit("/", 2)[1] for f in changed}) == 1
+
+
+def test_tuned_settings(spark, sf_mid, tmp_path):
+    out = str(tmp_path / "tuned")
+    rows = PT.tune_direction_model(spark, sf_mid, depth=(1, 2), learning_rate=(0.1, 0.5), max_iter=2, model_dir=out).collect()
+    split = PT.ordered_train_test_split(spark, sf_mid)
+    n = split.where("split = 'train'").count()
+    assert len(rows) == 4 and {(r.n_fit, r.n_validation) for r in rows} == {(n - math.ceil(0.2 * n), math.ceil(0.2 * n))}
+    best, = [r for r in rows if r.chosen]
+    assert best == max(rows, key=lambda r: (r.validation_accuracy, -r.depth, -r.learning_rate))
+    assert all((r.test_accuracy is None) != r.chosen for r in rows)
+    held = PT.holdout_predictions(spark, sf_mid, model=out).agg(F.avg(F.col("correct").cast("int")).alias("a")).first()
+    assert held.a == pytest.approx(best.test_accuracy)
+
+
+def test_models_by_symbol(spark, sf_mid, tmp_path):
+    out = str(tmp_path / "models")
+    rows = {r.symbol: r for r in PT.train_models_by_symbol(spark, sf_mid, max_iter=2, model_dir=out).collect()}
+    labels = {}
+    for r in PT.PF.direction_labels(spark, sf_mid).orderBy("symbol", "timestamp_ms").collect():
+        labels.setdefault(r.symbol, []).append(r)
+    assert rows.keys() == labels.keys()
+    for s, own in labels.items():
+        test = own[len(own) - math.ceil(0.2 * len(own)):]
+        assert (rows[s].n_train, rows[s].n_test, rows[s].test_positives) == (len(own) - len(test), len(test), sum(r.target for r in test))
+        for name, accuracy in ((f"symbol={PT.quote(s, safe='')}", rows[s].own_accuracy), ("shared", rows[s].shared_accuracy)):
+            predicted = M.predict_class(spark.createDataFrame(test), M.PipelineModel.load(f"{out}/{name}"))
+            assert accuracy == pytest.approx(predicted.agg(M.holdout_accuracy(predicted)).first()[0])
+
+
+def test_one_class_predicts_itself(spark):
+    rows = spark.createDataFrame([(float(i), 1) for i in range(9)], "x double, target int")
+    model = M.train_classifier(rows, M.scaler_stats(rows, ["x"]), maxIter=2)
+    assert {r.predicted for r in M.predict_class(rows, model).collect()} == {1}
