@@ -163,9 +163,33 @@ def fragment_keys(rule: Rule, hashes: np.ndarray, owner: np.ndarray, sizes: np.n
             np.concatenate([text[enough], owner[few]]))
 
 
-def _send_keys(rule: Rule, frequent):
+def first_meetings(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, node, first) such that each key is left with one node, the smallest, which is its own
+    ``first``. The other nodes of the key have met that one: they come once per pair, under a key of the pair."""
+    order = np.lexsort((nodes, keys))
+    keys, nodes = keys[order], nodes[order]
+    at = np.flatnonzero(np.diff(keys, prepend=keys[:1] - np.uint64(1)))
+    least = np.repeat(nodes[at], np.diff(at, append=len(keys)))
+    apart = nodes != least
+    pairs = np.unique(np.stack([nodes[apart], least[apart]], axis=1), axis=0)
+    names = T.mix(pairs[:, 0].view(np.uint64) + T.mix(pairs[:, 1].view(np.uint64)))
+    return (np.concatenate([keys[at], names]), np.concatenate([nodes[at], pairs[:, 0]]),
+            np.concatenate([nodes[at], pairs[:, 1]]))
+
+
+def _send_keys(rule: Rule, frequent, stretch: int = 1 << 20):
+    """The keys of each text, combined over ``stretch`` keys at a time, so a key that many texts
+    share leaves the task a few times only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, sent = frequent.value, set()
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def combined() -> pa.RecordBatch:
+            key, node, first = first_meetings(*map(np.concatenate, zip(*held)))
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node), pa.array(first)],
+                                              ["key", "node", "first"])
+
         for batch in batches:
             for _, data, offsets in T.slices(batch.column(0)):
                 hashes, owner, sizes = shingle_sets(data, offsets, rule.words)
@@ -182,8 +206,11 @@ def _send_keys(rule: Rule, frequent):
                     late = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
                 for above in (False, True):
                     keys, text = fragment_keys(rule, hashes, owner, sizes, late, above)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes[text])],
-                                                     ["key", "node"])
+                    held.append((keys, nodes[text]))
+                if sum(len(keys) for keys, _ in held) >= stretch:
+                    yield combined()
+        if held:
+            yield combined()
     return run
 
 
@@ -356,8 +383,8 @@ def near_duplicates(docs: DataFrame, rule: Rule = Rule(), most_frequent: int = 4
         .orderBy(F.desc("times"), "node").limit(most_frequent).select("node").toArrow()["node"].to_numpy()
     frequent = spark.sparkContext.broadcast(np.sort(common.astype(np.int64).view(np.uint64)))
 
-    keys = by_batches(docs.select("text"), _send_keys(rule, frequent), "key bigint, node bigint")
-    met = keys.withColumn("first", F.min("node").over(Window.partitionBy("key"))).where("node <> first")
+    keys = by_batches(docs.select("text"), _send_keys(rule, frequent), "key bigint, node bigint, first bigint")
+    met = keys.withColumn("first", F.least("first", F.min("node").over(Window.partitionBy("key")))).where("node <> first")
     families = stored(components(met.select(F.col("node").alias("a"), F.col("first").alias("b"))), "families")
 
     order = ["family", "low", "high"]

@@ -203,3 +203,14 @@ def test_linked_small_sets_always_share_a_key():
                                             np.zeros(len(members), bool), above)[0].tolist() for above in (False, True)]
             keys.append(set(own[0] + own[1]))
         assert keys[0] & keys[1]
+
+
+def test_texts_that_share_a_key_meet_before_they_leave_the_task():
+    draw = np.random.default_rng(3)
+    keys, nodes = draw.integers(0, 40, 3000).astype(np.uint64), draw.integers(-500, 500, 3000)
+    key, node, first = near_dedup.first_meetings(keys, nodes)
+    own = node == first
+    assert dict(zip(key[own].tolist(), node[own].tolist())) == {k: min(nodes[keys == k]) for k in set(keys.tolist())}
+    pairs = {(int(n), int(min(nodes[keys == k]))) for k, n in zip(keys, nodes)}
+    assert sorted(zip(node[~own].tolist(), first[~own].tolist())) == sorted(p for p in pairs if p[0] != p[1])
+    assert all(len(x) == 0 for x in near_dedup.first_meetings(keys[:0], nodes[:0]))
