@@ -6,11 +6,11 @@ Looking up every start of a large corpus is out of reach, so the work narrows in
 1. Every string of ``length`` bytes holds an anchor: its piece of ``PIECE`` bytes with the
    smallest hash. Equal strings have equal anchors at the same distance, so only strings around
    anchors that occur twice need a closer look.
-2. Those stretches of text are dealt out by anchor. Each task keeps a family of suffix arrays
-   over the stretches it has seen. A new batch gets a suffix array of its own, is scanned
-   against the existing levels, and levels of like size are merged, so an entry is moved only
-   about log(n) times. Suffixes are ordered by a fingerprint of their first ``length`` bytes,
-   which brings equal strings together just as the order of the alphabet does.
+2. Those stretches of text are dealt out by anchor and laid side by side, anchor below anchor. Each
+   task keeps a family of suffix arrays over them. A new batch gets suffix arrays of its own, in
+   the order of the text, with the length that neighbours have in common; neighbours with
+   ``length`` bytes in common are matches. Levels of like size are merged and scanned for matches
+   between them, so a stretch takes part in about log(n) merges.
 3. The matches of a text are joined into spans and cut out.
 
 Texts that occur more than once are indexed once.
@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ PIECE = 128
 #: Stretches that one task may expect; anchors that occur more often are split by distance.
 TASK_ROWS = 20_000
 _PLACE = np.uint64((1 << 24) - 1)
+_PART = 1 << 23
+#: Stands for no byte; UTF-8 never uses it.
+_NONE = 255
 EMPTY = hashlib.sha256(b"").hexdigest()
 
 
@@ -54,13 +59,16 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     starts = np.maximum(np.diff(offsets) - length + 1, 0)
     if not starts.any():
         return none, none, none.view(np.uint64), none, none
-    at = np.arange(len(data) - PIECE + 1)
-    hashes = T.span_hashes(data, at, at + PIECE)
-    lowest = sliding_minimum((hashes & ~_PLACE) | (at.astype(np.uint64) & _PLACE), length - PIECE + 1)
+    at, width = np.arange(len(data) - PIECE + 1), length - PIECE + 1
+    hashes, lowest = T.span_hashes(data, at, at + PIECE), []
+    # The low bits name the place of the minimum, counted from the start of each part.
+    for begin in range(0, len(hashes) - width + 1, _PART):
+        part = hashes[begin:begin + _PART + width - 1]
+        least = sliding_minimum((part & ~_PLACE) | np.arange(len(part), dtype=np.uint64), width)
+        lowest.append((least & _PLACE).astype(np.int64) + begin)
     text = np.repeat(np.arange(len(starts)), starts)
     start = np.arange(len(text)) - np.repeat(np.cumsum(starts) - starts, starts) + offsets[text]
-    # The low bits name the place of the minimum within the 2**24 bytes around the start.
-    anchor = start + (((lowest[start] & _PLACE).astype(np.int64) - start) & int(_PLACE))
+    anchor = np.concatenate(lowest)[start]
     first = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     last = np.append(first[1:], len(start)) - 1
     return text[first], anchor[first], hashes[anchor[first]], start[first], start[last]
@@ -82,7 +90,9 @@ def _mark(length: int):
 
 
 def _stretches(length: int):
-    """The text around each anchor that occurs more than once: (key, row, start, text)."""
+    """The text around each anchor that occurs more than once: (key, row, start, size, anchor's place
+    in it, text). Of equal stretches near each other one is sent with its text. Each of them also comes
+    without text, which says that all of it is repeated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
@@ -96,7 +106,16 @@ def _stretches(length: int):
                 wanted, often = wanted[order], times[row:row + n].flatten().to_numpy()[order]
                 at = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
                 keep = np.flatnonzero(wanted[at] == anchor)
-                columns: tuple[list, ...] = ([], [], [], [])
+                columns: tuple[list, ...] = ([], [], [], [], [], [])
+                seen: dict[tuple[int, int, bytes], tuple[int, int, int] | None] = {}
+
+                def send(*values) -> None:
+                    for column, value in zip(columns, values):
+                        column.append(value)
+
+                def repeated(row: int, start: int, size: int) -> None:
+                    send(hash((row, start)), row, start, size, 0, None)
+
                 for k in keep:
                     # Equal strings lie at the same distance from the anchor, so the starts of a
                     # very frequent anchor can be shared out by distance.
@@ -106,80 +125,131 @@ def _stretches(length: int):
                     while end >= first[k]:
                         share = (int(anchor[k]) - end) // width
                         begin = max(int(first[k]), int(anchor[k]) - (share + 1) * width + 1)
-                        for column, value in zip(columns, (
-                                (int(hashes[k]) + share * 0x9E3779B97F4A7C15) & ((1 << 63) - 1), rows[row + text[k]],
-                                begin - offsets[text[k]], data[begin:end + length].tobytes())):
-                            column.append(value)
+                        key = (int(hashes[k]) + share * 0x9E3779B97F4A7C15) & ((1 << 63) - 1)
+                        before, stretch = int(anchor[k]) - begin, data[begin:end + length].tobytes()
+                        place = int(rows[row + text[k]]), int(begin - offsets[text[k]]), len(stretch)
+                        same = key, before, stretch
+                        if same not in seen:
+                            seen[same] = place
+                            send(key, *place, before, stretch)
+                        else:
+                            if seen[same]:
+                                repeated(*seen[same])
+                                seen[same] = None
+                            repeated(*place)
                         end = begin - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                     pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.binary())], ["key", "row", "start", "stretch"])
+                    [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
+                    ["key", "row", "start", "size", "before", "stretch"])
     return run
 
 
+def aligned_matches(cells: np.ndarray, groups: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For texts laid side by side (one per column of ``cells``), the first and the last line at which
+    ``length`` bytes equal those of another text of the group at the same line; -1 for none.
+
+    From the last line up, the texts of a group are kept in the order of their suffixes: those of the
+    line above are sorted by one more byte, and equal bytes keep their order. ``common`` is what each
+    suffix shares with the one before it.
+    """
+    order = np.argsort(groups, kind="stable")
+    base = groups[order].astype(np.int64) * 256
+    common = np.zeros(len(order) + 1, dtype=np.int32)
+    first, last = np.full((2, len(order)), -1)
+    for line in range(len(cells) - 1, -1, -1):
+        value = base + cells[line][order]
+        moved = np.argsort(value, kind="stable")
+        value, order = value[moved], order[moved]
+        same = (value[1:] == value[:-1]) & (value[1:] & 255 != _NONE)
+        shared = common[moved]
+        apart = np.flatnonzero(same & (np.diff(moved) != 1)) + 1
+        if len(apart):      # others stood between these two: the least of what they had in common
+            between = np.stack([moved[apart - 1] + 1, moved[apart] + 1], axis=1).ravel()
+            shared[apart] = np.minimum.reduceat(common, between)[::2]
+        common[1:-1] = np.where(same, shared[1:] + 1, 0)
+        common[0] = 0
+        hit = np.flatnonzero(common >= length)
+        if len(hit):
+            found = np.concatenate([order[hit], order[hit - 1]])
+            first[found] = line
+            last[found] = np.maximum(last[found], line)
+    return first, last
+
+
+@dataclass
+class Level:
+    """Different stretches of text, laid side by side by their anchors."""
+    keys: np.ndarray        # anchor
+    names: np.ndarray       # a hash of anchor and text
+    rows: np.ndarray
+    starts: np.ndarray      # place of line 0 in the row's text
+    cells: np.ndarray       # (line, stretch)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+
 class SuffixLevels:
-    """Suffix arrays of geometrically growing sizes over the strings seen so far."""
-
-    def __init__(self) -> None:
-        self.levels: list[list[np.ndarray]] = []    # fingerprints in order, rows, starts, told
-
-    def add(self, prints: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index a batch. Returns which of its strings occur elsewhere, and the rows and starts
-        of earlier strings for which this is the first match."""
-        order = np.argsort(prints, kind="stable")
-        in_order = prints[order]
-        first = np.flatnonzero(np.concatenate([[True], in_order[1:] != in_order[:-1]])[:len(in_order)])
-        unique, times = in_order[first], np.diff(first, append=len(in_order))
-        matched, old = times > 1, np.zeros(len(unique), dtype=bool)
-        told_rows, told_starts = [], []
-        for known, known_rows, known_starts, told in self.levels:
-            at = np.minimum(np.searchsorted(known, unique), len(known) - 1)
-            hit = known[at] == unique
-            old |= hit
-            new = at[hit]
-            new = new[~told[new]]
-            told[new] = True
-            told_rows.append(known_rows[new])
-            told_starts.append(known_starts[new])
-        matched |= old
-        flags = np.empty(len(prints), dtype=bool)
-        flags[order] = np.repeat(matched, times)
-        fresh = order[first[~old]]
-        if len(fresh):
-            self.levels.append([unique[~old], rows[fresh], starts[fresh], times[~old] > 1])
-        while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) >= len(self.levels[-2][0]):
-            both = [np.concatenate(pair) for pair in zip(self.levels[-2], self.levels.pop())]
-            order = np.argsort(both[0], kind="stable")
-            self.levels[-1] = [x[order] for x in both]
-        none = np.empty(0, dtype=np.int64)
-        return flags, np.concatenate([none, *told_rows]), np.concatenate([none, *told_starts])
+    """Suffix arrays of geometrically growing sizes over the stretches seen so far."""
+
+    def __init__(self, length: int) -> None:
+        self.length, self.levels = length, []
+
+    def add(self, level: Level) -> Iterator[pa.RecordBatch]:
+        """Index a batch; gives the matches (row, start, end) found on the way."""
+        yield self._scan(level, np.bincount(np.unique(level.keys, return_inverse=True)[1]) > 1)
+        self.levels.append(self._different(level))
+        while len(self.levels) > 1 and 2 * len(self.levels[-1]) >= len(self.levels[-2]):
+            yield self._merge()
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """The matches between levels that have not been merged yet."""
+        while len(self.levels) > 1:
+            yield self._merge()
+
+    def _merge(self) -> pa.RecordBatch:
+        new, old = self.levels.pop(), self.levels.pop()
+        both = Level(*(np.concatenate([getattr(old, f.name), getattr(new, f.name)], axis=-1) for f in fields(Level)))
+        self.levels.append(self._different(both))
+        return self._scan(both, np.isin(np.unique(both.keys), np.intersect1d(old.keys, new.keys)))
+
+    def _scan(self, level: Level, wanted: np.ndarray) -> pa.RecordBatch:
+        """Matches among the stretches whose anchors, in rising order, are ``wanted``."""
+        groups = np.unique(level.keys, return_inverse=True)[1]
+        at = np.flatnonzero(wanted[groups])
+        first, last = aligned_matches(level.cells[:, at], groups[at], self.length)
+        at, first, last = at[last >= 0], first[last >= 0], last[last >= 0]
+        # The starts of one stretch are closer than a string is long: its matches are one span.
+        return pa.RecordBatch.from_arrays([pa.array(level.rows[at]), pa.array(level.starts[at] + first),
+                                           pa.array(level.starts[at] + last + self.length)], ["row", "start", "end"])
+
+    @staticmethod
+    def _different(level: Level) -> Level:
+        """Without equal stretches, which have been matched as a whole."""
+        one = np.unique(level.names, return_index=True)[1]
+        return Level(*(getattr(level, f.name)[..., one] for f in fields(Level)))
 
 
 def _match(length: int):
     """(row, start, end) of strings that occur more than once among a task's stretches."""
+    lead = length - PIECE       # the line above which no stretch begins its anchor
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = SuffixLevels()
+        index = SuffixLevels(length)
         for batch in batches:
-            rows, begins = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            for row, data, offsets in T.slices(batch.column(3)):
-                counts = np.diff(offsets) - length + 1
-                owner = np.repeat(np.arange(len(counts)), counts)
-                step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = offsets[owner] + step
-                start = begins[row + owner].astype(np.int64) + step
-                flags, old_rows, old_starts = index.add(T.span_hashes(data, at, at + length), rows[row + owner], start)
-                # The starts of one stretch are closer than a string is long: its matches are one span.
-                hit = np.flatnonzero(flags)
-                first = np.flatnonzero(np.diff(owner[hit], prepend=-1))
-                last = np.append(first[1:], len(hit)) - 1 if len(hit) else first
-                order = np.lexsort((old_starts, old_rows))
-                old_rows, old_starts = old_rows[order], old_starts[order]
-                cut = np.flatnonzero((np.diff(old_rows, prepend=-1) != 0) | (np.diff(old_starts, prepend=-1) > length))
-                end = np.append(cut[1:], len(old_rows)) - 1 if len(old_rows) else cut
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([rows[row + owner[hit[first]]], old_rows[cut]])),
-                     pa.array(np.concatenate([start[hit[first]], old_starts[cut]])),
-                     pa.array(np.concatenate([start[hit[last]], old_starts[end]]) + length)], ["row", "start", "end"])
+            told = batch.filter(pc.is_null(batch["stretch"]))
+            start = told["start"].cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([told["row"], start, pc.add(start, told["size"])], ["row", "start", "end"])
+            batch = batch.filter(pc.is_valid(batch["stretch"]))
+            keys, rows, starts, before = (batch[c].to_numpy() for c in ("key", "row", "start", "before"))
+            for row, data, offsets in T.slices(batch["stretch"]):
+                part, sizes = slice(row, row + len(offsets) - 1), np.diff(offsets)
+                top = lead - before[part].astype(np.int64)
+                cells = np.full((len(sizes), lead + length), _NONE, dtype=np.uint8)
+                cells.ravel()[np.arange(len(data)) + np.repeat(np.arange(len(sizes)) * (lead + length) + top - offsets[:-1], sizes)] = data
+                names = T.mix(T.span_hashes(data, offsets[:-1], offsets[1:]) + T.mix(keys[part].view(np.uint64) + top.view(np.uint64)))
+                yield from index.add(Level(keys[part], names, rows[part], starts[part] - top, np.ascontiguousarray(cells.T)))
+        yield from index.finish()
     return run
 
 
@@ -234,7 +304,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         F.collect_list("times").alias("times")), "repeated-anchors")
     chosen = stored(pick_rows(docs.select("doc_id", "text"), wanted)
                     .select("row", "text", "places", "times", "copies"), "texts-with-repeats")
-    stretches = by_batches(chosen.drop("copies"), _stretches(length), "key bigint, row bigint, start int, stretch binary")
+    stretches = by_batches(chosen.drop("copies"), _stretches(length), "key bigint, row bigint, start int, size int, before int, stretch binary")
     total = wanted.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
     found = by_batches(stretches.repartition(tasks, "key"), _match(length), "row bigint, start bigint, end bigint")

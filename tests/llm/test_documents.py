@@ -7,6 +7,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from candlewick.llm import (decontamination, exact_dedup, html_text, language_model, mixing, near_dedup,
@@ -214,3 +215,33 @@ def test_texts_that_share_a_key_meet_before_they_leave_the_task():
     pairs = {(int(n), int(min(nodes[keys == k]))) for k, n in zip(keys, nodes)}
     assert sorted(zip(node[~own].tolist(), first[~own].tolist())) == sorted(p for p in pairs if p[0] != p[1])
     assert all(len(x) == 0 for x in near_dedup.first_meetings(keys[:0], nodes[:0]))
+
+
+@pytest.mark.parametrize("length", [129, 200, 400])
+def test_repeated_strings_of_any_length_in_small_batches(length, monkeypatch):
+    """Edited copies, a text that repeats a short line, and zero bytes, against every string of the length."""
+    monkeypatch.setattr(repeated_passages.T, "SLICE_BYTES", 3000)
+    draw = np.random.default_rng(length)
+    story = draw.integers(0, 4, 1500).astype(np.uint8)
+    texts = [bytes([97] * 900), b"a line\n" * 150, b"start " + b"a line\n" * 100]
+    for _ in range(12):
+        copy = story[draw.integers(0, 600):draw.integers(800, 1500)].copy()
+        copy[draw.integers(0, len(copy), 3)] = 99
+        texts.append(copy.tobytes())
+    times: dict = {}
+    for t in texts:
+        for p in range(len(t) - length + 1):
+            times[t[p:p + length]] = times.get(t[p:p + length], 0) + 1
+    want = {(k, q) for k, t in enumerate(texts) for p in range(len(t) - length + 1) if times[t[p:p + length]] > 1
+            for q in range(p, p + length)}
+
+    rows = []
+    for k, t in enumerate(texts):
+        data = np.frombuffer(t, np.uint8)
+        text, anchor, *_ = repeated_passages.anchors(data, np.array([0, len(data)]), length)
+        rows.append({"row": k, "text": t, "places": anchor.tolist(), "times": [2] * len(anchor)})
+    schema = pa.schema([("row", pa.int64()), ("text", pa.binary()), ("places", pa.list_(pa.int32())), ("times", pa.list_(pa.int64()))])
+    chosen = pa.RecordBatch.from_pylist(rows, schema)
+    found = repeated_passages._match(length)(repeated_passages._stretches(length)(iter([chosen.select(["row", "text", "places", "times"])])))
+    got = {(m["row"], q) for batch in found for m in batch.to_pylist() for q in range(m["start"], m["end"])}
+    assert got == want
