@@ -161,27 +161,30 @@ def backtest_accuracy_by_symbol(spark: SparkSession, data_dir: str,
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 4, shift: int = 5,
-                          max_iter: int = 100, seed: int = 42) -> DataFrame:
+                          max_iter: int = 100, seed: int = 42, parallel: int = 4) -> DataFrame:
     """Train on growing history and test each model on the period that follows, to see whether its
     accuracy lasts. The labelled rows, in order, are cut into ``folds`` + 1 blocks of equal size;
-    fold f trains on the blocks before block f and tests on it."""
+    fold f trains on the blocks before block f and tests on it. ``parallel`` models are trained at a time."""
     if folds < 1:
         raise ValueError("folds must be positive")
     rows = _split_labels(spark, data_dir, shift, 0.2)
     rows = written(rows.withColumn("block", F.expr(f"CAST((row_no - 1) * {folds + 1} DIV {max(rows.count(), 1)} AS INT)")), "blocks")
-    found = []
-    for fold, stats in enumerate(M.growing_stats(rows, "block", M.ROLLING_FEATURES)[:-1], 1):
+
+    def tested(part: tuple[int, list[dict]]) -> tuple:
+        fold, stats = part
         model = M.train_classifier(rows.where(F.col("block") < fold), stats, seed=seed, maxIter=max_iter)
         test = M.predict_class(rows.where(F.col("block") == fold), model)
-        found.append((fold, stats[0]["n"], *test.agg(
-            F.count(F.lit(1)), F.min("timestamp_ms"), F.max("timestamp_ms"), F.avg("target"), M.holdout_accuracy(test)).first()))
+        return (fold, stats[0]["n"], *test.agg(
+            F.count(F.lit(1)), F.min("timestamp_ms"), F.max("timestamp_ms"), F.avg("target"), M.holdout_accuracy(test)).first())
+
+    found = M.in_parallel(spark, tested, list(enumerate(M.growing_stats(rows, "block", M.ROLLING_FEATURES)[:-1], 1)), parallel)
     return spark.createDataFrame(found, "fold int, train_rows bigint, test_rows bigint, first_test_ms bigint, last_test_ms bigint, "
                                         "up_share double, accuracy double")
 
 
 def tune_direction_model(spark: SparkSession, data_dir: str, depth=(2, 4, 6), learning_rate=(0.05, 0.1), shift: int = 5,
                          test_size: float = 0.2, max_iter: int = 100, seed: int = 42, model_dir: str | None = None,
-                         parallel: int = 3) -> DataFrame:
+                         parallel: int = 6) -> DataFrame:
     """Find the classifier settings that predict best on later candles and train the model with them.
 
     The newest part of the training rows (``test_size`` of them) validates each pair of ``depth`` and
@@ -211,7 +214,7 @@ def tune_direction_model(spark: SparkSession, data_dir: str, depth=(2, 4, 6), le
 
 
 def train_models_by_symbol(spark: SparkSession, data_dir: str, shift: int = 5, test_size: float = 0.2, max_iter: int = 100,
-                           seed: int = 42, model_dir: str | None = None, parallel: int = 4) -> DataFrame:
+                           seed: int = 42, model_dir: str | None = None, parallel: int = 8) -> DataFrame:
     """Train a direction model for every market and compare it with one shared by all, to learn which
     markets deserve their own.
 
