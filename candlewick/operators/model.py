@@ -10,13 +10,14 @@ inputs it was trained on.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ OHLC_FEATURES = ["open", "high", "low", "close"]
 # 80% row subsample.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8}
 ROWS_PER_TRAINING_TASK = 500_000
+COUNTS_PER_TRAINING_TASK = 25_000
+# Values per feature that trees tell apart, and the number of rows from which equal ones are counted.
+BINS = 32
+CONDENSED_ABOVE = 100_000
 MINUTE_MS = 60_000
 DAY_MS = 86_400_000
 
@@ -116,6 +121,10 @@ def scaled_name(f: str) -> str:
     return f"{f}__scaled"
 
 
+def binned_name(f: str) -> str:
+    return f"{scaled_name(f)}__bin"
+
+
 def scaler_transformer(stats: list[dict]) -> SQLTransformer:
     """A model stage adding ``<feature>__scaled`` = (x - mean) / scale for each feature."""
     def lit(x) -> str:
@@ -131,34 +140,65 @@ def scaled_array(stats: list[dict]) -> Column:
                        / F.lit(float(s["scale"]))) for s in stats])
 
 
-def train_classifier(train: DataFrame, stats: list[dict], label: str = "target",
-                     seed: int = 42, **params) -> PipelineModel:
-    """Fit the boosted trees on standardized features; returns scaler + assembler + trees."""
+def condensed(scaled: DataFrame, features: Sequence[str], label: str, shares: int = 8) -> tuple[Bucketizer, DataFrame]:
+    """Rows counted by what trees can tell apart: the bin of each feature, and the label.
+
+    The number of bins bounds the result, however many rows there are. Rows are first dealt over ``shares``
+    by their values, so that a random part of the counts is a random part of the rows of every bin."""
+    binned = [binned_name(f) for f in features]
+    bins = QuantileDiscretizer(numBucketsArray=[BINS] * len(features), inputCols=[scaled_name(f) for f in features],
+                               outputCols=binned, handleInvalid="keep").fit(scaled)
+    share = F.pmod(F.xxhash64(*features), F.lit(shares)).alias("_share")
+    return bins, bins.transform(scaled).groupBy(label, share, *binned).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+
+
+@contextmanager
+def training_rows(train: DataFrame, stats: list[dict], label: str = "target") -> Iterator[tuple[list, DataFrame]]:
+    """The stages before the trees and the cached rows (_features, label, _rows) to fit trees on, once or with many settings."""
     features = [s["feature"] for s in stats]
-    scaler = scaler_transformer(stats)
-    assembler = VectorAssembler(inputCols=[scaled_name(f) for f in features],
-                                outputCol="_features", handleInvalid="keep")
-    settings = {**GBT_PARAMS, **params}
-    gbt = GBTClassifier(featuresCol="_features", labelCol=label, predictionCol="_class",
-                        seed=seed, **settings)
-    # About half a million rows per task: enough work per task to amortize the per-round
-    # jobs of boosting, and still spread over the cluster when the table is large.
     n = stats[0]["n"] if stats else 0
-    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_TASK))
-    prepared = assembler.transform(scaler.transform(train)).select("_features", label)
+    stages, inputs = [scaler_transformer(stats)], [scaled_name(f) for f in features]
+    rows = stages[0].transform(train)
+    if n > CONDENSED_ABOVE:
+        bins, rows = condensed(rows, features, label)
+        stages, inputs = [*stages, bins], [binned_name(f) for f in features]
+        rows = rows.persist()
+        n = rows.count()
+    else:
+        rows = rows.withColumn("_rows", F.lit(1.0))
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
+    prepared = stages[-1].transform(rows).select("_features", label, "_rows")
+    # Enough work per task to amortize the per-round jobs of boosting, and still spread over the
+    # cluster when the table is large.
+    parts = max(1, math.ceil(n / (ROWS_PER_TRAINING_TASK if len(stages) == 2 else COUNTS_PER_TRAINING_TASK)))
     prepared = (prepared.coalesce(parts) if parts <= prepared.rdd.getNumPartitions()
                 else prepared.repartition(parts)).persist()
     try:
-        trees = gbt.fit(prepared)
+        yield stages, prepared
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=[scaler, assembler, trees])
+        rows.unpersist()
+
+
+def fit_trees(ready: tuple[list, DataFrame], label: str = "target", seed: int = 42, **params) -> PipelineModel:
+    """Fit the boosted trees on ``training_rows``; returns the stages before them and the trees."""
+    stages, rows = ready
+    gbt = GBTClassifier(featuresCol="_features", labelCol=label, predictionCol="_class", weightCol="_rows",
+                        seed=seed, **{**GBT_PARAMS, **params})
+    return PipelineModel(stages=[*stages, gbt.fit(rows)])
+
+
+def train_classifier(train: DataFrame, stats: list[dict], label: str = "target",
+                     seed: int = 42, **params) -> PipelineModel:
+    """Fit the boosted trees on standardized features; returns scaler + assembler + trees."""
+    with training_rows(train, stats, label) as ready:
+        return fit_trees(ready, label, seed, **params)
 
 
 def model_features(model: PipelineModel) -> list[str]:
     """The raw feature names a saved model expects, in order."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
-    return [c.removesuffix("__scaled") for c in assembler.getInputCols()]
+    return [c.removesuffix("__bin").removesuffix("__scaled") for c in assembler.getInputCols()]
 
 
 def predict_class(df: DataFrame, model: PipelineModel) -> DataFrame:

@@ -11,14 +11,16 @@ from __future__ import annotations
 import logging
 import math
 import uuid
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import grading as G
+from candlewick.operators import market_trees as T
 from candlewick.operators import model as M
 from candlewick.operators import rolling as R
 from candlewick.operators.sequence import (BLOCK, CONTEXT, DEFAULT_BLOCK_ROWS, blocked_frames,
@@ -219,34 +221,37 @@ def train_models_by_symbol(spark: SparkSession, data_dir: str, shift: int = 5, t
     markets deserve their own.
 
     The newest ``test_size`` of each symbol's rows test both. Models are saved below ``model_dir``: the
-    shared one in ``shared``, the others in ``symbol=<its name, URL-encoded>``. ``parallel`` models are
-    trained at a time, each by as many tasks as its rows need. A symbol whose training fails has a null
-    own_accuracy and does not stop the others. One row per symbol with a training row."""
+    shared one in ``shared``, the others in ``symbol=<its name, URL-encoded>``. All symbols' own models are
+    trained in one job, from counts of equal rows, and saved ``parallel`` at a time. A symbol whose training
+    fails has a null own_accuracy and does not stop the others. One row per symbol with a training row."""
+    features = M.ROLLING_FEATURES
     rows = written(M.split_by_symbol(PF.direction_labels(spark, data_dir, shift), test_size), "rows-by-symbol")
-    sizes = {r["symbol"]: r for r in rows.groupBy("symbol").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"),
-        F.count_if((F.col("split") == "test") & (F.col("target") == 1)).alias("test_positives")).where("n_train > 0").collect()}
+    stats = written(T.group_stats(rows, "symbol", features), "symbol-statistics")
+    own = written(T.train_groups(rows, stats, "symbol", features, seed=seed, maxIter=max_iter), "symbol-models")
     folder = model_dir or scratch_path(spark, "models-by-symbol")
 
-    def fitted(train: DataFrame, name: str) -> PipelineModel:
-        model = M.train_classifier(train, M.scaler_stats(train, M.ROLLING_FEATURES), seed=seed, maxIter=max_iter)
-        model.write().overwrite().save(f"{folder}/{name}")
-        return model
-
-    def own_accuracy(symbol: str) -> float | None:
-        own = rows.where(F.col("symbol") == symbol)
+    def saved(row: Row) -> tuple[str, float | None]:
         try:
-            model = fitted(own.where("split = 'train'"), f"symbol={quote(symbol, safe='')}")
-            return M.predict_class(own.where("split = 'test'"), model).agg(M.holdout_accuracy(own).alias("a")).first()["a"]
+            T.group_model(row, features).write().overwrite().save(f"{folder}/symbol={quote(row['symbol'], safe='')}")
+            return row["symbol"], row["accuracy"]
         except Exception:
-            log.exception("training the model of %s failed", symbol)
-            return None
+            log.exception("saving the model of %s failed", row["symbol"])
+            return row["symbol"], None
+
+    def own_accuracy() -> dict:
+        trained = stats.join(own.where("trees IS NOT NULL"), "symbol").toLocalIterator()
+        return dict(x for some in batched(trained, 200) for x in M.in_parallel(spark, saved, some, parallel))
+
+    def shared_accuracy() -> dict:
+        train = rows.where("split = 'train'")
+        model = M.train_classifier(train, M.scaler_stats(train, features), seed=seed, maxIter=max_iter)
+        model.write().overwrite().save(f"{folder}/shared")
+        test = M.predict_class(rows.where("split = 'test'"), model)
+        return {r["symbol"]: r["a"] for r in test.groupBy("symbol").agg(M.holdout_accuracy(test).alias("a")).collect()}
 
-    own = dict(zip(sizes, M.in_parallel(spark, own_accuracy, list(sizes), parallel)))
-    shared = M.predict_class(rows.where("split = 'test'"), fitted(rows.where("split = 'train'"), "shared"))
-    right = {r["symbol"]: r["a"] for r in shared.groupBy("symbol").agg(M.holdout_accuracy(shared).alias("a")).collect()}
+    accuracy, right = M.in_parallel(spark, lambda job: job(), [own_accuracy, shared_accuracy], 2)
     return spark.createDataFrame(
-        [(s, r["n_train"], r["n_test"], r["test_positives"], own[s], right.get(s)) for s, r in sizes.items()],
+        [(*r, accuracy.get(r["symbol"]), right.get(r["symbol"])) for r in stats.select("symbol", "n_train", "n_test", "test_positives").collect()],
         "symbol string, n_train bigint, n_test bigint, test_positives bigint, own_accuracy double, shared_accuracy double")
 
 

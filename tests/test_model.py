@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from candlewick.operators import market_trees as T
 from candlewick.operators import model as M
 from candlewick.plans import training as PT
 from tests.oracle import compare_with_sql
@@ -89,3 +90,35 @@ def test_nightly_retrain_publishes_and_reports(spark, sf_mid, tmp_path):
     assert 0 <= r.holdout_accuracy <= 1 and 0 <= r.backtest_accuracy <= 1
     assert r.model_dir == current_model_path(spark, str(tmp_path / "pub"))
     assert M.model_features(load_current_model(spark, str(tmp_path / "pub"))) == M.ROLLING_FEATURES
+
+
+def _made_up(spark, n, groups=1):
+    """Made-up rows: the target follows from x and y, but in groups 'one' it is always 1."""
+    group = F.when(F.col("id") % (groups + 1) == groups, "one").otherwise(F.concat(F.lit("g/"), F.col("id") % (groups + 1)))
+    rows = spark.range(n).select("id", group.alias("symbol"), F.rand(1).alias("x"), F.randn(2).alias("y"), F.lit(3.0).alias("z"),
+                                 F.when(F.rand(3) < 0.8, "train").otherwise("test").alias("split"))
+    return rows.withColumn("target", F.when((F.col("symbol") == "one") | ((F.col("x") > 0.4) == (F.col("y") > 0)), 1).otherwise(0)).localCheckpoint()
+
+
+def test_models_of_many_groups_in_one_job(spark, tmp_path):
+    rows, features = _made_up(spark, 20_000, groups=19), ["x", "y", "z"]
+    stats = T.group_stats(rows, "symbol", features)
+    found = {r.symbol: r for r in stats.join(T.train_groups(rows, stats, "symbol", features, maxIter=20), "symbol").collect()}
+    assert len(found) == 20 and found["one"].accuracy == 1.0 and all(r.accuracy > 0.85 for r in found.values())
+    for name in ("g/3", "one"):
+        T.group_model(found[name], features).write().save(str(tmp_path / name))
+        model, test = M.PipelineModel.load(str(tmp_path / name)), rows.where((F.col("symbol") == name) & (F.col("split") == "test"))
+        assert M.model_features(model) == features
+        assert M.predict_class(test, model).agg(M.holdout_accuracy(test)).first()[0] == pytest.approx(found[name].accuracy)
+
+
+def test_trees_learn_from_counts_of_equal_rows(spark, monkeypatch):
+    rows, features = _made_up(spark, 60_000), ["x", "z"]
+    monkeypatch.setattr(M, "CONDENSED_ABOVE", 1_000)
+    stats = M.scaler_stats(rows, features)
+    with M.training_rows(rows, stats) as (stages, counts):
+        assert counts.count() <= M.BINS * 2 * 8 and counts.agg(F.sum("_rows")).first()[0] == rows.count()
+    both = rows.where("symbol <> 'one'")
+    model = M.train_classifier(both, M.scaler_stats(both, ["x", "y"]), maxIter=5)
+    assert M.model_features(model) == ["x", "y"]
+    assert M.predict_class(both, model).agg(M.holdout_accuracy(both)).first()[0] > 0.9
