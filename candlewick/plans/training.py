@@ -185,27 +185,25 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, folds: int = 4, sh
 
 
 def tune_direction_model(spark: SparkSession, data_dir: str, depth=(2, 4, 6), learning_rate=(0.05, 0.1), shift: int = 5,
-                         test_size: float = 0.2, max_iter: int = 100, seed: int = 42, model_dir: str | None = None,
-                         parallel: int = 6) -> DataFrame:
+                         test_size: float = 0.2, max_iter: int = 100, seed: int = 42, model_dir: str | None = None) -> DataFrame:
     """Find the classifier settings that predict best on later candles and train the model with them.
 
     The newest part of the training rows (``test_size`` of them) validates each pair of ``depth`` and
     ``learning_rate``; ties go to the smaller depth, then the smaller rate. The best pair is trained again
     on all training rows, saved to ``model_dir`` and tested on the test rows, which have no say in the
-    choice. ``parallel`` models are trained at a time. One row per pair."""
+    choice. The pairs are tried in one job, from counts of equal rows. One row per pair."""
     rows = written(_split_labels(spark, data_dir, shift, test_size), "tuning-rows")
     train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
     n_train = train.count()
     n_fit = n_train - math.ceil(float(test_size) * float(n_train))
-    fit, later = train.where(F.col("row_no") <= n_fit), train.where(F.col("row_no") > n_fit)
-    stats = M.scaler_stats(fit, M.ROLLING_FEATURES)
-
-    def accuracy(setting: tuple[int, float]) -> float | None:
-        model = M.train_classifier(fit, stats, seed=seed, maxIter=max_iter, maxDepth=setting[0], stepSize=setting[1])
-        return M.predict_class(later, model).agg(M.holdout_accuracy(later).alias("a")).first()["a"]
-
     settings = sorted({(int(d), float(r)) for d in depth for r in learning_rate})
-    found = dict(zip(settings, M.in_parallel(spark, accuracy, settings, parallel)))
+    parts = train.select("*", F.lit("all").alias("market")).withColumn("split", F.when(F.col("row_no") <= n_fit, "train").otherwise("test"))
+    stats = written(T.group_stats(parts, "market", M.ROLLING_FEATURES), "tuning-statistics")
+    tried = T.train_groups(parts, stats, "market", M.ROLLING_FEATURES, seed=seed, maxIter=max_iter,
+                           settings=[{"maxDepth": d, "stepSize": r} for d, r in settings]).collect()
+    if any(r["trees"] is None for r in tried):
+        raise RuntimeError("training failed for some settings; the executors' logs say why")
+    found = dict.fromkeys(settings) | {settings[r["setting"]]: r["accuracy"] for r in tried}
     best = max(settings, key=lambda s: (found[s] or 0.0, -s[0], -s[1]))
     model = M.train_classifier(train, M.scaler_stats(train, M.ROLLING_FEATURES), seed=seed, maxIter=max_iter, maxDepth=best[0], stepSize=best[1])
     model.write().overwrite().save(model_dir or scratch_path(spark, "model"))

@@ -122,3 +122,11 @@ def test_trees_learn_from_counts_of_equal_rows(spark, monkeypatch):
     model = M.train_classifier(both, M.scaler_stats(both, ["x", "y"]), maxIter=5)
     assert M.model_features(model) == ["x", "y"]
     assert M.predict_class(both, model).agg(M.holdout_accuracy(both)).first()[0] > 0.9
+
+
+def test_settings_tried_in_one_job(spark):
+    rows = _made_up(spark, 8_000).where("symbol <> 'one'")
+    stats = T.group_stats(rows, "symbol", ["x", "y"])
+    tried = T.train_groups(rows, stats, "symbol", ["x", "y"], maxIter=1, settings=[{"maxDepth": 0}, {"maxDepth": 1}, {"maxDepth": 3}]).collect()
+    found = {r.setting: r.accuracy for r in tried}
+    assert len(tried) == 3 and found[0] < 0.65 < 0.9 < found[2]       # one answer for all rows; both features
