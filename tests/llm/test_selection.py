@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.llm import hard_negatives, language_id, resampling
+from candlewick.llm import hard_negatives, language_id, mixing, resampling
 
 PROSE = "The quick brown fox jumps over the lazy dog near Zürich in 1999 while nobody is watching it run home again"
 TEXTS = [None, "", " \t\n", "one", PROSE, PROSE, PROSE.upper(), f"{PROSE} {'x' * 300}", "ß漢字 " * 30, "a-b_c " * 40, PROSE[::-1]]
@@ -134,3 +134,14 @@ def test_languages_of_held_out_documents(spark, sf_mid):
     rows = language_id.document_languages(spark, sf_mid).where("held_out").join(
         spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "lang"), "doc_id").collect()
     assert len(rows) > 100 and sum(r.lang_pred == r.lang for r in rows) >= 0.98 * len(rows)
+
+
+def test_training_time_is_the_share_of_words_before(spark):
+    """Made-up documents of three sources with rising weights."""
+    docs = spark.range(6000).select(F.col("id").cast("string").alias("doc_id"), F.repeat(F.lit("w "), 5).alias("text"),
+                                    F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    taken = mixing.mix_sources(docs).select("source", F.explode("positions").alias("p")).select("source", "p.*").toPandas()
+    for time in (0.1, 0.3, 0.5, 0.7, 0.9):
+        assert abs(taken.words[taken.time < time].sum() / taken.words.sum() - time) < 0.005
+    first, last = (part.groupby("source").words.sum() / part.words.sum() for part in (taken[taken.time < 0.1], taken[taken.time > 0.9]))
+    assert first["s0"] > 2 * last["s0"] and last["s2"] > 1.5 * first["s2"]
